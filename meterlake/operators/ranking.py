@@ -41,3 +41,28 @@ def top_n_per_key(df: DataFrame, keys: list[str], order_desc: list[str], n: int,
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_desc])
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def previous_in_series(df: DataFrame, keys: list[str], order: list[str], carry: dict[str, str],
+                       bucket_of=None) -> DataFrame:
+    """Attach columns of the previous row of the same key (by ``order``) without a whole-key window.
+
+    Rows are bucketed by day of the first order column.  Within a (key, day) the
+    previous row comes from ``lag``; the first row of a day takes the last row
+    of the key's latest earlier day, found on the small per-(key, day) table.
+    ``carry`` maps source columns to the names of the attached columns.
+    """
+    first = F.col(order[0])
+    bucket = bucket_of(first) if bucket_of else F.to_date(first)
+    rows = df.withColumn("_bucket", bucket)
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
+    ordkey = F.struct(*[F.col(c) for c in order])
+    last = (rows.groupBy(*keys, "_bucket")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), ordkey).alias("_last")))
+    w_b = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(w_b).alias("_carry"))
+    out = rows.join(carried, keys + ["_bucket"], "left")
+    is_first = F.row_number().over(w_in) == 1
+    cols = {new: F.when(is_first, F.col("_carry")[src]).otherwise(F.lag(src).over(w_in))
+            for src, new in carry.items()}
+    return out.withColumns(cols).drop("_bucket", "_carry")
