@@ -113,24 +113,27 @@ def smoothing_depth(alpha: float, tol: float = 1e-17) -> int:
 
 
 def exp_smoothing(series: DataFrame, alpha: float = 0.3, seed: float | None = None, keys="meter_id",
-                  value: str = "energy_kwh", order: str = "hour_ts") -> DataFrame:
+                  value: str = "energy_kwh", order: str = "hour_ts", seed_col: str | None = None) -> DataFrame:
     """s_0 = seed; s_i = alpha * x_i + (1 - alpha) * s_(i-1); a null x_i keeps s.
 
     The recursion is unrolled over a window of the last K updates, K chosen so
     that older updates weigh less than 1e-17 (110 for alpha 0.3): each row folds
     its own bounded list, all inside the JVM.  The default seed is the key's
-    first non-null value.
+    first non-null value; ``seed_col`` names a column holding a per-key seed.
     """
     keys = _cols(keys)
     w = _w(keys, order)
     k = smoothing_depth(alpha)
     x_eff = F.when(F.row_number().over(w) > 1, F.col(value))
-    s = series.select(*keys, order, value, x_eff.alias("_x"))
+    s = series.select(*keys, order, value, x_eff.alias("_x"), *([seed_col] if seed_col else []))
     s = s.withColumn("_c", F.count("_x").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    seed_col = F.lit(float(seed)) if seed is not None else F.first(value, ignorenulls=True).over(
+    if seed_col is not None:
+        s = s.withColumn("_sd", F.first(F.col(seed_col), ignorenulls=True).over(Window.partitionBy(*keys)))
+    seed_expr = F.col("_sd") if seed_col is not None else F.lit(float(seed)) if seed is not None else F.first(
+        value, ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     wc = Window.partitionBy(*keys).orderBy("_c").rangeBetween(-k, 0)
-    s = s.select(*keys, order, value, seed_col.alias("_seed"),
+    s = s.select(*keys, order, value, seed_expr.alias("_seed"),
                  F.collect_list("_x").over(wc).alias("_xs"), F.min("_c").over(wc).alias("_c0"))
     init = F.when(F.col("_c0") == 0, F.col("_seed")).otherwise(F.lit(0.0)).cast("double")
     smoothed = F.aggregate("_xs", init, lambda acc, x: F.lit(alpha) * x + F.lit(1 - alpha) * acc)
