@@ -24,9 +24,12 @@ def carbon_kpis(spark: SparkSession, root: str, factor: float = CO2_KG_PER_KWH)
     Readings are summed per meter first; only that per-meter table meets the
     meter lookup, and ``rollup`` adds the campus row (building null).
     """
-    per_meter = readings(spark, root).groupBy("meter_id").agg(
-        F.sum("energy_kwh").alias("e"), F.sum("solar_kwh").alias("s"))
-    j = per_meter.join(meter_buildings(spark, root), "meter_id")
+    return carbon_from(readings(spark, root), meter_buildings(spark, root), factor)
+
+
+def carbon_from(distinct: DataFrame, bld: DataFrame, factor: float = CO2_KG_PER_KWH) -> DataFrame:
+    per_meter = distinct.groupBy("meter_id").agg(F.sum("energy_kwh").alias("e"), F.sum("solar_kwh").alias("s"))
+    j = per_meter.join(bld, "meter_id")
     g = j.rollup("building").agg(F.coalesce(F.sum("e"), F.lit(0.0)).alias("e"),
                                  F.coalesce(F.sum("s"), F.lit(0.0)).alias("s"))
     total = round_half_up(F.col("e") * factor, 2)
@@ -102,11 +105,15 @@ FROM st CROSS JOIN (SELECT range AS bin FROM range(1, 51)) g LEFT JOIN c ON c.bi
 
 def series_summary(spark: SparkSession, root: str) -> DataFrame:
     """Readings, mean / min / max energy, time span and meter count per building."""
-    per_meter = readings(spark, root).groupBy("meter_id").agg(
+    return summary_from(readings(spark, root), meter_buildings(spark, root))
+
+
+def summary_from(distinct: DataFrame, bld: DataFrame) -> DataFrame:
+    per_meter = distinct.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("energy_kwh").alias("s"), F.count("energy_kwh").alias("c"),
         F.min("energy_kwh").alias("lo"), F.max("energy_kwh").alias("hi"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    j = per_meter.join(meter_buildings(spark, root), "meter_id")
+    j = per_meter.join(bld, "meter_id")
     return j.groupBy("building").agg(
         F.sum("n").alias("readings"), F.try_divide(F.sum("s"), F.sum("c")).alias("mean_kwh"),
         F.min("lo").alias("min_kwh"), F.max("hi").alias("max_kwh"), F.min("first_ts").alias("first_ts"),
