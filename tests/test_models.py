@@ -138,3 +138,25 @@ def test_isolation_forest_flags_planted_outliers(spark):
     nodes = ISO.fit_forest(df, "id", ["a", "b", "c"], trees=50, max_samples=256, seed=1)
     s = ISO.score_rows(spark, df, nodes, ["a", "b", "c"], 256).orderBy("raw_score").limit(50).collect()
     assert sum(r["id"] >= 950 for r in s) >= 45
+
+
+def test_knn_matches_brute_force(spark):
+    from meterlake.operators.neighbors import inverse_distance_mean, knn
+    rng = np.random.default_rng(9)
+    R = np.c_[rng.integers(0, 24, 400), rng.normal(size=400), rng.normal(size=400)].astype(float)
+    R[:, 0] = (R[:, 0] - 11.5) / 6.9
+    R[10] = R[11]  # a duplicate point, made up to exercise ties
+    Q = np.r_[R[:5], rng.normal(size=(40, 3)) * 2]
+    y = rng.normal(size=400)
+    ref = spark.createDataFrame([(i, float(y[i]), *map(float, r)) for i, r in enumerate(R)], "rid long, y double, a double, b double, c double")
+    qry = spark.createDataFrame([(i, *map(float, q)) for i, q in enumerate(Q)], "qid long, a double, b double, c double")
+    nb = knn(ref, qry, ["a", "b", "c"], ["rid"], ["qid"], 5, cell=0.1)
+    got = {(r["qid"], r["rank"]): r["rid"] for r in nb.collect()}
+    pred = {r["qid"]: r["predicted"] for r in inverse_distance_mean(nb, ["qid"], "y").collect()}
+    for qi, q in enumerate(Q):
+        d = np.sqrt(((R - q) ** 2).sum(1))
+        order = sorted(range(len(R)), key=lambda i: (d[i], i))[:5]
+        assert [got[(qi, r)] for r in range(1, 6)] == order
+        dd = d[order]
+        want = y[order][dd == 0].mean() if (dd == 0).any() else np.sum(y[order] / dd) / np.sum(1 / dd)
+        assert pred[qi] == pytest.approx(want, rel=1e-9)
