@@ -148,11 +148,17 @@ def peak_hours(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "ene
 
 
 def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str]) -> DataFrame:
-    """Exact quantiles with linear interpolation at position p*(n-1), and n."""
-    v = F.col(value)
-    out = (df.where(v.isNotNull()).groupBy(*_cols(keys))
-           .agg(F.count(v).alias("n"), F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("_q")))
-    return out.select(*_cols(keys), "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    """Exact quantiles with linear interpolation at position p*(n-1), and n.
+
+    Found by histogram narrowing (:mod:`meterlake.operators.quantiles`), so no
+    group's values are ever held by one task.
+    """
+    from meterlake.operators.quantiles import exact_quantiles as narrowed
+    keys = _cols(keys)
+    if not keys:
+        out = narrowed(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names)
+        return out.drop("_all")
+    return narrowed(df, keys, value, probs, names)
 
 
 def approx_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str],

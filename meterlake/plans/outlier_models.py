@@ -37,7 +37,8 @@ def train_forest(spark: SparkSession, root: str, path: str | None = None, seed:
     rows = heart_rows(spark, root)
     nodes = ISO.fit_forest(rows, "sample_id", HEART_FEATURES, TREES, MAX_SAMPLES, seed)
     scored = ISO.score_rows(spark, rows, nodes, HEART_FEATURES, MAX_SAMPLES)
-    offset = scored.agg(F.percentile("raw_score", CONTAMINATION)).first()[0]
+    # "About 5%": a sketch quantile with rank error near n / 100000 is enough and stays bounded in memory.
+    offset = scored.agg(F.percentile_approx("raw_score", CONTAMINATION, 100_000)).first()[0]
     path = forest_dir(spark, path)
     spark.createDataFrame(nodes).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
     spark.createDataFrame(pd.DataFrame({"offset": [float(offset)], "max_samples": [MAX_SAMPLES]})) \
@@ -110,7 +111,8 @@ def sleep_anomaly_scores(spark: SparkSession, root: str, layers=(24, 32, 16, 2),
                                          maxIter=max_iter)
     model = mlp.fit(zz.where(F.col("split") == "train"))
     p = model.transform(zz).withColumn("probability", vector_to_array("probability")[1])
-    thr = p.where(F.col("split") == "train").agg(F.percentile("probability", quantile).alias("threshold"))
+    thr = p.where(F.col("split") == "train").agg(
+        F.percentile_approx("probability", quantile, 100_000).alias("threshold"))
     out = p.join(F.broadcast(thr))
     flag = F.when(F.col("split") == "test", (F.col("probability") >= F.col("threshold")).cast("int"))
     return out.select("user_id", "sample_id", "ts", "split", "probability", "threshold", flag.alias("is_flagged"),
