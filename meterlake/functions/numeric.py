@@ -31,3 +31,8 @@ def parse_plain_number(text: Column) -> Column:
     """Text holding a plain finite decimal number (spaces around allowed) -> double, else null."""
     t = F.trim(text)
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+
+
+def derived_count(c: Column, ratio: float = 0.7) -> Column:
+    """A count derived from another by a ratio, truncated toward zero (e.g. dryers from washers)."""
+    return (c * F.lit(ratio)).cast("int")
