@@ -72,13 +72,59 @@ def lag_features(series: DataFrame, lags=(24, 48, 168), long_lag_min_rows: int =
     return out.where(keep).drop("_n")
 
 
-def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str = "energy_kwh") -> DataFrame:
-    """Mean, sample deviation, min and max of the up to n rows before each row (current excluded)."""
-    w = _w(keys).rowsBetween(-n, -1)
-    v = F.col(value)
-    return series.select(*_cols(keys), "hour_ts", F.avg(v).over(w).alias("roll_mean"),
-                         F.stddev_samp(v).over(w).alias("roll_std"), F.min(v).over(w).alias("roll_min"),
-                         F.max(v).over(w).alias("roll_max"))
+def _merge_stats(a: Column, b: Column) -> Column:
+    """Combine (n, mean, m2, lo, hi) of two disjoint blocks (Chan, Golub and LeVeque's pairwise update)."""
+    na, nb = F.coalesce(a["n"], F.lit(0)), F.coalesce(b["n"], F.lit(0))
+    n = na + nb
+    delta = b["mean"] - a["mean"]
+    merged = F.struct(n.alias("n"), (a["mean"] + delta * nb / n).alias("mean"),
+                      (a["m2"] + b["m2"] + delta * delta * na * nb / n).alias("m2"),
+                      F.least(a["lo"], b["lo"]).alias("lo"), F.greatest(a["hi"], b["hi"]).alias("hi"))
+    return F.when(na == 0, b).when(nb == 0, a).otherwise(merged)
+
+
+def _block_sizes(n: int) -> list[int]:
+    return [1 << j for j in range(n.bit_length() - 1, -1, -1) if n & (1 << j)]
+
+
+def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str = "energy_kwh",
+                  order: str = "hour_ts") -> DataFrame:
+    """Mean, sample deviation, min and max of the up to n rows before each row (current excluded).
+
+    A sliding frame of n rows costs n updates per row.  Instead, statistics of
+    blocks of 1, 2, 4, ... rows ending at each row are built by doubling (each
+    level merges the previous level with itself shifted by ``lag``), and the
+    frame is the merge of the blocks of n's binary decomposition: O(log n)
+    lag lookups per row, with the numerically stable pairwise merge of
+    (count, mean, M2) so a constant stretch has exactly zero spread.
+    """
+    keys = _cols(keys)
+    w = _w(keys, order)
+    x = F.col(value).cast("double")
+    one = F.struct(x.isNotNull().cast("long").alias("n"), x.alias("mean"),
+                   F.when(x.isNotNull(), F.lit(0.0)).alias("m2"), x.alias("lo"), x.alias("hi"))
+    sizes = _block_sizes(n)
+    top = sizes[0].bit_length() - 1
+    df = series.select(*keys, order, one.alias("_b0"))
+    # Each lag is its own column, so every merge reads one window result instead of repeating it.
+    for j in range(1, top + 1):
+        df = df.withColumn(f"_l{j}", F.lag(f"_b{j - 1}", 1 << (j - 1)).over(w))
+        df = df.withColumn(f"_b{j}", _merge_stats(F.col(f"_l{j}"), F.col(f"_b{j - 1}")))
+    offset = 1
+    for i, size in enumerate(sizes):
+        df = df.withColumn(f"_p{i}", F.lag(f"_b{size.bit_length() - 1}", offset).over(w))
+        offset += size
+    frame = F.col("_p0")
+    for i in range(1, len(sizes)):
+        df = df.withColumn(f"_q{i}", _merge_stats(F.col(f"_p{i}"), frame))
+        frame = F.col(f"_q{i}")
+    df = df.withColumn("_f", frame)
+    cnt = F.coalesce(F.col("_f.n"), F.lit(0))
+    return df.select(*keys, order,
+                     F.when(cnt > 0, F.col("_f.mean")).alias("roll_mean"),
+                     F.when(cnt > 1, F.sqrt(F.greatest(F.col("_f.m2"), F.lit(0.0)) / (cnt - 1))).alias("roll_std"),
+                     F.when(cnt > 0, F.col("_f.lo")).alias("roll_min"),
+                     F.when(cnt > 0, F.col("_f.hi")).alias("roll_max"))
 
 
 def sequence_windows(series: DataFrame, n: int = 24, keys="meter_id", value: str = "energy_kwh",

@@ -187,3 +187,20 @@ def test_aes_token_lengths_and_round_trip(spark):
         "t", F.length("tok").alias("n"), C.aes_open("tok", key).alias("back")).collect()
     assert [r["n"] for r in out[:2]] == [44, 64]
     assert all(r["back"] == r["t"] for r in out)
+
+
+def test_rolling_stats_matches_sliding_frame(spark):
+    from pyspark.sql import Window
+    vals = [None, 3.0, 3.0, None, 5.0] + [float((i * 7919) % 23) if i % 13 else None for i in range(400)] + [2.0] * 200
+    rows = [(1, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "meter_id long, hour_ts timestamp_ntz, energy_kwh double")
+    for n in (1, 5, 24, 168):
+        got = S.rolling_stats(df, n).orderBy("hour_ts").collect()
+        w = Window.partitionBy("meter_id").orderBy("hour_ts").rowsBetween(-n, -1)
+        v = F.col("energy_kwh")
+        want = df.select("hour_ts", F.avg(v).over(w).alias("a"), F.stddev_samp(v).over(w).alias("s"),
+                         F.min(v).over(w).alias("lo"), F.max(v).over(w).alias("hi")).orderBy("hour_ts").collect()
+        for g, x in zip(got, want):
+            assert g["roll_min"] == x["lo"] and g["roll_max"] == x["hi"]
+            for a, b in ((g["roll_mean"], x["a"]), (g["roll_std"], x["s"])):
+                assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
