@@ -88,7 +88,7 @@ def _block_sizes(n: int) -> list[int]:
 
 
 def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str = "energy_kwh",
-                  order: str = "hour_ts") -> DataFrame:
+                  order: str = "hour_ts", keep: bool = False) -> DataFrame:
     """Mean, sample deviation, min and max of the up to n rows before each row (current excluded).
 
     A sliding frame of n rows costs n updates per row.  Instead, statistics of
@@ -96,7 +96,8 @@ def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str =
     level merges the previous level with itself shifted by ``lag``), and the
     frame is the merge of the blocks of n's binary decomposition: O(log n)
     lag lookups per row, with the numerically stable pairwise merge of
-    (count, mean, M2) so a constant stretch has exactly zero spread.
+    (count, mean, M2) so a constant stretch has exactly zero spread.  With
+    ``keep`` the input columns are kept beside the statistics.
     """
     keys = _cols(keys)
     w = _w(keys, order)
@@ -105,7 +106,8 @@ def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str =
                    F.when(x.isNotNull(), F.lit(0.0)).alias("m2"), x.alias("lo"), x.alias("hi"))
     sizes = _block_sizes(n)
     top = sizes[0].bit_length() - 1
-    df = series.select(*keys, order, one.alias("_b0"))
+    passthrough = [c for c in series.columns if c not in keys and c != order] if keep else []
+    df = series.select(*keys, order, *passthrough, one.alias("_b0"))
     # Each lag is its own column, so every merge reads one window result instead of repeating it.
     for j in range(1, top + 1):
         df = df.withColumn(f"_l{j}", F.lag(f"_b{j - 1}", 1 << (j - 1)).over(w))
@@ -120,7 +122,7 @@ def rolling_stats(series: DataFrame, n: int = 168, keys="meter_id", value: str =
         frame = F.col(f"_q{i}")
     df = df.withColumn("_f", frame)
     cnt = F.coalesce(F.col("_f.n"), F.lit(0))
-    return df.select(*keys, order,
+    return df.select(*keys, order, *passthrough,
                      F.when(cnt > 0, F.col("_f.mean")).alias("roll_mean"),
                      F.when(cnt > 1, F.sqrt(F.greatest(F.col("_f.m2"), F.lit(0.0)) / (cnt - 1))).alias("roll_std"),
                      F.when(cnt > 0, F.col("_f.lo")).alias("roll_min"),

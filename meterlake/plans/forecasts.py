@@ -22,17 +22,23 @@ PEAK_FEATURES = ["hour", "weekday", "is_weekend", "lag_24", "lag_48", "lag_168",
 
 
 def peak_forecast_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Lag and past-week features per meter hour, with the chronological 80/20 split."""
-    series = clean_series(spark, root)
-    lags = S.lag_features(series)
-    roll = S.rolling_stats(series)
-    f = lags.join(roll, ["meter_id", "hour_ts"]).select(
-        "meter_id", "hour_ts", "energy_kwh", hour_of("hour_ts").alias("hour"), weekday_of("hour_ts").alias("weekday"),
-        is_weekend("hour_ts").alias("is_weekend"), "lag_24", "lag_48", "lag_168", "roll_mean", "roll_std",
-        "roll_min", "roll_max")
-    has_long = F.max(F.col("lag_168").isNotNull().cast("int")).over(Window.partitionBy("meter_id"))
-    f = f.withColumn("_long", has_long).withColumn("lag_168", F.when(F.col("_long") == 1, F.col("lag_168"))
-                                                   .otherwise(F.lit(0.0)))
+    """Lag and past-week features per meter hour, with the chronological 80/20 split.
+
+    Lags and rolling statistics are computed in one pass over each meter's
+    hourly series (same window partitioning, no join).  Lag 168 is used only for
+    meters with at least 336 hours; for the others it is set to 0 and left out
+    of the ranking.
+    """
+    series = clean_series(spark, root).select("meter_id", "hour_ts", "energy_kwh")
+    w = Window.partitionBy("meter_id").orderBy("hour_ts")
+    f = S.rolling_stats(series, keep=True).select(
+        "*", *[F.lag("energy_kwh", k).over(w).alias(f"lag_{k}") for k in (24, 48, 168)],
+        F.count(F.lit(1)).over(Window.partitionBy("meter_id")).alias("_rows"))
+    f = f.withColumn("_long", (F.col("_rows") >= 336).cast("int"))
+    f = f.withColumn("lag_168", F.when(F.col("_long") == 1, F.col("lag_168")).otherwise(F.lit(0.0)))
+    f = f.select("meter_id", "hour_ts", "energy_kwh", hour_of("hour_ts").alias("hour"),
+                 weekday_of("hour_ts").alias("weekday"), is_weekend("hour_ts").alias("is_weekend"),
+                 "lag_24", "lag_48", "lag_168", "roll_mean", "roll_std", "roll_min", "roll_max", "_long")
     f = f.dropna(subset=PEAK_FEATURES + ["energy_kwh"])
     return S.chronological_split(f, 0.8, "meter_id", order="hour_ts")
 

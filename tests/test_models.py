@@ -160,3 +160,38 @@ def test_knn_matches_brute_force(spark):
         dd = d[order]
         want = y[order][dd == 0].mean() if (dd == 0).any() else np.sum(y[order] / dd) / np.sum(1 / dd)
         assert pred[qi] == pytest.approx(want, rel=1e-9)
+
+
+def test_day_clusters_obey_kmeans_laws(spark, sf001):
+    from meterlake.plans.classifiers import day_clusters
+    days, centres = day_clusters(spark, sf001)
+    d = days.toPandas()
+    c = centres.toPandas()
+    for m, g in d.groupby("meter_id"):
+        cm = c[c.meter_id == m].set_index("cluster")
+        X = np.vstack(g["profile"].to_numpy())
+        for cl in cm.index:
+            assert np.allclose(X[g["cluster"].to_numpy() == cl].mean(0), np.asarray(cm.loc[cl, "center"]), atol=1e-9)
+        C = np.vstack([np.asarray(cm.loc[cl, "center"]) for cl in sorted(cm.index)])
+        dist = ((X[:, None, :] - C[None]) ** 2).sum(-1)
+        own = dist[np.arange(len(X)), [sorted(cm.index).index(x) for x in g["cluster"]]]
+        assert np.all(own <= dist.min(1) + 1e-9)
+
+
+def test_peak_forecast_matches_numpy(spark, sf001):
+    from meterlake.plans.forecasts import PEAK_FEATURES, peak_forecast, peak_forecast_rows
+    rows = peak_forecast_rows(spark, sf001).toPandas()
+    got = {r["meter_id"]: r for r in peak_forecast(spark, sf001).collect()}
+    for m, g in rows.groupby("meter_id"):
+        tr, te = g[g.split == "train"], g[g.split == "test"]
+        if te.empty:
+            continue
+        X = tr[PEAK_FEATURES].to_numpy(float)
+        coef, *_ = np.linalg.lstsq(X - X.mean(0), tr.energy_kwh - tr.energy_kwh.mean(), rcond=None)
+        b0 = tr.energy_kwh.mean() - X.mean(0) @ coef
+        pred = b0 + te[PEAK_FEATURES].to_numpy(float) @ coef
+        err = te.energy_kwh.to_numpy() - pred
+        r = got[m]
+        assert r["n_test"] == len(te) and r["n_train"] == len(tr)
+        assert r["rmse"] == pytest.approx(np.sqrt(np.mean(err ** 2)), rel=1e-6)
+        assert r["mae"] == pytest.approx(np.mean(np.abs(err)), rel=1e-6)
