@@ -41,11 +41,20 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every p.
     ranks = F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.lit(p) * (F.col("n") - 1)), F.ceil(F.lit(p) * (F.col("n") - 1))) for p in probs])))
-    targets = stats.select(*keys, "_lo", "_hi", F.explode(ranks).alias("_k")) \
+    targets = stats.select(*keys, "_lo", "_hi", "n", F.explode(ranks).alias("_k")) \
         .withColumn("_k", F.col("_k").cast("long")).withColumn("_off", F.lit(0).cast("long"))
-    resolved = []
-    # Level 0: one histogram per group, shared by its ranks.
-    hist = (v.join(stats.select(*keys, "_lo", "_hi"), keys)
+    # Groups small enough to rank directly skip the histogram.
+    small_groups = stats.where(F.col("n") <= gather_limit).select(*keys, ranks.alias("_ks"))
+    wg = Window.partitionBy(*keys).orderBy("_v")
+    direct = (v.join(small_groups, keys).withColumn("_r", (F.row_number().over(wg) - 1).cast("long"))
+              .where(F.array_contains("_ks", F.col("_r"))).select(*keys, F.col("_r").alias("_k"), F.col("_v").alias("_val")))
+    resolved = [direct.checkpoint(eager=True)]
+    targets = targets.where(F.col("n") > gather_limit).drop("n")
+    large = stats.where(F.col("n") > gather_limit)
+    if large.isEmpty():
+        return _assemble(stats, resolved, keys, probs, names)
+    # Level 0: one histogram per large group, shared by its ranks.
+    hist = (v.join(large.select(*keys, "_lo", "_hi"), keys)
             .groupBy(*keys, _bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh")))
     active = _choose(hist, targets, keys, keys).checkpoint(eager=True)
@@ -71,6 +80,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         active = _choose(hist, active.select(*tk, "_off"), keys, tk).checkpoint(eager=True)
     else:
         raise RuntimeError("quantile search did not converge")
+    return _assemble(stats, resolved, keys, probs, names)
+
+
+def _assemble(stats: DataFrame, resolved: list[DataFrame], keys: list[str], probs: list[float],
+              names: list[str]) -> DataFrame:
     vals = resolved[0]
     for r in resolved[1:]:
         vals = vals.unionByName(r)
