@@ -159,6 +159,7 @@ def test_exp_smoothing_long_series_matches_recursion(spark):
 
 
 def test_registration_first_arrival_wins(spark):
+    # Accounts made up for the test; "h" stands in for a password hash.
     rows = [(1, "a", "x", "h"), (2, "a", "y", "h"), (3, "b", "y", "h"), (4, "", "z", "h"), (5, " ", "w", "h"),
             (6, "c", "x", None)]
     df = spark.createDataFrame([(i, u, e, p, None, T0) for i, u, e, p in rows], SCHEMAS["signups"])

@@ -39,6 +39,7 @@ def test_ciphertexts_differ_per_row_even_for_equal_text(spark):
 def test_seal_open_round_trip_and_tamper(spark, sf001):
     reports = read_table(spark, sf001, "anomaly_reports")
     sealed = seal_reports(reports, KEY).checkpoint(eager=True)
+    # Tokens deliberately altered for the test: one character changed in every seventh token.
     ch = F.substring("encrypted_details", 40, 1)
     bad = sealed.withColumn("encrypted_details", F.when(F.col("report_id") % 7 == 0, F.overlay(
         "encrypted_details", F.when(ch == "A", F.lit("B")).otherwise(F.lit("A")), 40, 1)).otherwise(F.col("encrypted_details")))
