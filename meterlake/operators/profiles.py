@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import hour_of, is_lunch, weekday_of, with_period_flags
 from meterlake.functions.numeric import round_half_up
+from meterlake.session import checkpoint_dir
 
 
 def _cols(keys) -> list[str]:
@@ -147,7 +148,8 @@ def peak_hours(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "ene
         F.min("m").alias("quiet_mean"))
 
 
-def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str],
+                    materialize: bool = True) -> DataFrame:
     """Exact quantiles with linear interpolation at position p*(n-1), and n.
 
     Found by histogram narrowing (:mod:`meterlake.operators.quantiles`), so no
@@ -156,9 +158,9 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names:
     from meterlake.operators.quantiles import exact_quantiles as narrowed
     keys = _cols(keys)
     if not keys:
-        out = narrowed(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names)
+        out = narrowed(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, materialize=materialize)
         return out.drop("_all")
-    return narrowed(df, keys, value, probs, names)
+    return narrowed(df, keys, value, probs, names, materialize=materialize)
 
 
 def approx_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str],
@@ -182,7 +184,11 @@ def box_stats(df: DataFrame, segments: dict[str, Column], keys="meter_id", value
     seg_arr = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in segments.items()]), lambda x: x.isNotNull())
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
                                                      F.explode(seg_arr).alias("segment"))
-    q = exact_quantiles(rows, keys + ["segment"], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    # Quartiles and whiskers both read the rows: materialise them once.
+    checkpoint_dir(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    q = exact_quantiles(rows, keys + ["segment"], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                        materialize=False)
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     wh = (rows.join(q.select(*keys, "segment", "_lo", "_hi"), keys + ["segment"])

@@ -31,11 +31,18 @@ def _bin(v, lo, hi, bins: int):
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-                    bins: int = BINS, gather_limit: int = GATHER_LIMIT, max_levels: int = 64) -> DataFrame:
-    """keys..., n, and one column per name: the exact interpolated quantile of ``value`` (nulls ignored)."""
+                    bins: int = BINS, gather_limit: int = GATHER_LIMIT, max_levels: int = 64,
+                    materialize: bool = True) -> DataFrame:
+    """keys..., n, and one column per name: the exact interpolated quantile of ``value`` (nulls ignored).
+
+    The search reads the values several times; with ``materialize`` they are
+    checkpointed once first so the input's own shuffles run only once.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    if materialize:
+        v = v.checkpoint(eager=True)
     stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
                                  F.max("_v").alias("_hi")).checkpoint(eager=True)
     # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every p.
