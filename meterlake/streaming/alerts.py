@@ -212,11 +212,17 @@ def _tail_fn(n: int):
     return update
 
 
-def start_live_tail(spark: SparkSession, root: str, out: str, checkpoint: str, n: int = 120,
-                    max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Each user's newest n readings kept in per-user state (at most n rows per user)."""
-    events = stream_table(spark, root, "vital_events", max_files_per_trigger)
-    valid = A.parse_payloads(events).where("valid").select("user_id", "seq", "ts", "bpm")
+def start_live_tail(spark: SparkSession, alert_out: str, out: str, checkpoint: str, n: int = 120,
+                    available_now: bool = True):
+    """Each user's newest n readings, kept in per-user state (at most n rows per user).
+
+    The input is the readings version log of the alert job read as a stream:
+    its new-reading rows are the valid readings, one per seq (the earliest
+    delivery), so redeliveries never reach the tail.
+    """
+    p = os.path.join(alert_out, "readings")
+    log = spark.readStream.schema(READING_LOG.add("batch_id", LongType())).option("basePath", p).parquet(p)
+    valid = log.where(F.col("is_new") == 1).select("user_id", "seq", "ts", "bpm")
     tails = valid.groupBy("user_id").applyInPandasWithState(
         _tail_fn(n), TAIL_OUT, TAIL_STATE, "append", GroupStateTimeout.NoTimeout)
     w = tails.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint) \
@@ -233,7 +239,10 @@ def current_tails(spark: SparkSession, out: str) -> DataFrame:
 
 def live_tail(spark: SparkSession, root: str, n: int = 120, out_dir: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the live-tail stream over the events available now and return each user's final tail."""
+    """Run the alert stream and the live-tail stream over it; return each user's final tail."""
     out, ckpt = run_dirs(spark, "live_tail", out_dir)
-    drain(start_live_tail(spark, root, out, ckpt, n, max_files_per_trigger))
-    return current_tails(spark, out)
+    alert_out = os.path.join(out, "alerts")
+    drain(start_alert_stream(spark, root, alert_out, os.path.join(ckpt, "alerts"), C.session_key(spark),
+                             max_files_per_trigger))
+    drain(start_live_tail(spark, alert_out, os.path.join(out, "tail"), os.path.join(ckpt, "tail"), n))
+    return current_tails(spark, os.path.join(out, "tail"))

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType,
-                               TimestampNTZType)
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType,
+                               TimestampNTZType, TimestampType)
 
 from meterlake.functions import crypto as C
 from meterlake.functions.calendar import is_lunch
@@ -18,18 +18,21 @@ from meterlake.streaming.common import drain, run_dirs, stream_table, versions_b
 # Defaults for a missing or null user / device by feed.
 FEED_DEFAULTS = {"rest": ("web", "REST"), "socket": ("ws_user", "WebSocket")}
 SEALED_MEASURES = {"heart_rate": "bpm", "steps": "steps", "spo2": "spo2", "calories": "calories"}
-DEDUPE_HORIZON = "365 days"  # how long a seq is remembered to drop its redeliveries
 
 
-def seal_events(events: DataFrame, key: bytes) -> DataFrame:
+def seal_events(events: DataFrame, key: bytes, keep_all: bool = False) -> DataFrame:
     """Events whose payload is a JSON object -> (id, user_id, device, sealed measures, ts).
 
     The measures keep their JSON types as received (a number stays a number, a
-    string a string); missing ones are null.
+    string a string); missing ones are null.  With ``keep_all`` other events
+    are kept too, with nulls and ``is_object`` false, so that their seq is
+    remembered as seen.
     """
     v = F.try_parse_json("payload")
     is_obj = F.from_json("payload", MapType(StringType(), StringType())).isNotNull()
-    e = events.where(is_obj)
+    e = events.withColumn("is_object", is_obj)
+    if not keep_all:
+        e = e.where("is_object")
 
     def text(field):
         return F.try_variant_get(v, f"$.{field}", "string")
@@ -39,19 +42,38 @@ def seal_events(events: DataFrame, key: bytes) -> DataFrame:
     d_dev = F.when(src == "rest", F.lit(FEED_DEFAULTS["rest"][1])).when(src == "socket", F.lit(FEED_DEFAULTS["socket"][1]))
     body = F.to_json(F.struct(*[F.try_variant_get(v, f"$.{f}", "variant").alias(k) for k, f in SEALED_MEASURES.items()]),
                      {"ignoreNullFields": "false"})
-    return e.select(F.col("seq").alias("id"), F.coalesce(text("user_id"), d_user).alias("user_id"),
-                    F.coalesce(text("device"), d_dev).alias("device"), C.fernet_seal(body, key).alias("encrypted_payload"),
-                    "ts")
+    ok = F.col("is_object")
+    out = e.select(F.col("seq").alias("id"), F.when(ok, F.coalesce(text("user_id"), d_user)).alias("user_id"),
+                   F.when(ok, F.coalesce(text("device"), d_dev)).alias("device"),
+                   F.when(ok, C.fernet_seal(body, key)).alias("encrypted_payload"), "ts", "is_object")
+    return out if keep_all else out.drop("is_object")
+
+
+SEALED_SCHEMA = StructType([StructField("id", LongType()), StructField("user_id", StringType()),
+                            StructField("device", StringType()), StructField("encrypted_payload", StringType()),
+                            StructField("ts", TimestampType()), StructField("is_object", BooleanType())])
+
+
+def process_sealed_batch(batch: DataFrame, batch_id: int, out: str, key: bytes) -> None:
+    """Seal the batch's first deliveries of seqs not stored by an earlier batch into ``out/batch_id=<n>``."""
+    spark = batch.sparkSession
+    w = Window.partitionBy("seq").orderBy("received_at")
+    first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    prior = versions_before(spark, out, batch_id, SEALED_SCHEMA)
+    fresh = first.join(prior.select(F.col("id").alias("seq")), "seq", "left_anti")
+    write_batch(seal_events(fresh, key, keep_all=True), out, batch_id)
 
 
 def start_sealed_ingest(spark: SparkSession, root: str, out: str, checkpoint: str, key: bytes,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Append sealed rows to a Parquet table; redeliveries of a seq are dropped with checkpointed state
-    bounded by a watermark on the arrival time."""
+    """Append sealed rows to a Parquet table, one folder per micro-batch.
+
+    A seq already stored by an earlier batch is skipped; within a batch the
+    earliest delivery wins.  A retried batch rewrites only its own folder.
+    """
     events = stream_table(spark, root, "vital_events", max_files_per_trigger)
-    first = events.withWatermark("received_at", DEDUPE_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-    w = (seal_events(first, key).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
+    w = events.writeStream.foreachBatch(lambda df, b: process_sealed_batch(df, b, out, key)) \
+        .option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
 
@@ -61,7 +83,13 @@ def sealed_vitals_ingest(spark: SparkSession, root: str, out_dir: str | None = N
     """Run the sealed ingest stream over the events available now and return the stored rows."""
     out, ckpt = run_dirs(spark, "sealed_vitals_ingest", out_dir)
     drain(start_sealed_ingest(spark, root, out, ckpt, C.session_key(spark), max_files_per_trigger))
-    return spark.read.parquet(out)
+    return stored_sealed(spark, out)
+
+
+def stored_sealed(spark: SparkSession, out: str) -> DataFrame:
+    """The sealed table: one row per seq whose first delivery was a JSON object."""
+    log = spark.read.schema(SEALED_SCHEMA).option("basePath", out).parquet(out)
+    return log.where("is_object").drop("batch_id", "is_object")
 
 
 def open_sealed_vitals(stored: DataFrame, key: bytes) -> DataFrame:

@@ -71,7 +71,24 @@ def test_live_tail_and_counters_over_batches(spark, sf001, scratch):
     root = os.path.join(scratch, "in")
     _split_events(sf001, root, 3)
     con = duck(sf001)
-    out = os.path.join(scratch, "tail")
-    SA.drain(SA.start_live_tail(spark, root, out, os.path.join(scratch, "tail-ck"), 120, max_files_per_trigger=1))
-    assert_same(SA.current_tails(spark, out), con, W.LIVE_TAIL_SQL)
+    assert_same(SA.live_tail(spark, root, out_dir=os.path.join(scratch, "tail"), max_files_per_trigger=1), con,
+                W.LIVE_TAIL_SQL)
     assert_same(SA.live_counters(spark, root, out_dir=os.path.join(scratch, "counters")), con, W.LIVE_COUNTERS_SQL)
+
+
+def test_sealed_ingest_keeps_first_delivery_once(spark, scratch):
+    from meterlake.streaming import ingest as SI
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    root = os.path.join(scratch, "in")
+    _split_events(odd, root, 3)
+    out = os.path.join(scratch, "sealed")
+    key = session_key(spark)
+    SA.drain(SI.start_sealed_ingest(spark, root, out, os.path.join(scratch, "ck"), key, max_files_per_trigger=1))
+    stored = SI.stored_sealed(spark, out)
+    opened = SI.open_sealed_vitals(stored, key)
+    con = duck(odd)
+    want = con.sql("""SELECT count(*) FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn
+                      FROM vital_events) WHERE rn = 1 AND json_valid(payload) AND json_type(payload) = 'OBJECT'""")
+    n = want.fetchall()[0][0]
+    assert stored.count() == n and stored.select("id").distinct().count() == n
+    assert opened.where("measures IS NULL").count() == 0
