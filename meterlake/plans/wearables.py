@@ -187,6 +187,17 @@ def daily_trends(spark: SparkSession, root: str) -> DataFrame:
                     F.when(n >= 2, slope).alias("steps_slope"))
 
 
+DAILY_TRENDS_SQL = f"""WITH {UNION_FEEDS_CTE},
+j AS (SELECT uf.*, v.device FROM uf JOIN v USING (seq)),
+d AS (SELECT user_id, (ts AT TIME ZONE 'UTC')::DATE AS day, count(*) AS readings, sum(steps) AS steps,
+  avg(spo2) AS mean_spo2, list_sort(list(DISTINCT device)) AS devices FROM j GROUP BY 1, 2)
+SELECT user_id, day, readings, steps, mean_spo2, devices,
+  CASE WHEN count(steps) OVER (PARTITION BY user_id) >= 2
+    THEN regr_slope(CASE WHEN steps IS NOT NULL THEN steps END,
+                    CASE WHEN steps IS NOT NULL THEN (day - DATE '1970-01-01') END) OVER (PARTITION BY user_id) END
+    AS steps_slope FROM d"""
+
+
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings stored, distinct users and the reading time of the newest arrival."""
     v = valid_readings(spark, root)
