@@ -21,15 +21,21 @@ def _series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stationarity_screen(spark: SparkSession, root: str, min_n: int = 20) -> DataFrame:
-    """Augmented Dickey-Fuller test per meter; stationary when p <= 0.05."""
+    """Augmented Dickey-Fuller test per meter; stationary when p <= 0.05.
+
+    Every meter with readings gets a row; a series with fewer than ``min_n``
+    values (after its leading nulls) gets nulls.
+    """
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf.sort_values("hour_ts")["energy_kwh"].to_numpy(dtype=float)
+        y = y[np.argmax(~np.isnan(y)):] if np.any(~np.isnan(y)) else y[:0]
         n, lag, stat, p = T.adf_test(y, min_n)
         return pd.DataFrame([{"meter_id": int(pdf["meter_id"].iloc[0]), "n": n, "used_lag": lag, "adf_stat": stat,
                               "p_value": p, "stationary": None if p is None else bool(p <= 0.05)}])
 
-    return _series(spark, root).groupBy("meter_id").applyInPandas(test, ADF_SCHEMA)
+    series = clean_series(spark, root).select("meter_id", "hour_ts", "energy_kwh")
+    return series.groupBy("meter_id").applyInPandas(test, ADF_SCHEMA)
 
 
 ARIMA_SCHEMA = ("meter_id long, step int, hour_ts timestamp_ntz, forecast double, lower double, upper double, "
