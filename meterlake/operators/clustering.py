@@ -80,6 +80,8 @@ def kmeans_per_key(points: DataFrame, key: str, pid: str, vec: str, k: int = 3,
     ``n_init - 1`` k-means++ starts seeded by (seed, key); the lowest inertia
     wins.  Keys with fewer than k points are left out.
     """
+    import zlib
+
     import numpy as np
     import pandas as pd
 
@@ -111,7 +113,7 @@ def kmeans_per_key(points: DataFrame, key: str, pid: str, vec: str, k: int = 3,
         X = np.vstack(pdf[vec].to_numpy()).astype(float)
         n = len(X)
         starts = [X[[0] + [int((n - 1) * j // (k - 1)) for j in range(1, k)]].copy()]
-        rng = np.random.default_rng([seed, abs(hash(str(kv))) % (2 ** 31)])
+        rng = np.random.default_rng([seed, zlib.crc32(str(kv).encode())])
         for _ in range(n_init - 1):
             C = [X[rng.integers(n)]]
             for _ in range(1, k):

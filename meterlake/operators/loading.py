@@ -10,8 +10,6 @@ failed run, write every row exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,3 @@ def merge_into_clean_table(spark: SparkSession, new_raw: DataFrame, meters: Data
     out = merged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
     counts = {bool(r["ok"]): r["count"] for r in out}
     return {"accepted": counts.get(True, 0), "quarantined": counts.get(False, 0)}
-
-
-def clean_table_path(base: str) -> str:
-    return os.path.join(base, "clean_readings")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import crypto as C
 from meterlake.operators.ranking import top_n_per_key
 from meterlake.plans.compliance import clamp_limit
-from meterlake.plans.wearables import VALID_CTE, VITAL_ALERT_STREAM_CTE, valid_readings, vital_alert_stream_batch
+from meterlake.plans.wearables import VITAL_ALERT_STREAM_CTE, valid_readings, vital_alert_stream_batch
 from meterlake.sources.tables import read_table
 
 ALERT_TYPE = "physiological-alert"

@@ -12,7 +12,6 @@ from meterlake.functions.calendar import hour_of, is_dark, is_weekend, weekday_o
 from meterlake.operators import models as MD
 from meterlake.operators import series as S
 from meterlake.plans.common import DISTINCT_READINGS_CTE, readings
-from meterlake.plans.load_models import feature_rows
 from meterlake.plans.meter_kpis import split_label
 from meterlake.plans.meter_profiles import daily_totals
 from meterlake.plans.series_jobs import clean_series

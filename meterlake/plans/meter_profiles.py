@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import hour_of, is_dark, is_lunch, is_night, weekday_of
+from meterlake.functions.calendar import hour_of, is_lunch, is_night, weekday_of
 from meterlake.operators import profiles as P
 from meterlake.operators.readings import exam_calendar, label_day_types
 from meterlake.plans.common import BUILDINGS_CTE, DISTINCT_READINGS_CTE, meter_buildings, readings, rnd

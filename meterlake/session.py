@@ -7,7 +7,6 @@ checkpoint folder that cluster jobs use to cut lineage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -57,13 +56,3 @@ def checkpoint_dir(spark: SparkSession, scratch: str | None = None) -> str:
     spark.conf.set(CHECKPOINT_CONF, d)
     spark.sparkContext.setCheckpointDir(d)
     return d
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's intermediate tables."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        path = tempfile.mkdtemp(prefix=name + "-", dir=base)
-    return path
