@@ -106,3 +106,24 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, ru
     """Run the scheduled refresh into ``out`` (default: a folder under the shared checkpoint folder)."""
     out = out or os.path.join(checkpoint_dir(spark), "dashboard")
     return refresh(spark, root, out, run_id)
+
+
+def _refresh_sql() -> str:
+    from meterlake.plans import meter_kpis as MK
+    from meterlake.plans import meter_profiles as MP
+    from meterlake.plans.common import BUILDINGS_CTE, DISTINCT_READINGS_CTE
+    parts = [("load_meter_readings", MK.LOAD_METER_READINGS_SQL), ("hourly_profile", MP.HOURLY_PROFILE_SQL),
+             ("group_hour_heatmap", MP.GROUP_HOUR_HEATMAP_SQL), ("weekly_heatmap", MP.WEEKLY_HEATMAP_SQL),
+             ("daily_totals", MP.DAILY_TOTALS_SQL), ("carbon_kpis", MK.CARBON_KPIS_SQL),
+             ("series_summary", MK.SERIES_SUMMARY_SQL)]
+    models = f"""WITH {DISTINCT_READINGS_CTE}, {BUILDINGS_CTE}
+SELECT DISTINCT b.building FROM d JOIN b USING (meter_id)
+WHERE ('0x' || substr(md5('42:' || reading_id::VARCHAR), 1, 8))::BIGINT % 5 <> 0
+  AND energy_kwh IS NOT NULL AND outdoor_temp_c IS NOT NULL AND weather IS NOT NULL AND occupancy IS NOT NULL"""
+    parts.append(("energy_regression", models))
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_written"
+                                for name, sql in parts)
+
+
+# Row counts the refresh must report: each table's count by its own statement.
+DASHBOARD_REFRESH_SQL = _refresh_sql()
