@@ -60,15 +60,24 @@ def adf_test(y: np.ndarray, min_n: int = 20):
         cols += [dy[rows - i] for i in range(1, p + 1)]
         return np.column_stack(cols), dy[rows]
 
+    # All candidate orders share the rows of the largest one and are nested in its columns, so one QR
+    # of the largest design gives every candidate's residual sum of squares.
+    X, t = design(maxlag, maxlag)
+    m = len(t)
+    q, r = np.linalg.qr(X)
+    proj = q.T @ t
+    tt = float(t @ t)
+    diag_ok = np.abs(np.diag(r)) > 1e-10 * max(1.0, float(np.abs(r).max()))
     best, best_aic = 0, math.inf
     for p in range(maxlag + 1):
-        X, t = design(p, maxlag)
-        _, ssr = _ols(X, t)
-        m = len(t)
+        k = p + 2
+        if not diag_ok[:k].all():
+            continue
+        ssr = tt - float(proj[:k] @ proj[:k])
         if ssr <= 0:
             continue
         llf = -m / 2.0 * (math.log(2 * math.pi) + math.log(ssr / m) + 1)
-        aic = -2 * llf + 2 * X.shape[1]
+        aic = -2 * llf + 2 * k
         if aic < best_aic - 1e-12:
             best, best_aic = p, aic
     X, t = design(best, best)
