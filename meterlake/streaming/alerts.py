@@ -69,15 +69,22 @@ def process_alert_batch(batch: DataFrame, batch_id: int, out: str, key: bytes,
     readings_path, rejects_path, notes_path = (os.path.join(out, n) for n in ("readings", "rejects", "notifications"))
     prior = versions_before(spark, readings_path, batch_id, READING_LOG)
     prior_rejects = versions_before(spark, rejects_path, batch_id, REJECT_LOG)
-    parsed = A.validate_payloads(batch).drop("_m")
-    seen = prior.select("seq").unionByName(prior_rejects.select("seq"))
+    parsed = A.validate_payloads(batch).drop("_m").cache()
+    # The stored logs are only filtered by this batch's keys (semi joins the planner can run with the
+    # small batch side broadcast), never shuffled whole.
+    batch_seqs = parsed.select("seq")
+    seen = (prior.select("seq").join(batch_seqs, "seq", "left_semi")
+            .unionByName(prior_rejects.select("seq").join(batch_seqs, "seq", "left_semi")))
     fresh = parsed.join(seen, "seq", "left_anti").cache()
     write_batch(fresh.where(~F.col("valid")).select(*REJECT_LOG.fieldNames()), rejects_path, batch_id)
     new = fresh.where("valid").select("seq", "ts", "user_id", "device", "bpm", "spo2", "temp_c", "source")
-    current = latest_versions(prior, "seq")
     # Stored readings of the same users within the jump window of a new reading.
     probes = new.select("user_id", F.col("ts").alias("_nts"),
                         F.explode(F.array(*[_bucket(F.col("ts")) + d for d in (-1, 0, 1)])).alias("_b"))
+    # Every version of a seq has the seq's ts, so all versions of a nearby reading share its bucket.
+    nearby = (prior.withColumn("_b", _bucket(F.col("ts")))
+              .join(probes.select("user_id", "_b").distinct(), ["user_id", "_b"], "left_semi").drop("_b"))
+    current = latest_versions(nearby, "seq")
     near = (current.withColumn("_b", _bucket(F.col("ts"))).join(probes, ["user_id", "_b"])
             .where((F.abs(F.unix_micros("ts") - F.unix_micros("_nts")) <= window_s * 1_000_000))
             .select(*current.columns).dropDuplicates(["seq"]))
@@ -105,6 +112,7 @@ def process_alert_batch(batch: DataFrame, batch_id: int, out: str, key: bytes,
     write_batch(notes.unionByName(tomb), notes_path, batch_id)
     write_batch(log, readings_path, batch_id)
     fresh.unpersist()
+    parsed.unpersist()
 
 
 def start_alert_stream(spark: SparkSession, root: str, out: str, checkpoint: str, key: bytes,

@@ -60,7 +60,8 @@ def process_sealed_batch(batch: DataFrame, batch_id: int, out: str, key: bytes)
     w = Window.partitionBy("seq").orderBy("received_at")
     first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     prior = versions_before(spark, out, batch_id, SEALED_SCHEMA)
-    fresh = first.join(prior.select(F.col("id").alias("seq")), "seq", "left_anti")
+    stored = prior.select(F.col("id").alias("seq")).join(first.select("seq"), "seq", "left_semi")
+    fresh = first.join(stored, "seq", "left_anti")
     write_batch(seal_events(fresh, key, keep_all=True), out, batch_id)
 
 
@@ -107,8 +108,9 @@ def process_scoring_batch(batch: DataFrame, batch_id: int, out: str, models: Dat
     from meterlake.operators.readings import buildings, distinct_readings, exam_calendar
     from meterlake.functions.calendar import hour_of, is_weekend, weekday_of
     prior = versions_before(spark, out, batch_id, _SCORE_SCHEMA)
-    best = prior.groupBy("meter_id", "ts").agg(F.min("reading_id").alias("_best"))
     d = distinct_readings(batch)
+    best = (prior.join(d.select("meter_id", "ts"), ["meter_id", "ts"], "left_semi")
+            .groupBy("meter_id", "ts").agg(F.min("reading_id").alias("_best")))
     d = d.join(best, ["meter_id", "ts"], "left").where(F.col("_best").isNull() | (F.col("reading_id") < F.col("_best")))
     exams = F.broadcast(exam_calendar(event_days))
     f = (d.join(buildings(meters), "meter_id", "inner").withColumn("day", F.to_date("ts")).join(exams, "day", "left")

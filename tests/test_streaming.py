@@ -92,3 +92,34 @@ def test_sealed_ingest_keeps_first_delivery_once(spark, scratch):
     n = want.fetchall()[0][0]
     assert stored.count() == n and stored.select("id").distinct().count() == n
     assert opened.where("measures IS NULL").count() == 0
+
+
+def test_stream_scoring_equals_batch_over_batches(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from meterlake.operators import models as MD
+    from meterlake.plans import load_models as LM
+    from meterlake.streaming import ingest as SI
+    root = os.path.join(scratch, "in")
+    folder = os.path.join(root, "meter_readings.parquet")
+    os.makedirs(folder)
+    con = duckdb.connect()
+    for name in ("meters", "event_days"):
+        con.execute(f"COPY (SELECT * FROM '{sf001}/{name}.parquet') TO '{root}/{name}.parquet' (FORMAT parquet)")
+    n = con.sql(f"SELECT count(*) FROM '{sf001}/meter_readings.parquet'").fetchall()[0][0]
+    step = -(-n // 3)
+    for i in range(3):
+        # Arrival order is reading_id order; later files hold corrections of earlier readings.
+        con.execute(f"COPY (SELECT * FROM '{sf001}/meter_readings.parquet' ORDER BY reading_id LIMIT {step} "
+                    f"OFFSET {i * step}) TO '{folder}/part-{i}.parquet' (FORMAT parquet)")
+    model_path = os.path.join(scratch, "models")
+    LM.save_models(LM.energy_regression(spark, sf001), model_path)
+    out = os.path.join(scratch, "scored")
+    SI.drain(SI.start_stream_scoring(spark, root, out, os.path.join(scratch, "ck"), model_path, max_files_per_trigger=1))
+    got = SI.scored_readings(spark, out)
+    rows = LM.feature_rows(spark, sf001)
+    want = MD.predict(rows, LM.load_models(spark, model_path), LM.FEATURES, "building").select(
+        "meter_id", "ts", F.round("predicted", 2).alias("p2"))
+    j = got.join(want, ["meter_id", "ts"], "full")
+    assert j.where(~F.col("predicted").eqNullSafe(F.col("p2"))).count() == 0
+    assert got.count() == want.count()
