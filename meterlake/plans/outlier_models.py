@@ -28,8 +28,11 @@ def heart_rows(spark: SparkSession, root: str) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in HEART_DEFAULTS.items()])
 
 
-def forest_dir(spark: SparkSession, path: str | None = None) -> str:
-    return path or os.path.join(checkpoint_dir(spark), "models", "isolation_forest")
+def forest_dir(spark: SparkSession, root: str, path: str | None = None) -> str:
+    """Model folder: ``path``, or one per table folder under the shared checkpoint folder."""
+    import hashlib
+    tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    return path or os.path.join(checkpoint_dir(spark), "models", "isolation_forest", tag)
 
 
 def train_forest(spark: SparkSession, root: str, path: str | None = None, seed: int = 42) -> str:
@@ -39,7 +42,7 @@ def train_forest(spark: SparkSession, root: str, path: str | None = None, seed:
     scored = ISO.score_rows(spark, rows, nodes, HEART_FEATURES, MAX_SAMPLES)
     # "About 5%": a sketch quantile with rank error near n / 100000 is enough and stays bounded in memory.
     offset = scored.agg(F.percentile_approx("raw_score", CONTAMINATION, 100_000)).first()[0]
-    path = forest_dir(spark, path)
+    path = forest_dir(spark, root, path)
     spark.createDataFrame(nodes).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
     spark.createDataFrame(pd.DataFrame({"offset": [float(offset)], "max_samples": [MAX_SAMPLES]})) \
         .write.mode("overwrite").parquet(os.path.join(path, "meta"))
@@ -64,8 +67,9 @@ def isolation_scores(spark: SparkSession, root: str, path: str | None = None, se
 
 def check_readings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Score readings with the saved forest (trained first if none is saved); IRREGULAR or NORMAL."""
-    path = forest_dir(spark, path)
-    if not os.path.exists(os.path.join(path, "meta")) and "://" not in path:
+    path = forest_dir(spark, root, path)
+    from meterlake.streaming.common import has_data
+    if not has_data(spark, os.path.join(path, "meta")):
         train_forest(spark, root, path)
     nodes, offset, ms = load_forest(spark, path)
     scored = ISO.score_rows(spark, heart_rows(spark, root), nodes, HEART_FEATURES, ms)

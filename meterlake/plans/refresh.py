@@ -103,8 +103,13 @@ def refresh(spark: SparkSession, root: str, out: str, run_id: str | None = None)
 
 
 def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Run the scheduled refresh into ``out`` (default: a folder under the shared checkpoint folder)."""
-    out = out or os.path.join(checkpoint_dir(spark), "dashboard")
+    """Run the scheduled refresh into ``out``.
+
+    Without ``out`` a fresh folder under the shared checkpoint folder is used, so the clean table starts
+    empty; a scheduler passes the same ``out`` every run so the load merges incrementally.
+    """
+    import uuid
+    out = out or os.path.join(checkpoint_dir(spark), "dashboard", uuid.uuid4().hex[:12])
     return refresh(spark, root, out, run_id)
 
 
