@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.readings import distinct_readings, quarantine_readings
 from meterlake.session import checkpoint_dir
+from meterlake.sources.paths import exists
 
 READING_COLUMNS = ["meter_id", "ts", "reading_id", "energy_kwh", "occupancy", "outdoor_temp_c", "weather",
                    "solar_kwh", "ingested_at"]
@@ -36,13 +37,6 @@ def rejected_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def merge_into_clean_table(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, table_path: str,
                            quarantine_path: str | None = None) -> dict[str, int]:
     """Merge newly arrived raw readings into the clean table at ``table_path``.
@@ -52,7 +46,7 @@ def merge_into_clean_table(spark: SparkSession, new_raw: DataFrame, meters: Data
     checkpoint_dir(spark)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     fresh = classify(new_raw, meters)
-    if _exists(spark, table_path):
+    if exists(spark, table_path):
         dates = fresh.select("reading_date").distinct()
         stored = (spark.read.parquet(table_path).join(dates, "reading_date", "left_semi")
                   .withColumn("reason", F.lit(None).cast("string")))

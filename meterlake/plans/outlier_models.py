@@ -68,7 +68,7 @@ def isolation_scores(spark: SparkSession, root: str, path: str | None = None, se
 def check_readings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Score readings with the saved forest (trained first if none is saved); IRREGULAR or NORMAL."""
     path = forest_dir(spark, root, path)
-    from meterlake.streaming.common import has_data
+    from meterlake.sources.paths import has_data
     if not has_data(spark, os.path.join(path, "meta")):
         train_forest(spark, root, path)
     nodes, offset, ms = load_forest(spark, path)

@@ -24,21 +24,15 @@ from meterlake.operators.readings import buildings, distinct_readings
 from meterlake.plans import load_models as LM
 from meterlake.plans.meter_kpis import carbon_from, summary_from
 from meterlake.session import checkpoint_dir
+from meterlake.sources.paths import exists, list_names
 from meterlake.sources.tables import read_table
 
 DASHBOARD_TABLES = ["hourly_profile", "group_hour_heatmap", "weekly_heatmap", "daily_totals", "carbon_kpis",
                     "series_summary"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, os.path.join(path, "_SUCCESS"))
-    return fs.exists(p)
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def publish(df: DataFrame, out: str, name: str, run_id: str) -> int:
@@ -52,8 +46,7 @@ def publish(df: DataFrame, out: str, name: str, run_id: str) -> int:
 
 def read_latest(spark: SparkSession, out: str, name: str) -> DataFrame:
     """The newest complete run of a published table."""
-    fs, p = _fs(spark, os.path.join(out, name))
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("run="))
+    runs = sorted(n for n in list_names(spark, os.path.join(out, name)) if n.startswith("run="))
     for r in reversed(runs):
         path = os.path.join(out, name, r)
         if _complete(spark, path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import checkpoint_dir
+from meterlake.sources.paths import has_data
 from meterlake.sources.tables import SCHEMAS
 
 
@@ -45,13 +46,6 @@ def drain(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
 def versions_before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
     """Rows written by batches before ``batch_id`` of a table laid out as ``batch_id=<n>`` folders.
 
