@@ -35,8 +35,9 @@ def update_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_change_problems(spark: SparkSession, root: str) -> DataFrame:
     """Profile changes for unknown usernames or with invalid JSON."""
-    _, problems = R.latest_profiles(accounts(spark, root), read_table(spark, root, "account_changes"))
-    return problems
+    changes = read_table(spark, root, "account_changes")
+    _, problems = R.latest_profiles(accounts(spark, root), changes)
+    return problems.select(*changes.columns, "problem")
 
 
 def sync_wearables(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +92,13 @@ up AS (SELECT acc.user_id, acc.username, acc.email, acc.registered_at, coalesce(
 UPDATE_PROFILES_SQL = f"""WITH RECURSIVE {PROFILES_CTE}
 SELECT user_id, username, profile_json, profile_hash, updated_seq FROM up"""
 
+PROFILE_CHANGE_PROBLEMS_SQL = f"""WITH RECURSIVE {PROFILES_CTE}
+SELECT *, 'unknown_username' AS problem FROM pc
+WHERE NOT EXISTS (SELECT 1 FROM acc WHERE acc.username = pc.username)
+UNION ALL
+SELECT *, 'invalid_json' AS problem FROM account_changes
+WHERE kind = 'profile' AND NOT coalesce((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false)"""
+
 _NUM = "('DOUBLE', 'BIGINT', 'UBIGINT')"
 SYNC_CTE = f"""sc AS (SELECT username, change_seq, body FROM account_changes WHERE kind = 'sync'
        AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'),

@@ -69,6 +69,9 @@ ak AS (SELECT nt.notification_id, nt.user_id, nt.severity, CASE WHEN pa.ack_coun
 
 ACK_ALERTS_SQL = f"WITH {ACK_CTE} SELECT * FROM ak"
 
+UNKNOWN_ACKS_SQL = f"""WITH {ACK_CTE}
+SELECT reading_seq FROM pa WHERE NOT EXISTS (SELECT 1 FROM nt WHERE nt.notification_id = pa.reading_seq)"""
+
 
 def alert_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings, alerts, undelivered alerts and critical alerts."""

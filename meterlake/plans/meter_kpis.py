@@ -284,6 +284,12 @@ FROM d WHERE meter_id IN (SELECT meter_id FROM meters) AND NOT coalesce(energy_k
 
 def quarantined_readings(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings rejected on load, with their reason."""
-    q = quarantine_readings(distinct_readings(read_table(spark, root, "meter_readings")),
-                            read_table(spark, root, "meters"))
-    return q.where(F.col("reason").isNotNull())
+    raw = read_table(spark, root, "meter_readings")
+    q = quarantine_readings(distinct_readings(raw), read_table(spark, root, "meters"))
+    return q.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
+
+
+QUARANTINED_READINGS_SQL = f"""WITH {DISTINCT_READINGS_CTE},
+q AS (SELECT d.*, CASE WHEN NOT EXISTS (SELECT 1 FROM meters m WHERE m.meter_id = d.meter_id) THEN 'unknown_meter'
+                       WHEN d.energy_kwh < 0 THEN 'negative_energy' END AS reason FROM d)
+SELECT * FROM q WHERE reason IS NOT NULL"""

@@ -195,3 +195,41 @@ def test_peak_forecast_matches_numpy(spark, sf001):
         assert r["n_test"] == len(te) and r["n_train"] == len(tr)
         assert r["rmse"] == pytest.approx(np.sqrt(np.mean(err ** 2)), rel=1e-6)
         assert r["mae"] == pytest.approx(np.mean(np.abs(err)), rel=1e-6)
+
+
+def test_sequence_metrics_follow_test_predictions(spark, sf001):
+    from meterlake.plans import forecasts
+    p = forecasts.sequence_predictions(spark, sf001).toPandas()
+    got = forecasts.sequence_forecast_metrics(spark, sf001).toPandas().set_index("meter_id")
+    assert set(got.index) == set(p["meter_id"])
+    for m, g in p.groupby("meter_id"):
+        a, e = g["actual"].to_numpy(), (g["actual"] - g["predicted"]).to_numpy()
+        row = got.loc[m]
+        assert row["n_test"] == len(g)
+        assert math.isclose(row["rmse"], math.sqrt(np.mean(e * e)), rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(row["mae"], np.mean(np.abs(e)), rel_tol=1e-6, abs_tol=1e-9)
+        sst = np.sum((a - a.mean()) ** 2)
+        if sst > 1e-9:
+            assert math.isclose(row["r2"], 1 - np.sum(e * e) / sst, rel_tol=1e-5, abs_tol=1e-6)
+
+
+def test_band_accuracy_is_share_of_right_test_predictions(spark, sf001):
+    from meterlake.plans import classifiers
+    p = classifiers.load_band_predictions(spark, sf001).toPandas()
+    got = classifiers.load_band_accuracy(spark, sf001).collect()[0]
+    assert got["n_test"] == len(p)
+    assert math.isclose(got["accuracy"], float((p["band"] == p["predicted_band"]).mean()), rel_tol=1e-9)
+
+
+def test_cluster_summary_counts_every_clustered_day(spark, sf001):
+    from meterlake.plans import classifiers
+    d = classifiers.day_clustering(spark, sf001).toPandas()
+    got = classifiers.cluster_summary(spark, sf001).toPandas()
+    want = d.groupby(["meter_id", "cluster_label"]).agg(avg_kwh=("day_mean", "mean"),
+                                                        count_days=("day_mean", "size")).reset_index()
+    want["pct"] = (want["count_days"] / want.groupby("meter_id")["count_days"].transform("sum") * 100).round(1)
+    merged = want.merge(got, on=["meter_id", "cluster_label"], suffixes=("_w", "_g"))
+    assert len(merged) == len(want) == len(got)
+    assert (merged["count_days_w"] == merged["count_days_g"]).all()
+    assert np.allclose(merged["avg_kwh_w"], merged["avg_kwh_g"], rtol=1e-9)
+    assert np.allclose(merged["pct_w"], merged["pct_g"], atol=0.051)
