@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators import isolation as ISO
+from meterlake.operators.profiles import exact_quantiles
 from meterlake.operators import series as S
 from meterlake.session import checkpoint_dir
 from meterlake.sources.tables import read_table
@@ -115,8 +116,9 @@ def sleep_anomaly_scores(spark: SparkSession, root: str, layers=(24, 32, 16, 2),
                                          maxIter=max_iter)
     model = mlp.fit(zz.where(F.col("split") == "train"))
     p = model.transform(zz).withColumn("probability", vector_to_array("probability")[1])
-    thr = p.where(F.col("split") == "train").agg(
-        F.percentile_approx("probability", quantile, 100_000).alias("threshold"))
+    # Exact interpolated quantile of the training scores (one row, so the broadcast is bounded).
+    thr = exact_quantiles(p.where(F.col("split") == "train"), [], "probability", [quantile],
+                          ["threshold"]).select("threshold")
     out = p.join(F.broadcast(thr))
     flag = F.when(F.col("split") == "test", (F.col("probability") >= F.col("threshold")).cast("int"))
     return out.select("user_id", "sample_id", "ts", "split", "probability", "threshold", flag.alias("is_flagged"),

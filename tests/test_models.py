@@ -233,3 +233,16 @@ def test_cluster_summary_counts_every_clustered_day(spark, sf001):
     assert (merged["count_days_w"] == merged["count_days_g"]).all()
     assert np.allclose(merged["avg_kwh_w"], merged["avg_kwh_g"], rtol=1e-9)
     assert np.allclose(merged["pct_w"], merged["pct_g"], atol=0.051)
+    spread = want.groupby("meter_id")["avg_kwh"].agg(lambda a: a.max() - a.min())
+    assert np.allclose(merged["meter_id"].map(spread), merged["potential_kwh"], rtol=1e-9, atol=1e-12)
+
+
+def test_sleep_threshold_is_exact_train_quantile(spark, sf001):
+    from meterlake.plans import outlier_models
+    p = outlier_models.sleep_anomaly_scores(spark, sf001).toPandas()
+    train = p.loc[p["split"] == "train", "probability"].to_numpy()
+    assert p["threshold"].nunique() == 1
+    assert math.isclose(p["threshold"].iloc[0], float(np.quantile(train, 0.92)), rel_tol=1e-9, abs_tol=1e-12)
+    test = p[p["split"] == "test"]
+    assert ((test["probability"] >= test["threshold"]).astype(int) == test["is_flagged"]).all()
+    assert p.loc[p["split"] == "train", "is_flagged"].isna().all()
