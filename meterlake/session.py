@@ -46,12 +46,15 @@ def checkpoint_dir(spark: SparkSession, scratch: str | None = None) -> str:
     On a cluster the setting names a folder every executor can reach; it is
     read from the session and never overridden.  Only when it is unset (local
     runs, tests) is a fresh folder under ``scratch`` (or the system temp dir)
-    created and registered.
+    created and registered.  A cluster session without the setting is an
+    error: a folder on one machine is not reachable from the executors.
     """
     d = spark.conf.get(CHECKPOINT_CONF, None)
     if d:
         spark.sparkContext.setCheckpointDir(d)
         return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster (for example on HDFS or S3)")
     d = tempfile.mkdtemp(prefix="meterlake-ckpt-", dir=scratch)
     spark.conf.set(CHECKPOINT_CONF, d)
     spark.sparkContext.setCheckpointDir(d)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,39 @@ def test_rolling_stats_matches_sliding_frame(spark):
             assert g["roll_min"] == x["lo"] and g["roll_max"] == x["hi"]
             for a, b in ((g["roll_mean"], x["a"]), (g["roll_std"], x["s"])):
                 assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
+class _StubSession:
+    """A stand-in with just the session parts the checkpoint lookup reads (made up for the test)."""
+
+    def __init__(self, master: str, conf: dict):
+        self.conf = self
+        self._conf = conf
+        self.sparkContext = self
+        self.master = master
+        self.set_dirs = []
+
+    def get(self, key, default=None):
+        return self._conf.get(key, default)
+
+    def set(self, key, value):
+        self._conf[key] = value
+
+    def setCheckpointDir(self, d):
+        self.set_dirs.append(d)
+
+
+def test_cluster_session_needs_a_shared_checkpoint_folder():
+    from meterlake.session import checkpoint_dir
+    with pytest.raises(ValueError):
+        checkpoint_dir(_StubSession("yarn", {}))
+    shared = _StubSession("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt"})
+    assert checkpoint_dir(shared) == "hdfs:///shared/ckpt"
+    assert shared.set_dirs == ["hdfs:///shared/ckpt"]
+
+
+def test_local_session_gets_its_own_checkpoint_folder():
+    from meterlake.session import checkpoint_dir
+    s = _StubSession("local[2]", {})
+    d = checkpoint_dir(s)
+    assert os.path.isdir(d) and s.get("spark.checkpoint.dir") == d
