@@ -15,6 +15,7 @@ from meterlake.plans.common import DISTINCT_READINGS_CTE, readings
 from meterlake.plans.meter_kpis import split_label
 from meterlake.plans.meter_profiles import daily_totals
 from meterlake.plans.series_jobs import clean_series
+from meterlake.session import materialize
 
 PEAK_FEATURES = ["hour", "weekday", "is_weekend", "lag_24", "lag_48", "lag_168", "roll_mean", "roll_std",
                  "roll_min", "roll_max"]
@@ -44,7 +45,7 @@ def peak_forecast_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_forecast(spark: SparkSession, root: str, top_k: int = 5) -> DataFrame:
     """Per meter: least squares on lag and rolling features, chronological test metrics and top features."""
-    rows = peak_forecast_rows(spark, root).cache()
+    rows = materialize(peak_forecast_rows(spark, root))
     model = MD.fit_ols(rows.where(F.col("split") == "train"), PEAK_FEATURES, "energy_kwh", "meter_id")
     test = MD.predict(rows.where(F.col("split") == "test"), model, PEAK_FEATURES, "meter_id")
     metrics = MD.regression_metrics(test.withColumnRenamed("energy_kwh", "actual"), keys="meter_id", mape=True)
@@ -68,7 +69,7 @@ def sequence_samples(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
 
 def sequence_predictions(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
     feats = [f"x{i}" for i in range(n)]
-    s = sequence_samples(spark, root, n).cache()
+    s = materialize(sequence_samples(spark, root, n))
     model = MD.fit_ols(s.where(F.col("split") == "train"), feats, "target", "meter_id")
     test = MD.predict(s.where(F.col("split") == "test"), model, feats, "meter_id")
     return test.select("meter_id", "hour_ts", F.col("target").alias("actual"), "predicted",
@@ -132,7 +133,7 @@ def seasonal_forecast(spark: SparkSession, root: str, horizon: int = 14, ridge:
     scale = F.greatest(F.datediff("d1", "d0"), F.lit(1)).cast("double")
     t = F.datediff("day", "d0") / scale
     terms = _seasonal_terms(t, F.dayofweek("day").cast("double"))
-    rows = d.select("meter_id", "day", "energy_kwh", "d0", "d1", *[c.alias(n) for n, c in terms.items()]).cache()
+    rows = materialize(d.select("meter_id", "day", "energy_kwh", "d0", "d1", *[c.alias(n) for n, c in terms.items()]))
     names = list(terms)
     model = MD.fit_ols(rows, names, "energy_kwh", "meter_id", ridge=ridge)
     fit = MD.predict(rows, model, names, "meter_id")
@@ -166,8 +167,8 @@ def polynomial_residual_anomalies(spark: SparkSession, root: str, seed: int = 42
     of the test residuals."""
     m = feature_rows_lighting(spark, root, seed)
     terms = poly_terms(POLY_BASE)
-    rows = m.select("meter_id", "ts", "split", F.col("energy_kwh").alias("actual"),
-                    *[c.alias(n) for n, c in terms.items()]).cache()
+    rows = materialize(m.select("meter_id", "ts", "split", F.col("energy_kwh").alias("actual"),
+                                *[c.alias(n) for n, c in terms.items()]))
     names = list(terms)
     model = MD.fit_ols(rows.where(F.col("split") == "train"), names, "actual")
     p = MD.predict(rows, model, names)
@@ -213,7 +214,7 @@ def residual_ensemble(spark: SparkSession, root: str, alpha: float = 0.3, weight
     over the test hours in time order; the correction for an hour uses the
     smoothed value before it.  Returns test r2 with and without the correction.
     """
-    h = campus_hours(spark, root, seed).cache()
+    h = materialize(campus_hours(spark, root, seed))
     model = MD.fit_ols(h.where(F.col("split") == "train"), ENSEMBLE_FEATURES, "energy")
     p = MD.predict(h, model, ENSEMBLE_FEATURES).withColumn("resid", F.col("energy") - F.col("predicted"))
     last = p.where(F.col("split") == "train").orderBy(F.col("hour_ts").desc()).limit(24)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from meterlake.operators import isolation as ISO
 from meterlake.operators.profiles import exact_quantiles
 from meterlake.operators import series as S
-from meterlake.session import checkpoint_dir
 from meterlake.sources.tables import read_table
+from meterlake.session import checkpoint_dir, materialize
 
 HEART_FEATURES = ["heart_rate", "resting_hr", "hr_variability"]
 HEART_DEFAULTS = {"heart_rate": 72.0, "resting_hr": 60.0, "hr_variability": 40.0}  # values used when one is missing
@@ -101,7 +101,7 @@ def sleep_anomaly_scores(spark: SparkSession, root: str, layers=(24, 32, 16, 2),
     """Supervised anomaly probability from the previous 12 samples (standardised on train rows, multilayer
     perceptron); test samples at or above the train 92nd percentile are flagged."""
     d = 2 * WINDOW
-    s = sleep_samples(spark, root).cache()
+    s = materialize(sleep_samples(spark, root))
     train = s.where(F.col("split") == "train")
     stats = train.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(
         F.avg("v").alias("m"), F.stddev_pop("v").alias("sd"))
@@ -111,7 +111,7 @@ def sleep_anomaly_scores(spark: SparkSession, root: str, layers=(24, 32, 16, 2),
         *[F.coalesce(F.try_divide(F.col("features")[i] - F.col("_st")[i]["m"], F.col("_st")[i]["sd"]), F.lit(0.0))
           .alias(f"z{i}") for i in range(d)])
     vec = VectorAssembler(inputCols=[f"z{i}" for i in range(d)], outputCol="fv")
-    zz = vec.transform(z).cache()
+    zz = materialize(vec.transform(z))
     mlp = MultilayerPerceptronClassifier(featuresCol="fv", labelCol="label", layers=list(layers), seed=seed,
                                          maxIter=max_iter)
     model = mlp.fit(zz.where(F.col("split") == "train"))

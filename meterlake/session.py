@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,13 @@ def checkpoint_dir(spark: SparkSession, scratch: str | None = None) -> str:
     spark.conf.set(CHECKPOINT_CONF, d)
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    For inputs a job reads several times: unlike a cache it holds no executor
+    memory after the job, and a lost executor costs a re-read, not a recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
