@@ -31,15 +31,26 @@ def hourly_series(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "
     raw_kwh is the hour's sum of non-null values (null when none); energy_kwh is
     raw_kwh or the latest earlier non-null raw_kwh; filled is 1 when the value
     was carried forward or is still null.
+
+    The missing hours are generated from the hourly rows themselves: each
+    hour is stretched to the hour before the key's next one, so the readings
+    are read once and no grid is joined back.  A null key keeps its hours
+    but no values, as an equi-join on it would.
     """
     keys = _cols(keys)
     hourly = df.groupBy(*keys, hour_floor(ts).alias("hour_ts")).agg(F.sum(value).alias("raw_kwh"))
-    bounds = hourly.groupBy(*keys).agg(F.min("hour_ts").alias("lo"), F.max("hour_ts").alias("hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
-    w = Window.partitionBy(*keys).orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
-    full = grid.join(hourly, keys + ["hour_ts"], "left")
+    w = Window.partitionBy(*keys).orderBy("hour_ts")
+    step = F.expr("INTERVAL 1 HOUR")
+    spans = hourly.withColumn("_last", F.coalesce(F.lead("hour_ts").over(w) - step, F.col("hour_ts")))
+    stretched = spans.select(*keys, "raw_kwh", F.posexplode(F.sequence("hour_ts", "_last", step)).alias("_p", "_h"))
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    full = stretched.select(*keys, F.col("_h").alias("hour_ts"),
+                            F.when((F.col("_p") == 0) & known, F.col("raw_kwh")).alias("raw_kwh"))
+    wf = w.rowsBetween(Window.unboundedPreceding, 0)
     return full.select(*keys, "hour_ts", "raw_kwh",
-                       F.last("raw_kwh", ignorenulls=True).over(w).alias("energy_kwh"),
+                       F.last("raw_kwh", ignorenulls=True).over(wf).alias("energy_kwh"),
                        F.col("raw_kwh").isNull().cast("int").alias("filled"))
 
 
