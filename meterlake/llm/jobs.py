@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import (byte_bpe, language, line_dedup, maxscore, order_minhash, packing, quality, token_files, warc)
+from meterlake.llm import (byte_bpe, jaccard_join, language, line_dedup, maxscore, order_minhash, packing, quality, token_files, warc)
 from meterlake.llm.common import held_out, run_folder
 from meterlake.session import materialize
 from meterlake.sources.tables import table_path
@@ -47,16 +47,11 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def quality_model(spark: SparkSession, root: str) -> quality.QualityModel | None:
-    """Quality classifier learned from the labelled documents that are not held out."""
-    labels = _read(spark, root, "labels").where(~held_out("doc_id"))
-    return quality.fit_quality(_read(spark, root, "documents"), labels)
-
-
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document and whether it counts as good."""
-    score = quality.quality_score(spark, quality_model(spark, root))
-    return (_read(spark, root, "documents").select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score"))
+    docs, labels = _read(spark, root, "documents"), _read(spark, root, "labels").where(~held_out("doc_id"))
+    score = quality.quality_score(spark, quality.fit_quality(docs, labels))
+    return (docs.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int")))
 
 
@@ -90,16 +85,17 @@ def shared_lines_removed(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def language_model(spark: SparkSession, root: str) -> language.PieceModel:
+def language_model(docs: DataFrame) -> language.PieceModel:
     """Language model learned from the documents that are not held out."""
-    labelled = _read(spark, root, "documents").where(~held_out("doc_id"))
-    return language.fit_languages(labelled, language.read_vocabulary(_tokenizer("piece_bpe_32k.model")))
+    vocabulary = language.read_vocabulary(_tokenizer("piece_bpe_32k.model"))
+    return language.fit_languages(docs.where(~held_out("doc_id")), vocabulary)
 
 
 def text_language(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document with its probability."""
-    predict = language.identify(spark, language_model(spark, root))
-    return (_read(spark, root, "documents").select("doc_id", held_out("doc_id").alias("held_out"), predict("text").alias("p"))
+    docs = _read(spark, root, "documents")
+    predict = language.identify(spark, language_model(docs))
+    return (docs.select("doc_id", held_out("doc_id").alias("held_out"), predict("text").alias("p"))
             .select("doc_id", "held_out", "p.lang_pred", "p.score"))
 
 
@@ -107,3 +103,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector, among all others."""
     vectors = maxscore.scaled_vectors(_read(spark, root, "embeddings"))
     return maxscore.search(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are equal or nearly equal, by shared runs of five words."""
+    return jaccard_join.near_copy_groups(_read(spark, root, "documents"))

@@ -17,15 +17,16 @@ def line_key(line: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove lines whose key has ``min_chars`` characters or more and occurs in ``min_docs`` documents or more.
 
     The document with the largest ``key`` among them keeps its copies.  One row per row of ``docs``: ``key``,
     ``text`` (what stays, joined by newlines), ``n_lines`` (before) and ``n_dropped``.  A null text counts as one
     empty line.  Rows that share a ``key`` count as one document; rows with a null ``key`` keep all lines and
-    count for none.  Other columns are ignored.
+    count for none.  Of the other columns, those named in ``carry`` come along.
     """
-    source = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    source = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+                         F.struct(*carry, F.lit(0)).alias("carried"))
     line_hash = lambda line: F.unhex(F.md5(line_key(line)))
     # One small row per document and long line; the grouping is written once and read by both branches below.
     holders = (source.where("doc is not null").select("doc", F.explode(F.split("text", "\n")).alias("line"))
@@ -38,6 +39,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     lines = F.split("text", "\n")
     kept = F.when(F.col("drops").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.array_contains(F.col("drops"), line_hash(line))))
-    return (source.join(drops, "doc", "left").select("doc", F.size(lines).alias("n_lines"), kept.alias("kept"))
+    return (source.join(drops, "doc", "left").select("doc", "carried", F.size(lines).alias("n_lines"), kept.alias("kept"))
             .select(F.col("doc").alias(key), F.array_join("kept", "\n").alias(text),
+                    *(F.col("carried")[name].alias(name) for name in carry),
                     F.col("n_lines").cast("long"), (F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped")))

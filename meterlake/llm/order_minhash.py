@@ -31,7 +31,7 @@ def signature(text: str) -> np.ndarray:
     hashes, width, factor = points + np.uint64(1), 1, _MIX
     while width < KMER:  # each step joins neighbours, so k-mers of length 2, 4, 8 follow
         hashes = (hashes[:-width] * factor) ^ (hashes[width:] + (hashes[width:] >> np.uint64(29)))
-        width, factor = 2 * width, factor * _STEP
+        width, factor = 2 * width, (factor ^ _STEP << np.uint64(width)) | np.uint64(1)
     hashes *= _STEP
     hashes += _number_repeats(hashes) * _MIX
     hashes ^= hashes >> np.uint64(32)
