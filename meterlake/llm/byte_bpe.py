@@ -37,8 +37,11 @@ class ByteBpe:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        if not all(bytes([b]) in ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks single bytes")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in ranks.items():
@@ -46,7 +49,7 @@ class ByteBpe:
         self.reach = max(map(len, ranks))
         self.start = max(self.tokens) + 1  # stands before the first token of a piece
         self.pieces = Memo(self.encode_piece)
-        self.shorter = Memo(lambda rank: self._longest(self.tokens[rank], len(self.tokens[rank]) - 1))
+        self.shorter = Memo(self._longest_proper_prefix)
         self.neighbours = Memo(self._can_be_neighbours)
 
     def encode(self, text: str) -> list[int]:
@@ -60,28 +63,31 @@ class ByteBpe:
         data = piece.encode()
         if data in self.ranks:
             return (self.ranks[data],)
-        text, tokens, neighbours, reach = data.decode("latin-1"), self.tokens, self.neighbours, self.reach
+        text, ranks, sizes, neighbours, reach = data.decode("latin-1"), self.ranks, self.sizes, self.neighbours, self.reach
         depth, size = self.automaton.longest_prefix, len(data)
         ids, last, closed, at = [], self.start, set(), 0
         while at < size:
-            ahead = text[at:at + reach]
-            rank = self._longest(data[at:at + reach], depth(ahead))
-            while rank is not None and (at + len(tokens[rank]) in closed or not neighbours[last << 32 | rank]):
+            end = at + depth(text[at:at + reach])
+            while data[at:end] not in ranks:  # the automaton also knows the beginnings of tokens
+                end -= 1
+            rank = ranks[data[at:end]]
+            while end in closed or not neighbours[last << 32 | rank]:
                 rank = self.shorter[rank]
+                if rank is None:
+                    break
+                end = at + sizes[rank]
             if rank is not None:
                 ids.append(rank)
-                at += len(tokens[rank])
-            elif ids:
-                closed.add(at)
-                at -= len(tokens[ids.pop()])
+                at, last = end, rank
             else:
-                raise ValueError("the vocabulary lacks single bytes")
-            last = ids[-1] if ids else self.start
+                closed.add(at)
+                at -= sizes[ids.pop()]
+                last = ids[-1] if ids else self.start
         return tuple(ids)
 
-    def _longest(self, data: bytes, most: int) -> int | None:
-        """The longest token that ``data`` starts with, of at most ``most`` bytes."""
-        return next((self.ranks[data[:n]] for n in range(most, 0, -1) if data[:n] in self.ranks), None)
+    def _longest_proper_prefix(self, rank: int) -> int | None:
+        token = self.tokens[rank]
+        return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
     def _can_be_neighbours(self, pair: int) -> bool:
         """Do the joined bytes of two tokens (first * 2^32 + second) merge back into just these tokens?"""
