@@ -8,9 +8,9 @@ in one call.  Words that the fast route cannot take go to the ``tokenizers`` lib
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 
-import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -53,7 +53,7 @@ class WordTokens:
         else:
             parts = self.split(unicodedata.normalize("NFC", word).lower())
             ids = self.merger.encode_ordinary(END.join(parts) + END) if parts else []
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _TOKENS: dict[int, WordTokens] = {}
