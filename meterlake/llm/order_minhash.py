@@ -82,8 +82,9 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     source = source.where("key is not null")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = range_bounds(source, "key", parts)
+    # Several small ranges for each task even out how long tasks run.
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(source, "key", parts, 20)
     number = range_number(bounds)
     ends = F.array(*map(F.lit, bounds)) if bounds else F.array(F.lit(0))
     # The largest text of a range also follows the smallest of the range above it, so it goes there as well.
