@@ -34,6 +34,8 @@ from meterlake.session import materialize
 WORDS, PERCENT = 5, 75
 #: Shingles and classes that a task packs together, and sets that meet in one block.
 BATCH_SHINGLES, BATCH_CLASSES, BLOCK = 2_000_000, 60_000, 512
+#: Candidates (about 60 bytes each) that are sent to the texts; when there are more, the texts are shuffled to them.
+BROADCAST_ROWS = 200_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], np.uint64)
 _words = Memo(xxhash.xxh3_64_intdigest)
@@ -74,11 +76,13 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     members = materialize(source.mapInArrow(_members, "doc long, size int, class binary"))
     prefixes = materialize(_prefixes(source.select("text")))
     candidates = _neighbourhoods(prefixes)
-    first = members.join(candidates, "class").groupBy("class").agg(
-        F.min("doc").alias("doc"), F.first("place").alias("place"), F.first("own").alias("own"))
+    first = materialize(members.join(candidates, "class").groupBy("class").agg(
+        F.min("doc").alias("doc"), F.first("place").alias("place"), F.first("own").alias("own")))
+    few = first.count() <= BROADCAST_ROWS
     sets = F.pandas_udf(lambda texts: pd.Series([shingle_set(t).tobytes() for t in texts]), "binary")
     # Repeated keys may bring other texts along; only the class's own set counts.
-    chosen = materialize(source.join(first, "doc").select("class", "place", "own", sets("text").alias("shingles"))
+    texts = materialize(source.join(F.broadcast(first) if few else first, "doc"))
+    chosen = materialize(texts.select("class", "place", "own", sets("text").alias("shingles"))
                          .where(F.col("class") == _name_of("shingles")).dropDuplicates(["class"]))
     roots = components(_verified(chosen))
     grouped = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
