@@ -99,6 +99,17 @@ def text_language(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "held_out", "p.lang_pred", "p.score"))
 
 
+#: The same result in DuckDB's SQL.
+NEAREST_VECTORS_SQL = """
+with v as (select vec_id, list_transform(embedding, lambda x: floor(256 * x::double)::bigint) as terms from embeddings
+           where embedding is not null and len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0),
+scores as (select q.vec_id as query_id, v.vec_id, list_inner_product(q.terms::double[], v.terms::double[])::bigint as score
+           from v as q join v on q.vec_id <> v.vec_id where q.vec_id % 50 = 0)
+select query_id, row_number() over (partition by query_id order by score desc, vec_id) as rank, vec_id, score
+from scores qualify rank <= 5 order by all
+"""
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches by inner product for every fiftieth vector, among all others."""
     vectors = maxscore.scaled_vectors(_read(spark, root, "embeddings"))
