@@ -20,5 +20,17 @@ def norm_label(c) -> Column:
     return F.lower(strip(c))
 
 
+def json_object(text: Column) -> Column:
+    """The text's fields as a map of strings; null unless the whole text is one JSON object.
+
+    The parser stops quietly after a complete value, so the text is read inside an array and inside an object:
+    whatever follows the value breaks one of them.
+    """
+    fields, strict = "map<string,string>", {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{fields}>", strict)
+    nested = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"struct<value:{fields}>", strict)
+    return F.when((F.size(listed) == 1) & nested["value"].isNotNull(), listed[0])
+
+
 def blank_to_null(c: Column) -> Column:
     return F.when(strip(c) == "", F.lit(None)).otherwise(c)

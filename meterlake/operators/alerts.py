@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from meterlake.functions.numeric import PLAIN_NUMBER
+from meterlake.functions.text import json_object
 from meterlake.operators.ranking import previous_in_series
 
 # Default alert thresholds.
@@ -22,8 +22,6 @@ HIGH_TEMP_C = 38.0
 JUMP_WINDOW_S = 30.0
 JUMP_BPM = 35.0
 
-PAYLOAD_MAP = MapType(StringType(), StringType())
-
 
 def _fmt1(c: Column) -> Column:
     """Number printed with one decimal and no grouping, as Python's '{:.1f}'."""
@@ -49,8 +47,7 @@ def validate_payloads(events: DataFrame, default_user: str = "anonymous", defaul
 
 
 def parse_payloads(e: DataFrame, default_user: str = "anonymous", default_device: str = "unknown") -> DataFrame:
-    m = F.from_json("payload", PAYLOAD_MAP)
-    e = e.withColumn("_m", m)
+    e = e.withColumn("_m", json_object(F.col("payload")))
     is_obj = F.col("_m").isNotNull()
     raw = {f: F.element_at(F.col("_m"), F.lit(f)) for f in ("user_id", "device", "bpm", "spo2", "temp_c")}
     vals = {f: _number(raw[f]) for f in ("bpm", "spo2", "temp_c")}

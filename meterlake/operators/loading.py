@@ -1,11 +1,10 @@
 """Loading raw meter readings into a clean, date-partitioned reading table.
 
-The clean table is partitioned by ``reading_date``.  A run (first or
-incremental) reads the newly arrived rows, finds the dates they touch, merges
-them with the rows already stored for those dates, keeps the first arrival per
-(meter_id, ts) and overwrites only those date partitions.  Overwriting whole
-partitions with a deterministic result makes a rerun, or a restart after a
-failed run, write every row exactly once.
+The reading table holds the first arrival per (meter_id, ts), accepted or not, with the reason of a rejection,
+and is partitioned by ``reading_date``.  A run (first or incremental) reads the newly arrived rows, merges them with
+the rows already stored for the dates they touch and overwrites only those partitions.  Because rejected rows stay
+in the table, a later correction never takes the place of a rejected first arrival, and a rerun, or a restart after
+a failed run, writes every row exactly once.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.readings import distinct_readings, quarantine_readings
-from meterlake.session import checkpoint_dir
+from meterlake.session import materialize
 from meterlake.sources.paths import exists
 
 READING_COLUMNS = ["meter_id", "ts", "reading_id", "energy_kwh", "occupancy", "outdoor_temp_c", "weather",
@@ -27,43 +26,24 @@ def classify(raw: DataFrame, meters: DataFrame) -> DataFrame:
     return quarantine_readings(d, meters).withColumn("reading_date", F.to_date("ts"))
 
 
-def accepted_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
-    c = classify(raw, meters)
-    return c.where(F.col("reason").isNull()).drop("reason")
-
+def merge_readings(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, table_path: str) -> None:
+    """Merge newly arrived raw readings into the reading table at ``table_path``."""
+    merged = distinct_readings(new_raw).select(*READING_COLUMNS)
+    if exists(spark, table_path):
+        dates = merged.select(F.to_date("ts").alias("reading_date")).distinct()
+        stored = spark.read.parquet(table_path).join(dates, "reading_date", "left_semi")
+        merged = merged.unionByName(stored.select(*READING_COLUMNS))
+    # Stored before the partitions that it was read from are overwritten.
+    merged = materialize(classify(merged, meters))
+    (merged.repartition("reading_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reading_date").parquet(table_path))
 
-def rejected_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
-    c = classify(raw, meters)
-    return c.where(F.col("reason").isNotNull())
 
+def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """Accepted readings of the table."""
+    return spark.read.parquet(table_path).where("reason is null").select(*READING_COLUMNS, "reading_date")
 
-def merge_into_clean_table(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, table_path: str,
-                           quarantine_path: str | None = None) -> dict[str, int]:
-    """Merge newly arrived raw readings into the clean table at ``table_path``.
 
-    Returns the number of accepted and quarantined rows in the touched dates.
-    """
-    checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    fresh = classify(new_raw, meters)
-    if exists(spark, table_path):
-        dates = fresh.select("reading_date").distinct()
-        stored = (spark.read.parquet(table_path).join(dates, "reading_date", "left_semi")
-                  .withColumn("reason", F.lit(None).cast("string")))
-        # Stored rows are already first arrivals; a new row can only win if it arrived earlier.
-        merged = quarantine_readings(distinct_readings(
-            stored.select(*READING_COLUMNS).unionByName(fresh.select(*READING_COLUMNS))), meters)
-        merged = merged.withColumn("reading_date", F.to_date("ts"))
-        # Materialise before overwriting partitions the plan reads from.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = fresh
-    accepted = merged.where(F.col("reason").isNull()).drop("reason")
-    (accepted.repartition("reading_date").write.mode("overwrite").partitionBy("reading_date")
-     .parquet(table_path))
-    if quarantine_path:
-        (merged.where(F.col("reason").isNotNull()).repartition("reading_date").write.mode("overwrite")
-         .partitionBy("reading_date").parquet(quarantine_path))
-    out = merged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
-    counts = {bool(r["ok"]): r["count"] for r in out}
-    return {"accepted": counts.get(True, 0), "quarantined": counts.get(False, 0)}
+def stored_rejects(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rejected readings of the table with their ``reason``."""
+    return spark.read.parquet(table_path).where("reason is not null").select(*READING_COLUMNS, "reading_date", "reason")

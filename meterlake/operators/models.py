@@ -54,10 +54,27 @@ def _solve(row: pd.Series, k: int, ridge: float) -> tuple[float, list[float]]:
     if ridge:
         b = np.linalg.solve(cxx + ridge * np.eye(k), cxy)
     else:
-        b = np.linalg.pinv(cxx, rcond=1e-11, hermitian=True) @ cxy
+        b = _least_squares(cxx, cxy)
     return float(my - mx @ b), [float(v) for v in b]
 
 
+def _least_squares(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
+    """Coefficients from covariances, of minimum norm where features repeat each other.
+
+    Rank is judged on correlations, so features of very different scale all count.
+    """
+    scale = np.sqrt(np.maximum(np.diag(cxx), 0))
+    scale[scale == 0] = 1
+    values, vectors = np.linalg.eigh(cxx / np.outer(scale, scale))
+    real = values > 1e-11 * max(values.max(), 1e-300)
+    b = vectors[:, real] @ ((vectors[:, real].T @ (cxy / scale)) / values[real]) / scale
+    free = vectors[:, ~real] / scale[:, None]  # directions that change no prediction
+    if free.size:
+        directions, _ = np.linalg.qr(free / np.linalg.norm(free, axis=0))
+        b -= directions @ (directions.T @ b)
+    return b
+
+
 def fit_ols(df: DataFrame, features: list[str], target: str, keys=None, ridge: float = 0.0) -> DataFrame:
     """Least squares with intercept per group: keys..., n_train, intercept, coefficients.
 

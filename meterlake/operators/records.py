@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
+from meterlake.functions.text import json_object
 from meterlake.session import checkpoint_dir
 
 MISSING = "Missing fields"
@@ -17,7 +17,7 @@ def _empty(c: str):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def first_come_accounts(candidates: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def first_come_accounts(candidates: DataFrame) -> DataFrame:
     """Greedy first-come acceptance over two unique columns (username, email).
 
     A row is accepted when no earlier accepted row shares its username or its
@@ -32,7 +32,7 @@ def first_come_accounts(candidates: DataFrame, max_rounds: int = 1000) -> DataFr
     checkpoint_dir(spark)
     undecided = candidates.select("reg_seq", "username", "email")
     accepted_parts = []
-    for _ in range(max_rounds):
+    while True:  # every round decides at least the earliest undecided row
         fu = undecided.groupBy("username").agg(F.min("reg_seq").alias("_fu"))
         fe = undecided.groupBy("email").agg(F.min("reg_seq").alias("_fe"))
         firsts = (undecided.join(fu, "username").join(fe, "email")
@@ -43,8 +43,6 @@ def first_come_accounts(candidates: DataFrame, max_rounds: int = 1000) -> DataFr
                      .join(firsts.select("email"), "email", "left_anti")).checkpoint(eager=True)
         if undecided.isEmpty():
             break
-    else:
-        raise RuntimeError("registration did not settle")
     out = accepted_parts[0]
     for p in accepted_parts[1:]:
         out = out.unionByName(p)
@@ -65,7 +63,7 @@ def register_accounts(signups: DataFrame) -> DataFrame:
 
 
 def is_json_object(c: str):
-    return F.from_json(F.col(c), MapType(StringType(), StringType())).isNotNull()
+    return json_object(F.col(c)).isNotNull()
 
 
 def latest_profiles(accounts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

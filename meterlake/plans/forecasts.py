@@ -125,7 +125,8 @@ def seasonal_forecast(spark: SparkSession, root: str, horizon: int = 14, ridge:
     """14-day daily load forecast per meter from trend plus weekly seasonality, with 80% bounds.
 
     Time is scaled to [0, 1] over each meter's history so the changepoints sit at
-    fixed fractions of it; future days extend the scale past 1.
+    fixed fractions of it; future days extend the scale past 1.  Meters with under two weeks of daily totals get
+    the trailing-mean forecast; ``engine`` names the method.
     """
     d = daily_totals(spark, root).where(F.col("energy_kwh").isNotNull())
     span = d.groupBy("meter_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"), F.count(F.lit(1)).alias("nd"))
@@ -145,9 +146,11 @@ def seasonal_forecast(spark: SparkSession, root: str, horizon: int = 14, ridge:
                          F.dayofweek("day").cast("double"))
     fut = fut.select("meter_id", "day", "sigma", *[c.alias(n) for n, c in ft.items()])
     p = MD.predict(fut, model, names, "meter_id")
-    return p.select("meter_id", "day", F.col("predicted").alias("yhat"),
-                    (F.col("predicted") - Z_80 * F.col("sigma")).alias("yhat_lower"),
-                    (F.col("predicted") + Z_80 * F.col("sigma")).alias("yhat_upper"))
+    seasonal = p.select("meter_id", "day", F.col("predicted").alias("yhat"),
+                        (F.col("predicted") - Z_80 * F.col("sigma")).alias("yhat_lower"),
+                        (F.col("predicted") + Z_80 * F.col("sigma")).alias("yhat_upper"), F.lit("seasonal").alias("engine"))
+    short = trailing_mean_forecast(spark, root, horizon=horizon).join(span.where(F.col("nd") < 14), "meter_id", "left_semi")
+    return seasonal.unionByName(short.withColumn("engine", F.lit("trailing_mean")))
 
 
 POLY_BASE = ["hour", "weekday", "is_weekend", "occupancy", "is_dark"]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import hour_of
 from meterlake.functions.numeric import round_half_up
 from meterlake.functions.text import norm_label
+from meterlake.operators.loading import merge_readings, stored_readings
 from meterlake.operators.ranking import series_positions, top_n_per_key
 from meterlake.operators.readings import distinct_readings, label_day_types, quarantine_readings
 from meterlake.plans.common import BUILDINGS_CTE, DISTINCT_READINGS_CTE, meter_buildings, readings, rnd
+from meterlake.session import checkpoint_dir
 from meterlake.sources.tables import read_table
 
 CO2_KG_PER_KWH = 0.82  # grid emission factor, kg CO2 per kWh
@@ -270,10 +274,14 @@ p AS (
 SELECT x, y, n, CASE WHEN n >= 2 AND NOT isnan(c) THEN c END AS corr FROM p"""
 
 
-def load_meter_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted distinct readings with their reading_date (rejects: :func:`quarantined_readings`)."""
-    from meterlake.operators.loading import accepted_readings
-    return accepted_readings(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
+def load_meter_readings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Load the readings into a table partitioned by reading_date and return the accepted ones.
+
+    ``path`` names a table to merge into; without it a new one is written.  Rejects: :func:`quarantined_readings`.
+    """
+    path = path or os.path.join(checkpoint_dir(spark), f"readings-{uuid.uuid4().hex}")
+    merge_readings(spark, read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"), path)
+    return stored_readings(spark, path)
 
 
 LOAD_METER_READINGS_SQL = f"""WITH {DISTINCT_READINGS_CTE}

@@ -88,8 +88,10 @@ def sleep_samples(spark: SparkSession, root: str, window: int = WINDOW) -> DataF
     split 80/20 in time order."""
     s = read_table(spark, root, "wellness_samples")
     w = Window.partitionBy("user_id").orderBy("ts", "sample_id")
-    pair = F.when(F.col("sleep_hours").isNotNull(), F.array(F.col("sleep_hours"), F.col("activity_minutes")))
-    feats = F.collect_list(pair).over(w.rowsBetween(-window, -1))
+    # A missing value repeats the last known one; before any is known it stays null and later counts as the mean.
+    sleep = F.last("sleep_hours", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    s = s.withColumn("_pair", F.array(sleep, F.col("activity_minutes")))
+    feats = F.collect_list("_pair").over(w.rowsBetween(-window, -1))
     x = s.select("user_id", "sample_id", "ts", "is_anomaly", feats.alias("_f"))
     x = x.where(F.size("_f") == window).select("user_id", "sample_id", "ts", "is_anomaly",
                                                F.flatten("_f").alias("features"))

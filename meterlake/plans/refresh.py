@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import hour_of, weekday_of
 from meterlake.operators import profiles as P
-from meterlake.operators.loading import merge_into_clean_table
+from meterlake.operators.loading import merge_readings, stored_readings
 from meterlake.operators.readings import buildings, distinct_readings
 from meterlake.plans import load_models as LM
 from meterlake.plans.meter_kpis import carbon_from, summary_from
@@ -79,8 +79,8 @@ def refresh(spark: SparkSession, root: str, out: str, run_id: str | None = None)
     meters = read_table(spark, root, "meters")
     counts: list[tuple[str, int]] = []
     clean_path = os.path.join(out, "load_meter_readings")
-    merge_into_clean_table(spark, raw, meters, clean_path, os.path.join(out, "quarantined_readings"))
-    counts.append(("load_meter_readings", spark.read.parquet(clean_path).count()))
+    merge_readings(spark, raw, meters, clean_path)
+    counts.append(("load_meter_readings", stored_readings(spark, clean_path).count()))
     distinct_path = os.path.join(out, "_distinct_readings", f"run={run_id}")
     if not _complete(spark, distinct_path):
         distinct_readings(raw).write.mode("overwrite").parquet(distinct_path)

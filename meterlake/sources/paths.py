@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a non-empty folder (or a file)."""
     fs, p = _fs(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.session import checkpoint_dir
-from meterlake.sources.paths import has_data
+from meterlake.sources.paths import has_data, is_folder
 from meterlake.sources.tables import SCHEMAS
 
 
@@ -22,7 +22,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """
     r = spark.readStream.schema(SCHEMAS[name])
     path = os.path.join(root, f"{name}.parquet")
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         src = path
     else:
         r = r.option("pathGlobFilter", f"{name}.parquet")

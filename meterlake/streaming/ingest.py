@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType, TimestampType)
 
 from meterlake.functions import crypto as C
 from meterlake.functions.calendar import is_lunch
+from meterlake.functions.text import json_object
 from meterlake.operators import models as MD
 from meterlake.plans import load_models as LM
 from meterlake.streaming.common import drain, run_dirs, stream_table, versions_before, write_batch
@@ -29,7 +30,7 @@ def seal_events(events: DataFrame, key: bytes, keep_all: bool = False) -> DataFr
     remembered as seen.
     """
     v = F.try_parse_json("payload")
-    is_obj = F.from_json("payload", MapType(StringType(), StringType())).isNotNull()
+    is_obj = json_object(F.col("payload")).isNotNull()
     e = events.withColumn("is_object", is_obj)
     if not keep_all:
         e = e.where("is_object")

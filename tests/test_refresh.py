@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from meterlake.operators.loading import merge_into_clean_table
+from meterlake.operators.loading import merge_readings, stored_readings, stored_rejects
 from meterlake.plans import refresh
-from meterlake.plans.meter_kpis import LOAD_METER_READINGS_SQL
+from meterlake.plans.meter_kpis import LOAD_METER_READINGS_SQL, QUARANTINED_READINGS_SQL
 from meterlake.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
@@ -20,12 +21,27 @@ def test_incremental_merge_equals_one_load(spark, sf001, scratch):
     cut = raw.approxQuantile("reading_id", [0.6], 0.0)[0]
     first, second = raw.where(F.col("reading_id") <= cut), raw.where(F.col("reading_id") > cut)
     table = os.path.join(scratch, "clean")
-    merge_into_clean_table(spark, first, meters, table)
-    merge_into_clean_table(spark, second, meters, table)
-    merge_into_clean_table(spark, second, meters, table)  # the second run repeated after a failure
-    got = spark.read.parquet(table).select("meter_id", "ts", "reading_id", "energy_kwh", "occupancy", "outdoor_temp_c",
-                                           "weather", "solar_kwh", "ingested_at", "reading_date")
-    assert_same(got, duck(sf001), LOAD_METER_READINGS_SQL)
+    merge_readings(spark, first, meters, table)
+    merge_readings(spark, second, meters, table)
+    merge_readings(spark, second, meters, table)  # the second run repeated after a failure
+    assert_same(stored_readings(spark, table), duck(sf001), LOAD_METER_READINGS_SQL)
+    assert_same(stored_rejects(spark, table).drop("reading_date").select(*raw.columns, "reason"), duck(sf001),
+                QUARANTINED_READINGS_SQL)
+
+
+def test_later_runs_never_revive_rejected_readings(spark, scratch):
+    """Made-up readings: a negative first arrival is corrected later, and a late row displaces the only stored one."""
+    columns = ("reading_id long, meter_id long, ts timestamp_ntz, energy_kwh double, occupancy int, outdoor_temp_c double, "
+               "weather int, solar_kwh double, ingested_at timestamp")
+    noon, later = dt.datetime(2025, 1, 6, 12), dt.datetime(2025, 1, 7, 12)
+    row = lambda number, ts, energy: (number, 1, ts, energy, None, None, None, None, ts)
+    runs = [[row(1, noon, -1.0), row(9, later, 5.0)], [row(2, noon, 3.0), row(8, later, -2.0)]]
+    meters = spark.createDataFrame([(1,)], "meter_id long")
+    table = os.path.join(scratch, "readings")
+    for rows in runs:
+        merge_readings(spark, spark.createDataFrame(rows, columns), meters, table)
+    assert stored_readings(spark, table).isEmpty()
+    assert sorted(r.reading_id for r in stored_rejects(spark, table).collect()) == [1, 8]
 
 
 def test_refresh_counts_and_rerun(spark, sf001, scratch):
