@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.common import Memo, slices
+from meterlake.llm.common import Memo, forget_all_but, slices
 
 #: How the vocabulary's authors split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,7 +118,9 @@ def _codec(name: str, ranks: Broadcast) -> ByteBpe:
     if name not in _CODECS:
         _CODECS.clear()
         _CODECS[name] = ByteBpe(ranks.value)
-    return _CODECS[name]
+    codec = _CODECS[name]
+    forget_all_but(codec.pieces, codec.shorter, codec.neighbours)
+    return codec
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import posixpath
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,17 @@ from pyspark.sql import functions as F
 from meterlake.session import checkpoint_dir
 
 
+_memos: list[weakref.ref] = []
+
+
+def forget_all_but(*kept: Memo) -> None:
+    """Empty all other memos: a worker process serves one operator after another and needs only the current one's."""
+    for memo in filter(None, [ref() for ref in _memos]):
+        if all(memo is not k for k in kept):
+            memo.clear()
+            memo.older = {}
+
+
 class Memo(dict):
     """Remembers ``make(key)`` for the keys asked for lately: at most two generations of ``limit`` keys."""
 
@@ -24,6 +36,11 @@ class Memo(dict):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
+    def __new__(cls, *_):
+        memo = super().__new__(cls)
+        _memos.append(weakref.ref(memo))
+        return memo
+
     def __missing__(self, key):
         value = self.older[key] if key in self.older else self.make(key)
         if len(self) >= self.limit:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from meterlake.llm.common import Memo, slices
+from meterlake.llm.common import Memo, forget_all_but, slices
 from meterlake.llm.components import components
 from meterlake.session import materialize
 
@@ -99,6 +99,7 @@ def _name_of(shingles: pd.Series) -> pd.Series:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_all_but(_words)
     for batch in slices(batches):
         sets = [*map(shingle_set, batch["text"].to_pylist())]
         yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(map(len, sets), pa.int32()),

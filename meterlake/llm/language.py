@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterlake.llm.common import Memo, slices
+from meterlake.llm.common import Memo, forget_all_but, slices
 
 UNKNOWN = "und"
 #: Characters outside the vocabulary, and pieces that a language never showed.
@@ -42,20 +42,26 @@ class PieceModel:
         word = letters_of(word)
         if not word:
             return (0.0,) * len(self.langs)
-        get, reach, scale = self.pieces.get, self.reach, 0.0
-        # forward[i]: probability of the first i characters in each language, divided by e^scale
-        forward = [(1.0,) * len(self.langs)]
-        for end in range(1, len(word) + 1):
-            total = [f * u for f, u in zip(forward[end - 1], get(word[end - 1], self.unseen), strict=True)]
-            for start in range(max(0, end - reach), end - 1):
-                if piece := get(word[start:end]):
-                    total = [t + f * p for t, f, p in zip(total, forward[start], piece, strict=True)]
+        get, reach = self.pieces.get, self.reach
+        # For each place in the word, the pieces that end there and where they start.
+        ending = [[(end - 1, get(word[end - 1], self.unseen))]
+                  + [(start, piece) for start in range(max(0, end - reach), end - 1) if (piece := get(word[start:end]))]
+                  for end in range(1, len(word) + 1)]
+        return tuple(self._forward(ending, lang) for lang in range(len(self.langs)))
+
+    def _forward(self, ending: list[list[tuple[int, tuple[float, ...]]]], lang: int) -> float:
+        """Log of the summed probability of all ways through the pieces, in one language."""
+        forward, scale = [1.0], 0.0
+        for pieces in ending:
+            total = 0.0
+            for start, piece in pieces:
+                total += forward[start] * piece[lang]
             forward.append(total)
-            if (top := max(total)) < 1e-100:  # long words: rescale what later steps still read
-                for i in range(max(0, end - reach), end + 1):
-                    forward[i] = [f / top for f in forward[i]]
-                scale += math.log(top)
-        return tuple(math.log(max(f, 1e-300)) + scale for f in forward[-1])
+            if total < 1e-200:  # a long word: rescale what later steps still read
+                for i in range(max(0, len(forward) - self.reach), len(forward)):
+                    forward[i] /= total
+                scale += math.log(total)
+        return math.log(forward[-1]) + scale
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its share of the probability, all languages being equally likely before."""
@@ -67,19 +73,20 @@ class PieceModel:
         return self.langs[best], float(1 / np.exp(scores - scores[best]).sum())
 
 
-def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000,
+def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000, max_letters: int = 3,
                   text: str = "text", lang: str = "lang") -> PieceModel:
     """Learn piece probabilities from about ``per_language`` labelled texts of each language.
 
     The texts are chosen by the hash of their content, whole texts are read, and the occurrences of every piece
     inside their words are counted in Spark; the driver gets one number per language and piece of ``vocabulary``.
+    Pieces of up to ``max_letters`` letters tell languages apart and keep the number of segmentations small.
     Rows without text or language teach nothing; without any, every text is ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     chosen = (rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .select("lang", "text"))
-    known = {piece for piece in map(letters_of, vocabulary) if piece}
+    known = {piece for piece in map(letters_of, vocabulary) if 0 < len(piece) <= max_letters}
     reach = max(map(len, known), default=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +121,7 @@ def identify(spark: SparkSession, model: PieceModel):
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_all_but(shared.value.words)
         for texts in batches:
             yield pd.DataFrame([*map(shared.value.predict, texts)], columns=["lang_pred", "score"])
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.common import Memo
+from meterlake.llm.common import Memo, forget_all_but
 
 SHAPES, NEIGHBOURS, LATENT, BLOCK = 24, 25, 48, 256
 #: After the shapes and pairs of shapes: repeats of the word before, share of different words, length.
@@ -106,6 +106,7 @@ def quality_score(spark: SparkSession, model: QualityModel | None):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_all_but(_shapes)
         for texts in batches:
             yield pd.Series(shared.value.score([*texts]) if shared.value else [0.5] * len(texts), dtype=float)
 

@@ -15,7 +15,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from meterlake.llm.common import Memo
+from meterlake.llm.common import Memo, forget_all_but
 
 #: How the vocabulary's file splits text; each match is merged alone and closed by a word end.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,4 +65,5 @@ def word_tokens(model: str) -> WordTokens:
     if key not in _TOKENS:
         _TOKENS.clear()
         _TOKENS[key] = WordTokens(model)
+    forget_all_but(_TOKENS[key].words)
     return _TOKENS[key]
