@@ -57,6 +57,19 @@ def access_decisions(log: DataFrame, staff: DataFrame) -> DataFrame:
     return j.select("access_id", "actor", "action", role.alias("staff_role"), decision.alias("decision"))
 
 
+def access_review(log: DataFrame, staff: DataFrame) -> DataFrame:
+    """One row per actor (null: requests without one): decisions counted, role claims that no active staff row backs."""
+    j = log.join(active_roles(staff), log["actor"] == F.col("login"), "left")
+    decision, _ = decide(F.col("roles"), F.col("action"))
+    held = F.coalesce(F.array_contains("roles", norm_label("role")), F.lit(False))
+    return (j.select("actor", "accessed_at", decision.alias("decision"), (F.col("role").isNotNull() & ~held).alias("false_claim"))
+            .groupBy("actor").agg(
+                F.count("*").alias("requests"), F.count_if(F.col("decision") == 200).alias("allowed"),
+                F.count_if(F.col("decision") == 401).alias("unauthenticated"),
+                F.count_if(F.col("decision") == 403).alias("forbidden"), F.count_if("false_claim").alias("false_claims"),
+                F.max(F.when(F.col("decision") != 200, F.col("accessed_at"))).alias("last_denied_at")))
+
+
 def caller_decision(staff: DataFrame, caller: str, action: str) -> DataFrame:
     """One row: the decision and role for ``caller`` performing ``action``."""
     one = active_roles(staff).where(F.col("login") == caller).agg(F.first("roles").alias("roles"))

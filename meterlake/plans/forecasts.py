@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import hour_of, is_dark, is_weekend, weekday_of
 from meterlake.operators import models as MD
 from meterlake.operators import series as S
+from meterlake.operators.ranking import top_n_per_key
 from meterlake.plans.common import DISTINCT_READINGS_CTE, readings
-from meterlake.plans.meter_kpis import split_label
+from meterlake.plans.meter_kpis import evening_peaks, split_label
 from meterlake.plans.meter_profiles import daily_totals
 from meterlake.plans.series_jobs import clean_series
 from meterlake.session import materialize
@@ -88,7 +89,6 @@ def sequence_forecast_metrics(spark: SparkSession, root: str, n: int = 24) -> Da
 def trailing_mean_forecast(spark: SparkSession, root: str, days: int = 7, horizon: int = 14) -> DataFrame:
     """Mean of the last 7 daily totals per meter, held for 14 days with bounds at 0.85 and 1.15."""
     d = daily_totals(spark, root).where(F.col("energy_kwh").isNotNull())
-    from meterlake.operators.ranking import top_n_per_key
     last = top_n_per_key(d, ["meter_id"], ["day"], days)
     lv = last.groupBy("meter_id").agg(F.avg("energy_kwh").alias("level"), F.max("day").alias("last_day"))
     f = lv.select("meter_id", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "last_day")
@@ -121,34 +121,39 @@ def _seasonal_terms(t: F.Column, dow: F.Column) -> dict[str, F.Column]:
     return terms
 
 
-def seasonal_forecast(spark: SparkSession, root: str, horizon: int = 14, ridge: float = 1e-3) -> DataFrame:
-    """14-day daily load forecast per meter from trend plus weekly seasonality, with 80% bounds.
+def daily_seasonal(train: DataFrame, wanted: DataFrame, ridge: float = 1e-3, least_days: int = 14) -> DataFrame:
+    """Trend plus weekly seasonality, fitted to ``train`` (meter_id, day, energy_kwh), for the days of ``wanted``.
 
     Time is scaled to [0, 1] over each meter's history so the changepoints sit at
-    fixed fractions of it; future days extend the scale past 1.  Meters with under two weeks of daily totals get
-    the trailing-mean forecast; ``engine`` names the method.
+    fixed fractions of it; later days extend the scale past 1.  Meters with fewer than ``least_days`` days have no
+    rows in the result.
     """
-    d = daily_totals(spark, root).where(F.col("energy_kwh").isNotNull())
-    span = d.groupBy("meter_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"), F.count(F.lit(1)).alias("nd"))
-    d = d.join(span, "meter_id").where(F.col("nd") >= 14)
+    span = (train.groupBy("meter_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"), F.count("*").alias("nd"))
+            .where(F.col("nd") >= least_days))
     scale = F.greatest(F.datediff("d1", "d0"), F.lit(1)).cast("double")
-    t = F.datediff("day", "d0") / scale
-    terms = _seasonal_terms(t, F.dayofweek("day").cast("double"))
-    rows = materialize(d.select("meter_id", "day", "energy_kwh", "d0", "d1", *[c.alias(n) for n, c in terms.items()]))
-    names = list(terms)
+    terms = _seasonal_terms(F.datediff("day", "d0") / scale, F.dayofweek("day").cast("double"))
+    names, columns = list(terms), [c.alias(n) for n, c in terms.items()]
+    rows = materialize(train.join(span, "meter_id").select("meter_id", "energy_kwh", *columns))
     model = MD.fit_ols(rows, names, "energy_kwh", "meter_id", ridge=ridge)
-    fit = MD.predict(rows, model, names, "meter_id")
-    sigma = fit.groupBy("meter_id").agg(F.sqrt(F.avg((F.col("energy_kwh") - F.col("predicted")) ** 2)).alias("sigma"))
-    fut = span.join(sigma, "meter_id").select("meter_id", "d0", "d1",
-                                             F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "sigma")
-    fut = fut.withColumn("day", F.date_add("d1", F.col("h")))
-    ft = _seasonal_terms(F.datediff("day", "d0") / F.greatest(F.datediff("d1", "d0"), F.lit(1)).cast("double"),
-                         F.dayofweek("day").cast("double"))
-    fut = fut.select("meter_id", "day", "sigma", *[c.alias(n) for n, c in ft.items()])
-    p = MD.predict(fut, model, names, "meter_id")
-    seasonal = p.select("meter_id", "day", F.col("predicted").alias("yhat"),
-                        (F.col("predicted") - Z_80 * F.col("sigma")).alias("yhat_lower"),
-                        (F.col("predicted") + Z_80 * F.col("sigma")).alias("yhat_upper"), F.lit("seasonal").alias("engine"))
+    error = F.col("energy_kwh") - F.col("predicted")
+    sigma = MD.predict(rows, model, names, "meter_id").groupBy("meter_id").agg(F.sqrt(F.avg(error ** 2)).alias("sigma"))
+    ahead = wanted.join(span, "meter_id").join(sigma, "meter_id").select("meter_id", "day", "sigma", *columns)
+    margin = Z_80 * F.col("sigma")
+    return MD.predict(ahead, model, names, "meter_id").select(
+        "meter_id", "day", F.col("predicted").alias("yhat"), (F.col("predicted") - margin).alias("yhat_lower"),
+        (F.col("predicted") + margin).alias("yhat_upper"))
+
+
+def seasonal_forecast(spark: SparkSession, root: str, horizon: int = 14, ridge: float = 1e-3) -> DataFrame:
+    """14-day daily load forecast per meter from trend plus weekly seasonality, with 80% bounds.
+
+    Meters with under two weeks of daily totals get the trailing-mean forecast; ``engine`` names the method.
+    """
+    d = daily_totals(spark, root).where(F.col("energy_kwh").isNotNull())
+    span = d.groupBy("meter_id").agg(F.max("day").alias("d1"), F.count("*").alias("nd"))
+    ahead = span.select("meter_id", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "d1")
+    seasonal = daily_seasonal(d, ahead.select("meter_id", F.date_add("d1", F.col("h")).alias("day")), ridge)
+    seasonal = seasonal.withColumn("engine", F.lit("seasonal"))
     short = trailing_mean_forecast(spark, root, horizon=horizon).join(span.where(F.col("nd") < 14), "meter_id", "left_semi")
     return seasonal.unionByName(short.withColumn("engine", F.lit("trailing_mean")))
 
@@ -241,3 +246,70 @@ def residual_ensemble(spark: SparkSession, root: str, alpha: float = 0.3, weight
               (1 - F.try_divide(F.sum((a - F.col("predicted")) ** 2), sst)).alias("r2"),
               (1 - F.try_divide(F.sum((a - F.col("corrected")) ** 2), sst)).alias("r2_corrected"))
     return n_train.join(m).select("n_train", "n_test", "r2", "r2_corrected")
+
+
+def forecast_backtest(spark: SparkSession, root: str, horizon: int = 14) -> DataFrame:
+    """Forecast each meter's last ``horizon`` dates from its earlier days with both daily engines, and compare them."""
+    days = daily_totals(spark, root).where("energy_kwh is not null").select("meter_id", "day", "energy_kwh")
+    return backtest(materialize(days), horizon)
+
+
+def backtest(days: DataFrame, horizon: int = 14, trailing_days: int = 7) -> DataFrame:
+    """Errors and interval coverage of both daily engines on the last ``horizon`` dates of each meter.
+
+    ``best_engine`` is the trailing mean unless the seasonal model's error is lower.  A meter whose days all fall
+    into the test dates has only its counts.
+    """
+    last = days.groupBy("meter_id").agg(F.max("day").alias("last_day"))
+    split = days.join(last, "meter_id").withColumn("test", F.datediff("last_day", "day") < horizon).drop("last_day")
+    train, test = split.where("not test"), split.where("test")
+    level = (top_n_per_key(train, ["meter_id"], ["day"], trailing_days).groupBy("meter_id")
+             .agg(F.avg("energy_kwh").alias("level")))
+    judged = (test.join(level, "meter_id", "left")
+              .join(daily_seasonal(train, test.select("meter_id", "day")), ["meter_id", "day"], "left"))
+    error = lambda forecast: F.avg(F.abs(F.col("energy_kwh") - F.col(forecast)))
+    within = lambda low, high: F.avg(F.col("energy_kwh").between(low, high).cast("double"))
+    edges = [F.least(F.col("level") * 0.85, F.col("level") * 1.15), F.greatest(F.col("level") * 0.85, F.col("level") * 1.15)]
+    scores = judged.groupBy("meter_id").agg(
+        F.count("*").alias("n_test"), error("level").alias("trailing_mae"), within(*edges).alias("trailing_coverage"),
+        error("yhat").alias("seasonal_mae"), within(F.col("yhat_lower"), F.col("yhat_upper")).alias("seasonal_coverage"))
+    best = F.when(F.col("seasonal_mae") < F.col("trailing_mae"), "seasonal").when(F.col("trailing_mae").isNotNull(), "trailing_mean")
+    n_train = train.groupBy("meter_id").agg(F.count("*").alias("n_train"))
+    return scores.join(n_train, "meter_id", "left").select(
+        "meter_id", F.coalesce("n_train", F.lit(0).cast("long")).alias("n_train"), "n_test", "trailing_mae",
+        "trailing_coverage", "seasonal_mae", "seasonal_coverage", best.alias("best_engine"))
+
+
+def next_evening_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every meter's next evening peak load from its peaks of the seven days before."""
+    return next_peaks(evening_peaks(spark, root).select("meter_id", "day", "peak_kwh"))
+
+
+def next_peaks(peaks: DataFrame, lags: int = 7) -> DataFrame:
+    """One least-squares model per meter: a day's peak from those of the ``lags`` dates before it.
+
+    Days after a gap teach nothing until ``lags`` dates in a row have a peak.  The first 80% of a meter's samples
+    train, the rest test; ``naive_mae`` is the error of repeating the peak of ``lags`` days earlier.
+    """
+    ahead = peaks.groupBy("meter_id").agg(F.date_add(F.max("day"), 1).alias("day"))
+    by_day = Window.partitionBy("meter_id").orderBy("day")  # one row per day
+    names = [f"before_{i}" for i in range(1, lags + 1)]
+    rows = (peaks.unionByName(ahead, allowMissingColumns=True)
+            .withColumns({name: F.lag("peak_kwh", i).over(by_day) for i, name in enumerate(names, 1)})
+            .withColumn("whole", F.coalesce(F.datediff("day", F.lag("day", lags).over(by_day)) == lags, F.lit(False))))
+    samples = Window.partitionBy("meter_id")
+    known = rows.where("whole and peak_kwh is not null").withColumns({
+        "place": F.row_number().over(by_day), "n": F.count("*").over(samples)})
+    # Whole numbers: 0.8 has no exact binary form.
+    known = materialize(known.withColumn("train", F.col("place") <= F.floor(F.col("n") * 4 / 5)))
+    model = materialize(MD.fit_ols(known.where("train"), names, "peak_kwh", "meter_id"))
+    fitted = MD.predict(known.where("not train"), model, names, "meter_id").groupBy("meter_id").agg(
+        F.avg(F.abs(F.col("peak_kwh") - F.col("predicted"))).alias("mae"))
+    counts = known.groupBy("meter_id").agg(
+        F.count_if("train").alias("n_train"), F.count_if(~F.col("train")).alias("n_test"),
+        F.avg(F.when(~F.col("train"), F.abs(F.col("peak_kwh") - F.col(names[-1])))).alias("naive_mae"))
+    predicted = MD.predict(rows.where("whole and peak_kwh is null"), model, names, "meter_id").select("meter_id", "predicted")
+    none = F.lit(0).cast("long")
+    return (ahead.join(predicted, "meter_id", "left").join(counts, "meter_id", "left").join(fitted, "meter_id", "left")
+            .select("meter_id", F.col("day").alias("forecast_day"), F.col("predicted").alias("predicted_kwh"),
+                    F.coalesce("n_train", none).alias("n_train"), F.coalesce("n_test", none).alias("n_test"), "mae", "naive_mae"))
