@@ -6,9 +6,9 @@ many ways; a forward pass adds up the probabilities of all of them, and a text s
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterlake.llm.common import Memo, forget_all_but, slices
+from meterlake.llm.common import forget_all_but, slices
 
 UNKNOWN = "und"
+#: Letters of the longest pieces: they tell languages apart, and three code points fit one 64-bit number.
+LETTERS = 3
+#: Texts whose words are scored together.
+BLOCK = 500
 #: Characters outside the vocabulary, and pieces that a language never showed.
 RARE_PIECE = 0.1
 
@@ -30,63 +34,91 @@ def letters_of(word: str) -> str:
 
 
 class PieceModel:
-    """``langs`` and, per piece, its probability in each of them."""
+    """``langs`` and, per piece of up to ``LETTERS`` letters, its probability in each of them.
+
+    ``unseen`` holds what a single letter outside ``pieces`` counts, so that every word has a segmentation.
+    """
 
     def __init__(self, langs: list[str], pieces: dict[str, tuple[float, ...]], unseen: tuple[float, ...]):
-        self.langs, self.pieces, self.unseen = langs, pieces, unseen
-        self.reach = max(map(len, pieces), default=1)
-        self.words = Memo(self.word_scores)
-
-    def word_scores(self, word: str) -> tuple[float, ...]:
-        """Log probability of a word in each language, over all its segmentations; zeros without letters."""
-        word = letters_of(word)
-        if not word:
-            return (0.0,) * len(self.langs)
-        get, reach = self.pieces.get, self.reach
-        # For each place in the word, the pieces that end there and where they start.
-        ending = [[(end - 1, get(word[end - 1], self.unseen))]
-                  + [(start, piece) for start in range(max(0, end - reach), end - 1) if (piece := get(word[start:end]))]
-                  for end in range(1, len(word) + 1)]
-        return tuple(self._forward(ending, lang) for lang in range(len(self.langs)))
-
-    def _forward(self, ending: list[list[tuple[int, tuple[float, ...]]]], lang: int) -> float:
-        """Log of the summed probability of all ways through the pieces, in one language."""
-        forward, scale = [1.0], 0.0
-        for pieces in ending:
-            total = 0.0
-            for start, piece in pieces:
-                total += forward[start] * piece[lang]
-            forward.append(total)
-            if total < 1e-200:  # a long word: rescale what later steps still read
-                for i in range(max(0, len(forward) - self.reach), len(forward)):
-                    forward[i] /= total
-                scale += math.log(total)
-        return math.log(forward[-1]) + scale
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Likeliest language and its share of the probability, all languages being equally likely before."""
-        words = (text or "").split()
-        if not self.langs or not any(any(map(str.isalpha, word)) for word in words):
-            return UNKNOWN, 0.0
-        scores = np.array([*map(self.words.__getitem__, words)]).sum(0)
-        best = int(scores.argmax())
-        return self.langs[best], float(1 / np.exp(scores - scores[best]).sum())
-
-
-def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000, max_letters: int = 3,
+        self.langs, self.tables = langs, []
+        for size in range(1, LETTERS + 1):
+            known = {piece: p for piece, p in pieces.items() if len(piece) == size}
+            codes = _piece_codes(_code_points("".join(known)), size)[size - 1::size]
+            order = np.argsort(codes)
+            missing = unseen if size == 1 else (0.0,) * len(langs)
+            self.tables.append((np.append(codes[order], np.iinfo(np.int64).max),
+                                np.array([*known.values(), missing], float)[[*order, -1]]))
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log probability of every word (row) in each language, over all its segmentations; zeros without letters.
+
+        All words take the forward pass side by side, one letter a step.  Only the ratios of the last sums to the
+        newest one are kept, so a long word cannot underflow.
+        """
+        letters = [*map(letters_of, words)]
+        sizes = np.fromiter(map(len, letters), np.int64, len(letters))
+        order = np.argsort(-sizes, kind="stable")
+        starts, longest = (np.cumsum(sizes) - sizes)[order], int(sizes.max(initial=0))
+        points, found = _code_points("".join(letters)), []
+        for size, (known, _) in enumerate(self.tables, 1):
+            codes = _piece_codes(points, size)
+            at = np.searchsorted(known, codes)
+            found.append(np.where(known[at] == codes, at, len(known) - 1))
+        scores = np.zeros((len(words), len(self.langs)))
+        before = [np.zeros_like(scores)] * (LETTERS - 1)  # sums 2, 3, ... letters back, as parts of the newest one
+        for step, count in enumerate(np.searchsorted(-sizes[order], -np.arange(longest))):
+            at = starts[:count] + step
+            total = self.tables[0][1][found[0][at]]
+            for ratio, rows, (_, chances) in zip(before, found[1:], self.tables[1:], strict=True):
+                total = total + ratio[:count] * chances[rows[at]]
+            scores[:count] += np.log(total)
+            before = [1 / total, *(ratio[:count] / total for ratio in before[:-1])]
+        result = np.empty_like(scores)
+        result[order] = scores
+        return result
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Likeliest language of each text and its share, all languages being equally likely before."""
+        split = [(text or "").split() for text in texts]
+        numbers, words = pd.factorize(np.array([*chain.from_iterable(split)], object))
+        scores, lettered = self.word_scores([*words]), np.array([any(map(str.isalpha, word)) for word in words], bool)
+        result, start = [], 0
+        for size in map(len, split):
+            own, start = numbers[start:start + size], start + size
+            if not self.langs or not lettered[own].any():
+                result.append((UNKNOWN, 0.0))
+                continue
+            total = scores[own].sum(0)
+            best = int(total.argmax())
+            result.append((self.langs[best], float(1 / np.exp(total - total[best]).sum())))
+        return result
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
+def _piece_codes(points: np.ndarray, size: int) -> np.ndarray:
+    """For every place, the ``size`` letters that end there as one number (21 bits a letter)."""
+    codes = points.copy()
+    for back in range(1, size):
+        codes[back:] |= points[:-back] << 21 * back
+    return codes
+
+
+def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000,
                   text: str = "text", lang: str = "lang") -> PieceModel:
     """Learn piece probabilities from about ``per_language`` labelled texts of each language.
 
     The texts are chosen by the hash of their content, whole texts are read, and the occurrences of every piece
     inside their words are counted in Spark; the driver gets one number per language and piece of ``vocabulary``.
-    Pieces of up to ``max_letters`` letters tell languages apart and keep the number of segmentations small.
     Rows without text or language teach nothing; without any, every text is ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     chosen = (rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .select("lang", "text"))
-    known = {piece for piece in map(letters_of, vocabulary) if 0 < len(piece) <= max_letters}
+    known = {piece for piece in map(letters_of, vocabulary) if 0 < len(piece) <= LETTERS}
     reach = max(map(len, known), default=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +153,10 @@ def identify(spark: SparkSession, model: PieceModel):
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        forget_all_but(shared.value.words)
+        forget_all_but()
         for texts in batches:
-            yield pd.DataFrame([*map(shared.value.predict, texts)], columns=["lang_pred", "score"])
+            found = [row for at in range(0, len(texts), BLOCK) for row in shared.value.predict([*texts[at:at + BLOCK]])]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict
 

@@ -1,6 +1,8 @@
 """Quality and language models on documents that they have not learned from."""
 
+import itertools
 import math
+import random
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -34,9 +36,26 @@ def test_language_of_held_out_documents(spark, sf001):
 
 def test_forward_pass_sums_all_segmentations():
     model = language.PieceModel(["x"], {"a": (0.5,), "b": (0.2,), "ab": (0.1,)}, (0.01,))
-    assert abs(model.word_scores("aB1")[0] - math.log(0.5 * 0.2 + 0.1)) < 1e-12
-    assert model.word_scores("a" * 20_000)[0] < -13_000  # far below the smallest float
-    assert [model.predict(t) for t in (None, "", "12 !")] == [("und", 0.0)] * 3
+    scores = model.word_scores(["aB1", "a" * 20_000, "12", "aé"])[:, 0]
+    assert abs(scores[0] - math.log(0.5 * 0.2 + 0.1)) < 1e-12
+    assert scores[1] < -13_000  # far below the smallest float
+    assert scores[2] == 0 and abs(scores[3] - math.log(0.5 * 0.01)) < 1e-12
+    assert model.predict([None, "", "12 !"]) == [("und", 0.0)] * 3 and model.predict([]) == []
+
+
+def test_forward_pass_matches_listing_every_segmentation():
+    draw = random.Random(5)
+    pieces = {"".join(p): (draw.random(), draw.random()) for n in (1, 2, 3) for p in itertools.product("abß", repeat=n)
+              if draw.random() < 0.6}
+    model = language.PieceModel(["x", "y"], pieces, (0.01, 0.02))
+
+    def total(word: str, lang: int) -> float:
+        chance = lambda piece: pieces.get(piece, (0.01, 0.02) if len(piece) == 1 else (0, 0))[lang]
+        return sum(chance(word[:n]) * total(word[n:], lang) for n in range(1, min(3, len(word)) + 1)) if word else 1.0
+
+    words = ["".join(draw.choices("abß你", k=draw.randint(1, 9))) for _ in range(200)]
+    for word, row in zip(words, model.word_scores(words), strict=True):
+        assert all(math.isclose(row[lang], math.log(total(word, lang)), abs_tol=1e-9) for lang in (0, 1))
 
 
 def test_nothing_to_learn_languages_from(spark):
