@@ -116,7 +116,8 @@ def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    chosen = (rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row per language, as the model itself holds: sent to the texts, which then stay where they are.
+    chosen = (rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .select("lang", "text"))
     known = {piece for piece in map(letters_of, vocabulary) if 0 < len(piece) <= LETTERS}
     reach = max(map(len, known), default=1)
