@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from meterlake.llm import byte_bpe, jaccard_join, jobs, line_dedup, maxscore, order_minhash, packing, token_files, warc
 from meterlake.llm.common import run_folder
+from meterlake.llm.components import components
 from meterlake.llm.word_tokens import WordTokens
 from meterlake.sources.tables import table_path
 
@@ -158,6 +159,14 @@ def plain_components(docs):
     return {doc: (len(sets[doc]), root[doc]) for doc in sets}
 
 
+@pytest.mark.parametrize("task_links", [500_000, 3, 0])
+def test_components_of_a_path_and_a_star(spark, task_links):
+    links = [(i, i + 1) for i in range(20, 50)] + [(7, i) for i in range(8, 19)] + [(3, 3), (8, 7)]
+    found = components(spark.createDataFrame(links, "a long, b long"), task_links).collect()
+    assert sorted(found) == [(i, 7) for i in range(7, 19)] + [(i, 20) for i in range(20, 51)]
+    assert not components(spark.createDataFrame([(1, 1)], "a long, b long"), task_links).collect()
+
+
 def test_near_copies(spark, odd_docs, monkeypatch):
     rng = random.Random(3)
     base = [f"w{i}" for i in range(120)]
