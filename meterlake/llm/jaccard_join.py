@@ -38,7 +38,7 @@ BATCH_SHINGLES, BATCH_CLASSES, BLOCK = 2_000_000, 60_000, 512
 BROADCAST_ROWS = 200_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], np.uint64)
-_words = Memo(xxhash.xxh3_64_intdigest)
+_words = Memo(xxhash.xxh3_64_intdigest, 150_000)
 
 
 def shingle_set(text: str | None) -> np.ndarray:

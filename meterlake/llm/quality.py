@@ -33,7 +33,7 @@ def word_shape(word: str) -> int:
     return case * 6 + any(map(str.isdigit, word)) * 3 + mark
 
 
-_shapes = Memo(word_shape)
+_shapes = Memo(word_shape, 150_000)
 
 
 def term_counts(text: str | None) -> np.ndarray:

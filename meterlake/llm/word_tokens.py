@@ -42,7 +42,7 @@ class WordTokens:
                 ranks[bytes(letters[c] for c in body) + END.encode() * (body != token)] = rank
         self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = Memo(self.word_ids, 600_000)
+        self.words = Memo(self.word_ids, 250_000)
 
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
