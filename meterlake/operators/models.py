@@ -39,7 +39,7 @@ def normal_sums(df: DataFrame, keys, features: list[str], target: str) -> DataFr
     return g.agg(*aggs)
 
 
-def _solve(row: pd.Series, k: int, ridge: float) -> tuple[float, list[float]]:
+def _solve(row: pd.Series, k: int, ridge: float, lasso: float) -> tuple[float, list[float]]:
     n = float(row["n"])
     sx = np.asarray(row["sx"], dtype=float)
     sy = float(row["sy"])
@@ -51,13 +51,32 @@ def _solve(row: pd.Series, k: int, ridge: float) -> tuple[float, list[float]]:
     mx, my = sx / n, sy / n
     cxx = sxx / n - np.outer(mx, mx)
     cxy = sxy / n - mx * my
-    if ridge:
+    if lasso:
+        b = _sparse(cxx + ridge * np.eye(k), cxy, lasso)
+    elif ridge:
         b = np.linalg.solve(cxx + ridge * np.eye(k), cxy)
     else:
         b = _least_squares(cxx, cxy)
     return float(my - mx @ b), [float(v) for v in b]
 
 
+def _sparse(cxx: np.ndarray, cxy: np.ndarray, lasso: float, rounds: int = 20_000) -> np.ndarray:
+    """Minimum of b'Cb/2 - c'b + lasso * sum|b|: one coefficient at a time, then exactly for those that are not 0."""
+    b = np.zeros(len(cxy))
+    for _ in range(rounds):
+        before = b.copy()
+        for i in np.flatnonzero(np.diag(cxx) > 0):
+            rest = cxy[i] - cxx[i] @ b + cxx[i, i] * b[i]
+            b[i] = np.sign(rest) * max(abs(rest) - lasso, 0) / cxx[i, i]
+        if np.abs(b - before).max(initial=0) <= 1e-12 * np.abs(b).max(initial=0):
+            break
+    used = np.flatnonzero(b)
+    exact = np.linalg.lstsq(cxx[np.ix_(used, used)], cxy[used] - lasso * np.sign(b[used]), rcond=None)[0]
+    if (np.sign(exact) == np.sign(b[used])).all():
+        b[used] = exact
+    return b + 0.0  # no negative zeros
+
+
 def _least_squares(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
     """Coefficients from covariances, of minimum norm where features repeat each other.
 
@@ -75,11 +94,12 @@ def _least_squares(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
     return b
 
 
-def fit_ols(df: DataFrame, features: list[str], target: str, keys=None, ridge: float = 0.0) -> DataFrame:
+def fit_ols(df: DataFrame, features: list[str], target: str, keys=None, ridge: float = 0.0,
+            lasso: float = 0.0) -> DataFrame:
     """Least squares with intercept per group: keys..., n_train, intercept, coefficients.
 
     ``ridge`` minimises (1/2m) sum (y - b0 - x.b)^2 + (ridge/2) |b|^2 on unscaled
-    features, intercept unpenalised.  Without it a rank-deficient design gets the
+    features, intercept unpenalised; ``lasso`` adds lasso * sum |b|.  Without them a rank-deficient design gets the
     minimum-norm solution for the coefficients.
     """
     keys = _cols(keys)
@@ -93,7 +113,7 @@ def fit_ols(df: DataFrame, features: list[str], target: str, keys=None, ridge: f
         for pdf in batches:
             out = []
             for _, row in pdf.iterrows():
-                b0, b = _solve(row, k, ridge)
+                b0, b = _solve(row, k, ridge, lasso)
                 out.append({**{c: row[c] for c in keys}, "n_train": int(row["n"]), "intercept": b0,
                             "coefficients": b})
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
@@ -117,9 +137,7 @@ def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "
     """r2 = 1 - SSE/SST, rmse and mae (and mape over non-zero actuals) per group."""
     keys = _cols(keys)
     e = F.col(actual) - F.col(predicted)
-    aggs = [F.count(F.lit(1)).alias("n_test"), (1 - F.try_divide(F.sum(e * e), F.sum(F.col(actual) * F.col(actual))
-                                                                - F.sum(F.col(actual)) ** 2 / F.count(F.lit(1))))
-            .alias("r2"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae")]
+    aggs = [F.count(F.lit(1)).alias("n_test"), (1 - F.try_divide(F.sum(e * e), F.var_pop(actual) * F.count(actual))).alias("r2"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae")]
     if mape:
         aggs.append((F.avg(F.when(F.col(actual) != 0, F.abs(e) / F.abs(F.col(actual)))) * 100).alias("mape"))
     g = df.groupBy(*keys) if keys else df.groupBy()

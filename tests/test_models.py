@@ -13,6 +13,7 @@ from meterlake.operators import models as MD
 from meterlake.operators import timeseries as T
 from meterlake.operators.clustering import fleet_kmeans
 from meterlake.operators import isolation as ISO
+from meterlake.operators import trees
 from meterlake.plans.classifiers import gaussian_nb
 
 
@@ -246,3 +247,49 @@ def test_sleep_threshold_is_exact_train_quantile(spark, sf001):
     test = p[p["split"] == "test"]
     assert ((test["probability"] >= test["threshold"]).astype(int) == test["is_flagged"]).all()
     assert p.loc[p["split"] == "train", "is_flagged"].isna().all()
+
+
+def test_elastic_net_meets_its_optimality_conditions(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(400, 4)) * [1, 10, 1, 1]
+    X[:, 3] = X[:, 0] + 0.1 * X[:, 3]
+    y = X @ [2.0, 0.3, 0.01, 0.0] + 5 + rng.normal(scale=0.1, size=400)
+    df, names = _frame(spark, X, y, np.ones(400))
+    row = MD.fit_ols(df, names, "y", "g", ridge=0.05, lasso=0.05).first()
+    b = np.array(row["coefficients"])
+    slope = (X - X.mean(0)).T @ (y - row["intercept"] - X @ b) / len(y) - 0.05 * b
+    assert b[2] == 0 and np.abs(slope[b == 0]).max() <= 0.05
+    assert np.allclose(slope[b != 0], 0.05 * np.sign(b[b != 0]), atol=1e-8)
+
+
+def test_one_tree_split_matches_trying_every_cut():
+    rng = np.random.default_rng(6)
+    bins, weight = rng.integers(0, 6, (80, 3)), rng.integers(1, 4, 80).astype(float)
+    mean = rng.normal(size=80)
+    found = trees.leaf_means(bins, weight, weight * mean, depth=1, min_leaf=1)
+
+    def split_at(f, cut):
+        side = bins[:, f] > cut
+        return np.where(side, np.average(mean[side], weights=weight[side]), np.average(mean[~side], weights=weight[~side]))
+
+    tries = [split_at(f, cut) for f in range(3) for cut in range(5)]
+    assert np.allclose(found, min(tries, key=lambda p: (weight * (mean - p) ** 2).sum()))
+
+
+@pytest.mark.parametrize("fit", [lambda *cells: trees.forest(*cells, trees=30, depth=6, min_leaf=1),
+                                 lambda *cells: trees.boosted(*cells, rounds=80, rate=0.1, depth=3, min_leaf=1)])
+def test_tree_ensembles_learn_forty_groups_apart(spark, fit):
+    rows = [(f"b{g:02d}", hour, side, float(g * (hour > 11) + side), day < 4)
+            for g in range(40) for hour in range(24) for side in (0, 1) for day in range(5)]
+    rows.append(("only test rows", 1, 0, 1.0, False))
+    df = spark.createDataFrame(rows, "g string, hour int, side int, y double, train boolean")
+    found = trees.predict_per_group(df, "g", ["hour", "side"], "y", "train", fit, parts=2).toPandas()
+    assert len(found) == len(rows)
+    assert found[found["g"] == "only test rows"]["predicted"].isna().all()
+    found = found[found["g"] != "only test rows"]
+    assert ((found["y"] - found["predicted"]) ** 2).mean() < 0.02 * found["y"].var()
+
+
+def test_constant_series_has_no_r2(spark):
+    df = spark.createDataFrame([(0.1, 0.1 + i / 10) for i in range(7)], "actual double, predicted double")
+    assert MD.regression_metrics(df).first()["r2"] is None
