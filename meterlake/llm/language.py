@@ -7,7 +7,7 @@ many ways; a forward pass adds up the probabilities of all of them, and a text s
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 from meterlake.llm.common import forget_all_but, slices
 
 UNKNOWN = "und"
-#: Letters of the longest pieces: they tell languages apart, and three code points fit one 64-bit number.
-LETTERS = 3
+#: Letters after which the sums of the forward pass are scaled.
+SCALED = 8
 #: Texts whose words are scored together.
 BLOCK = 500
 #: Characters outside the vocabulary, and pieces that a language never showed.
@@ -33,46 +33,67 @@ def letters_of(word: str) -> str:
     return word if word.isalpha() and word.islower() else "".join(filter(str.isalpha, word.lower()))
 
 
+def beginnings(pieces: Iterable[str]) -> set[str]:
+    """All pieces and what they start with."""
+    return {piece[:size] for piece in pieces for size in range(1, len(piece) + 1)}
+
+
 class PieceModel:
-    """``langs`` and, per piece of up to ``LETTERS`` letters, its probability in each of them.
+    """``langs`` and, per piece of letters, its probability in each of them.
 
-    ``unseen`` holds what a single letter outside ``pieces`` counts, so that every word has a segmentation.
+    ``unseen`` holds what a single letter outside ``pieces`` counts, so that every word has a segmentation.  The
+    pieces are kept as a tree of their beginnings: a beginning is found by the number of the one before its last
+    letter and that letter.
     """
 
     def __init__(self, langs: list[str], pieces: dict[str, tuple[float, ...]], unseen: tuple[float, ...]):
-        self.langs, self.tables = langs, []
-        for size in range(1, LETTERS + 1):
-            known = {piece: p for piece, p in pieces.items() if len(piece) == size}
-            codes = _piece_codes(_code_points("".join(known)), size)[size - 1::size]
-            order = np.argsort(codes)
-            missing = unseen if size == 1 else (0.0,) * len(langs)
-            self.tables.append((np.append(codes[order], np.iinfo(np.int64).max),
-                                np.array([*known.values(), missing], float)[[*order, -1]]))
+        self.langs, self.reach = langs, max(map(len, pieces), default=1)
+        # Shorter ones first, then by letters: numbered like this, the codes below ascend.
+        starts = sorted(beginnings(pieces), key=lambda start: (len(start), start))
+        numbers = {"": 0} | {start: number for number, start in enumerate(starts, 1)}
+        self.codes = np.array([*(numbers[start[:-1]] << 21 | ord(start[-1]) for start in starts), np.iinfo(np.int64).max])
+        self.whole = np.array([*(start in pieces for start in starts), False])
+        self.chances = np.array([*(pieces.get(start, unseen) for start in starts), unseen], float)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of every word (row) in each language, over all its segmentations; zeros without letters.
 
-        All words take the forward pass side by side, one letter a step.  Only the ratios of the last sums to the
-        newest one are kept, so a long word cannot underflow.
+        All words take the forward pass side by side, one letter a step: the sum up to a letter is handed on to the
+        ends of all pieces that start there.  The sums are scaled every few letters, so a long word cannot underflow.
         """
         letters = [*map(letters_of, words)]
         sizes = np.fromiter(map(len, letters), np.int64, len(letters))
         order = np.argsort(-sizes, kind="stable")
         starts, longest = (np.cumsum(sizes) - sizes)[order], int(sizes.max(initial=0))
-        points, found = _code_points("".join(letters)), []
-        for size, (known, _) in enumerate(self.tables, 1):
-            codes = _piece_codes(points, size)
-            at = np.searchsorted(known, codes)
-            found.append(np.where(known[at] == codes, at, len(known) - 1))
+        points = np.frombuffer("".join(letters).encode("utf-32-le"), np.uint32).astype(np.int64)
+        left = np.searchsorted(-sizes[order], -np.arange(longest + 1))  # words longer than 0, 1, 2, ... letters
         scores = np.zeros((len(words), len(self.langs)))
-        before = [np.zeros_like(scores)] * (LETTERS - 1)  # sums 2, 3, ... letters back, as parts of the newest one
-        for step, count in enumerate(np.searchsorted(-sizes[order], -np.arange(longest))):
-            at = starts[:count] + step
-            total = self.tables[0][1][found[0][at]]
-            for ratio, rows, (_, chances) in zip(before, found[1:], self.tables[1:], strict=True):
-                total = total + ratio[:count] * chances[rows[at]]
-            scores[:count] += np.log(total)
-            before = [1 / total, *(ratio[:count] / total for ratio in before[:-1])]
+        sums = np.zeros((self.reach + 1, *scores.shape))  # up to this letter and the next ones, in turn
+        sums[0] = 1
+        for step, count in enumerate(left[:-1]):
+            here = sums[step % len(sums), :count].copy()
+            sums[step % len(sums)] = 0
+            if step % SCALED == SCALED - 1:
+                scores[:count] += np.log(here)
+                sums[:, :count] /= here
+                here[:] = 1
+            rows, parents = np.arange(count), np.zeros(count, np.int64)
+            for size in range(1, min(self.reach, longest - step) + 1):
+                fit = np.searchsorted(rows, left[step + size - 1])
+                rows = rows[:fit]
+                codes = parents[:fit] << 21 | points[starts[rows] + step + size - 1]
+                at = np.searchsorted(self.codes, codes)
+                known, ends = self.codes[at] == codes, sums[(step + size) % len(sums)]
+                if size == 1:
+                    ends[:count] += here * self.chances[np.where(known, at, -1)]
+                else:
+                    whole = known & self.whole[at]
+                    ends[rows[whole]] += here[rows[whole]] * self.chances[at[whole]]
+                rows, parents = rows[known], at[known] + 1
+                if not len(rows):
+                    break
+            done = slice(left[step + 1], count)
+            scores[done] += np.log(sums[(step + 1) % len(sums), done])
         result = np.empty_like(scores)
         result[order] = scores
         return result
@@ -94,18 +115,6 @@ class PieceModel:
         return result
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-
-
-def _piece_codes(points: np.ndarray, size: int) -> np.ndarray:
-    """For every place, the ``size`` letters that end there as one number (21 bits a letter)."""
-    codes = points.copy()
-    for back in range(1, size):
-        codes[back:] |= points[:-back] << 21 * back
-    return codes
-
-
 def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000,
                   text: str = "text", lang: str = "lang") -> PieceModel:
     """Learn piece probabilities from about ``per_language`` labelled texts of each language.
@@ -119,8 +128,8 @@ def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int
     # One row per language, as the model itself holds: sent to the texts, which then stay where they are.
     chosen = (rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
               .select("lang", "text"))
-    known = {piece for piece in map(letters_of, vocabulary) if 0 < len(piece) <= LETTERS}
-    reach = max(map(len, known), default=1)
+    known = {piece for piece in map(letters_of, vocabulary) if piece}
+    starts = beginnings(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[tuple[str, str]] = Counter()
@@ -131,9 +140,12 @@ def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int
         for (lang_, word), n in words.items():
             word = letters_of(word)
             for start in range(len(word)):
-                for end in range(start + 1, min(len(word), start + reach) + 1):
-                    if word[start:end] in known:
-                        pieces[lang_, word[start:end]] += n
+                for end in range(start + 1, len(word) + 1):
+                    piece = word[start:end]
+                    if piece in known:
+                        pieces[lang_, piece] += n
+                    elif piece not in starts:
+                        break
         if pieces:
             langs, names = zip(*pieces, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(names), pa.array(pieces.values(), pa.int64())],

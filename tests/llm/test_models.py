@@ -58,6 +58,16 @@ def test_forward_pass_matches_listing_every_segmentation():
         assert all(math.isclose(row[lang], math.log(total(word, lang)), abs_tol=1e-9) for lang in (0, 1))
 
 
+def test_long_pieces_count(spark):
+    model = language.PieceModel(["x"], {"a": (0.5,), "b": (0.2,), "abbab": (0.1,), "bbabaabb": (0.3,)}, (0.01,))
+    score = model.word_scores(["abbabaabb"])[0, 0]
+    assert math.isclose(score, math.log(0.5 ** 4 * 0.2 ** 5 + 0.1 * 0.5 ** 2 * 0.2 ** 2 + 0.5 * 0.3))
+    # Both languages use the same letters and pairs equally often; only the long pieces differ.
+    docs = spark.createDataFrame([("abcabd abdabc", "x"), ("abcabc abdabd", "y")], "text string, lang string")
+    model = language.fit_languages(docs, ["▁abcabd", "abdabc", "abcabc", "abdabd", *"abcd"])
+    assert [lang for lang, _ in model.predict(["abcabd", "abdabd"])] == ["x", "y"]
+
+
 def test_nothing_to_learn_languages_from(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "text", None)], "doc_id long, text string, lang string")
     model = language.fit_languages(docs, ["te", "xt"])
