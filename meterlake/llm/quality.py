@@ -1,13 +1,14 @@
 """Text quality by nearest-neighbour voting over latent-semantic vectors.
 
-A text is described by the shapes of its words (case, digits, marks around them, repeats of the word before) and
-by how shapes follow each other, so the description works in any language.  The terms are weighted, reduced by a
-singular value decomposition and compared with labelled texts by cosine; the nearest ones vote with their
-similarity.
+A text is described by its words, by their shapes (case, digits, marks around them, repeats of the word before) and
+by how shapes follow each other.  Words are hashed to a fixed number of terms, so no vocabulary is kept.  The terms
+are weighted, reduced by a singular value decomposition and compared with labelled texts by cosine; the nearest ones
+vote with their similarity.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from meterlake.llm.common import Memo, forget_all_but
 SHAPES, NEIGHBOURS, LATENT, BLOCK = 24, 25, 48, 256
 #: After the shapes and pairs of shapes: repeats of the word before, share of different words, length.
 REPEATS, VARIETY, LENGTH = SHAPES + SHAPES ** 2, SHAPES + SHAPES ** 2 + 1, SHAPES + SHAPES ** 2 + 9
-TERMS = LENGTH + 24
+#: Last the words themselves, without case and marks.
+WORDS, HASHED = LENGTH + 24, 2048
+TERMS = WORDS + HASHED
 
 
 def word_shape(word: str) -> int:
@@ -33,7 +36,13 @@ def word_shape(word: str) -> int:
     return case * 6 + any(map(str.isdigit, word)) * 3 + mark
 
 
-_shapes = Memo(word_shape, 150_000)
+def word_terms(word: str) -> int:
+    """The word's shape and, in steps of ``SHAPES``, its hashed letters and digits; 0 of these for marks alone."""
+    plain = "".join(filter(str.isalnum, word.lower()))
+    return word_shape(word) + SHAPES * (1 + zlib.crc32(plain.encode()) % HASHED if plain else 0)
+
+
+_terms = Memo(word_terms, 150_000)
 
 
 def term_counts(text: str | None) -> np.ndarray:
@@ -41,10 +50,12 @@ def term_counts(text: str | None) -> np.ndarray:
     words = (text or "").split()
     counts = np.zeros(TERMS, np.float32)
     if words:
-        shapes = np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words))
+        hashed, shapes = np.divmod(np.fromiter(map(_terms.__getitem__, words), np.int64, len(words)), SHAPES)
         counts[:SHAPES] = np.bincount(shapes, minlength=SHAPES)
         counts[SHAPES:REPEATS] = np.bincount(shapes[1:] * SHAPES + shapes[:-1], minlength=SHAPES ** 2)
+        counts[WORDS:] = np.bincount(hashed, minlength=HASHED + 1)[1:]
         counts[:REPEATS] *= 100 / len(words)
+        counts[WORDS:] *= 100 / len(words)
         repeats = sum(map(str.__eq__, words, words[1:])) / len(words)
         counts[REPEATS] = 100 * repeats
         counts[VARIETY + int(7.99 * len(set(words)) / len(words))] = 10
@@ -92,10 +103,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
             .toPandas().sort_values(["key", "label", "counts"]))
     if rows.empty:
         return None
-    terms = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
+    terms = np.stack([np.frombuffer(c, np.float32) for c in rows.pop("counts")])
     weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-    _, _, axes = np.linalg.svd(terms * weights, full_matrices=False)
-    model = QualityModel(weights, axes[:LATENT].T.copy(), np.empty(0), rows["label"].to_numpy())
+    # The singular vectors of the terms are the eigenvectors of their products, which are far quicker to get.
+    _, axes = np.linalg.eigh((terms.T @ terms).astype(float) * weights * weights[:, None])
+    model = QualityModel(weights, axes[:, :-LATENT - 1:-1].astype(np.float32), np.empty(0), rows["label"].to_numpy())
     model.vectors = model.latent(terms)
     return model
 
@@ -106,7 +118,7 @@ def quality_score(spark: SparkSession, model: QualityModel | None):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        forget_all_but(_shapes)
+        forget_all_but(_terms)
         for texts in batches:
             yield pd.Series(shared.value.score([*texts]) if shared.value else [0.5] * len(texts), dtype=float)
 

@@ -27,6 +27,18 @@ def test_quality_without_labels_or_text(spark):
         assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_depends_on_words(spark):
+    draw = random.Random(3)
+    # Made-up texts: advertising and prose with words of the same case and marks, repeated equally often.
+    kinds = ["winner casino bonus prize jackpot credit cheap pills offer click free cash".split(),
+             "river teacher garden winter history letter music bridge forest window paper stone".split()]
+    rows = [(i, " ".join(draw.sample(kinds[i % 2], 8)), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs, docs.where("doc_id < 160").select("doc_id", "quality"))
+    found = docs.where("doc_id >= 160").select("quality", quality.quality_score(spark, model)("text").alias("score")).collect()
+    assert sum((r.score >= jobs.GOOD_QUALITY) == r.quality for r in found) >= 0.95 * len(found)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(table_path(sf001, "documents"))
     rows = jobs.text_language(spark, sf001).join(docs, "doc_id").where("held_out and lang is not null and text is not null").collect()
