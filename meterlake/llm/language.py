@@ -117,17 +117,18 @@ class PieceModel:
 
 def fit_languages(labelled: DataFrame, vocabulary: list[str], per_language: int = 2000,
                   text: str = "text", lang: str = "lang") -> PieceModel:
-    """Learn piece probabilities from about ``per_language`` labelled texts of each language.
+    """Learn piece probabilities from about ``per_language`` different labelled texts of each language.
 
+    Copies count as one text, so a much-copied one neither crowds out the others nor is left out with all its copies.
     The texts are chosen by the hash of their content, whole texts are read, and the occurrences of every piece
     inside their words are counted in Spark; the driver gets one number per language and piece of ``vocabulary``.
     Rows without text or language teach nothing; without any, every text is ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count_distinct(F.xxhash64("text"))).alias("share"))
     # One row per language, as the model itself holds: sent to the texts, which then stay where they are.
     chosen = (rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-              .select("lang", "text"))
+              .select("lang", "text").distinct())
     known = {piece for piece in map(letters_of, vocabulary) if piece}
     starts = beginnings(known)
 

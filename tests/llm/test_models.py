@@ -80,6 +80,14 @@ def test_long_pieces_count(spark):
     assert [lang for lang, _ in model.predict(["abcabd", "abdabd"])] == ["x", "y"]
 
 
+def test_copies_teach_a_language_once(spark):
+    texts = [(f"{letter}a {letter}b", letter) for letter in "cdefghij"]
+    once, copied = (language.fit_languages(spark.createDataFrame(texts * n, "text string, lang string"), [*"abcdefghij"], 5)
+                    for n in (1, 50))
+    assert copied.langs == once.langs == [*"cdefghij"]
+    assert (copied.chances == once.chances).all()
+
+
 def test_nothing_to_learn_languages_from(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "text", None)], "doc_id long, text string, lang string")
     model = language.fit_languages(docs, ["te", "xt"])
