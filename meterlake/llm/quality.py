@@ -73,7 +73,7 @@ class QualityModel:
     labels: np.ndarray
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
-        vectors = (counts * self.weights) @ self.projection
+        vectors = counts @ (self.weights[:, None] * self.projection)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -97,17 +97,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     """
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
               .where("key is not null and label is not null").orderBy(F.xxhash64("key"), "key", "label").limit(max_rows))
-    counts = F.pandas_udf(lambda texts: pd.Series([term_counts(t).tobytes() for t in texts]), "binary")
+    counts = F.pandas_udf(lambda texts: pd.Series([zlib.compress(term_counts(t).tobytes()) for t in texts]), "binary")
     rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
             .join(F.broadcast(chosen), "key").select("key", "label", counts("text").alias("counts"))
             .toPandas().sort_values(["key", "label", "counts"]))
     if rows.empty:
         return None
-    terms = np.stack([np.frombuffer(c, np.float32) for c in rows.pop("counts")])
+    terms = np.empty((len(rows), TERMS), np.float32)
+    for row, packed in zip(terms, rows["counts"], strict=True):
+        row[:] = np.frombuffer(zlib.decompress(packed), np.float32)
     weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
     # The singular vectors of the terms are the eigenvectors of their products, which are far quicker to get.
-    _, axes = np.linalg.eigh((terms.T @ terms).astype(float) * weights * weights[:, None])
-    model = QualityModel(weights, axes[:, :-LATENT - 1:-1].astype(np.float32), np.empty(0), rows["label"].to_numpy())
+    _, axes = np.linalg.eigh((terms.T @ terms) * weights * weights[:, None])
+    model = QualityModel(weights, axes[:, :-LATENT - 1:-1].copy(), np.empty(0), rows["label"].to_numpy())
     model.vectors = model.latent(terms)
     return model
 
