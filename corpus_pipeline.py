@@ -24,7 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without letters; all others count as the likeliest of the learned languages and stay."""
     predict = language.identify(spark, jobs.language_model(docs))
     return docs.where(predict("text")["lang_pred"] != language.UNKNOWN)
 
