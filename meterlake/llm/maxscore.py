@@ -1,9 +1,8 @@
-"""Exact top-k search by inner product with MaxScore pruning.
+"""Exact top-k search by inner product, pruned by score bounds as in MaxScore.
 
 A vector's dimensions are its terms.  In a block of candidates every term of a query has a score bound: the most
-it can add for any of them.  Terms are put in order of their bounds and split.  The essential ones come first; a
-candidate that only the others score cannot reach the k-th best score.  Essential terms are added up for all
-candidates, the others only for those whose sum and remaining bounds still compete.  Blocks are searched
+it can add for any of them.  Terms are added up a few at a time, those with the largest bounds first, and only for
+candidates whose sum and remaining bounds can still reach the k-th best score found early on.  Blocks are searched
 independently, and their best candidates are merged per query.
 """
 
