@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import (byte_bpe, jaccard_join, language, line_dedup, maxscore, order_minhash, packing, quality, token_files, warc)
+from meterlake.llm import (byte_bpe, jaccard_join, language, line_dedup, maxscore, order_minhash, packing, quality, sharding,
+                           token_files, vector_codes, warc)
 from meterlake.llm.common import held_out, run_folder
 from meterlake.session import materialize
 from meterlake.sources.tables import table_path
@@ -119,3 +121,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are equal or nearly equal, by shared runs of five words."""
     return jaccard_join.near_copy_groups(_read(spark, root, "documents"))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as codes of 16 bytes, with their errors and the summed error of their label."""
+    vectors = maxscore.scaled_vectors(_read(spark, root, "embeddings"), carry=("label",))
+    coded, codebooks = vector_codes.compress(vectors, parts=16, entries=64, rounds=2)
+    coded = materialize(coded)
+    # One label may hold a large share of all vectors: its rows are spread over several join keys.
+    spread = 64
+    totals = (coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))).alias("t"))
+    salted = coded.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(spread)).cast("int")).alias("c")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return salted.join(totals, F.expr("c.label <=> t.label and c.salt = t.salt")).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to eight random shards of equal row counts, and list where each one lies."""
+    docs = _read(spark, root, "documents")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.write_shards(docs, run_folder(spark, "shards"), shards=8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

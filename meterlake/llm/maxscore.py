@@ -20,15 +20,16 @@ from meterlake.session import materialize
 CANDIDATES, QUERIES, STEP = 8192, 256, 8
 
 
-def scaled_vectors(vectors: DataFrame, scale: int = 256, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``id`` and ``terms``: every component x as floor(scale * x).
+def scaled_vectors(vectors: DataFrame, scale: int = 256, key: str = "vec_id", vector: str = "embedding",
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """``id`` and ``terms``: every component x as floor(scale * x), and the columns named in ``carry``.
 
     Left out are rows with a null key and vectors that are null or hold a null or non-finite component.
     """
     x = F.transform(F.col(vector), lambda v: F.floor(v.cast("double") * scale).cast("long"))
     bad = F.exists(F.col(vector), lambda v: v.isNull() | F.isnan(v) | (F.abs(v.cast("double")) == float("inf")))
     return vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & ~bad).select(
-        F.col(key).cast("long").alias("id"), x.alias("terms"))
+        F.col(key).cast("long").alias("id"), x.alias("terms"), *carry)
 
 
 def blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
