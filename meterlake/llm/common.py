@@ -65,14 +65,17 @@ def held_out(doc_id: Column | str) -> Column:
 def range_bounds(df: DataFrame, key: str, parts: int, sample_per_part: int = 50) -> list[int]:
     """Upper ends of at most ``parts`` ranges of ``key`` with about as many rows each; the last is the largest key.
 
-    The ends are existing keys, chosen from those with the smallest hashes: the same rows give the same ends
-    however they are partitioned.  The driver gets ``parts * sample_per_part`` keys.  No non-null key: [].
+    The ends are existing keys, chosen by their hashes: the same rows give the same ends however they are
+    partitioned.  The driver gets about ``parts * sample_per_part`` keys, whatever the number of rows.  No non-null
+    key: [].
     """
     keys = df.select(F.col(key).alias("k")).where("k is not null")
-    top = keys.agg(F.max("k")).first()[0]
+    rows, top = keys.agg(F.count("*"), F.max("k")).first()
     if top is None:
         return []
-    sample = sorted({r.k for r in keys.orderBy(F.xxhash64("k"), "k").limit(parts * sample_per_part).collect()})
+    share = min(1.0, parts * sample_per_part / rows)
+    chosen = keys.where(F.pmod(F.xxhash64("k"), F.lit(1 << 40)) < int(share * (1 << 40))).distinct()
+    sample = sorted({top, *(r.k for r in chosen.collect())})
     return sorted({sample[len(sample) * i // parts] for i in range(1, parts)} | {top})
 
 

@@ -33,9 +33,13 @@ from meterlake.session import materialize
 
 WORDS, PERCENT = 5, 75
 #: Shingles and classes that a task packs together, and sets that meet in one block.
-BATCH_SHINGLES, BATCH_CLASSES, BLOCK = 2_000_000, 60_000, 512
+BATCH_SHINGLES, BATCH_CLASSES, BLOCK = 500_000, 60_000, 512
+#: Shingles (4 bytes each, several times over) whose holders one task counts.
+PART_SHINGLES = 10_000_000
 #: Candidates (about 60 bytes each) that are sent to the texts; when there are more, the texts are shuffled to them.
 BROADCAST_ROWS = 200_000
+#: Places among which the members of a large group are spread.
+SALTS = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], np.uint64)
 _words = Memo(xxhash.xxh3_64_intdigest, 150_000)
@@ -74,7 +78,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     members = materialize(source.mapInArrow(_members, "doc long, size int, class binary"))
-    prefixes = materialize(_prefixes(source.select("text")))
+    shingles = members.agg(F.sum("size")).first()[0] or 0
+    prefixes = materialize(_prefixes(source.select("text"), shingles))
     candidates = _neighbourhoods(prefixes)
     first = materialize(members.join(candidates, "class").groupBy("class").agg(
         F.min("doc").alias("doc"), F.first("place").alias("place"), F.first("own").alias("own")))
@@ -85,10 +90,12 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     chosen = materialize(texts.select("class", "place", "own", sets("text").alias("shingles"))
                          .where(F.col("class") == _name_of("shingles")).dropDuplicates(["class"]))
     roots = components(_verified(chosen))
-    grouped = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "group_", F.when(F.col("size") > 0, F.coalesce("root", "class")))
-    lowest = grouped.where("group_ is not null").groupBy("group_").agg(F.min("doc").alias("lowest"))
-    return grouped.join(lowest, "group_", "left").select(
+    # A group may hold a large share of all texts: its rows meet its lowest key in several places.
+    grouped = materialize(members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumns({
+        "group_": F.when(F.col("size") > 0, F.coalesce("root", "class")), "salt": F.pmod(F.xxhash64("doc"), F.lit(SALTS))}))
+    salted = grouped.where("group_ is not null").groupBy("group_", "salt").agg(F.min("doc").alias("part_lowest"))
+    lowest = salted.groupBy("group_").agg(F.min("part_lowest").alias("lowest"))
+    return grouped.join(salted.join(lowest, "group_").drop("part_lowest"), ["group_", "salt"], "left").select(
         F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("doc").isNotNull(), F.coalesce("lowest", "doc")).alias("component_id"))
 
@@ -106,12 +113,13 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(map(set_name, sets), pa.binary())], ["doc", "size", "class"])
 
 
-def _prefixes(texts: DataFrame) -> DataFrame:
+def _prefixes(texts: DataFrame, total: int) -> DataFrame:
     """``token``, ``class``, ``size``, ``own`` (shingles no other class has) and ``prefix`` (a digest of all tokens).
 
     A row for every prefix shingle that another class has too.  Rarest first means: held by the fewest classes.
+    ``total`` is the number of shingles of all texts.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // PART_SHINGLES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shingles dealt by their upper half, with the lower half and the number of their class in the batch."""

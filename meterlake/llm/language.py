@@ -165,12 +165,13 @@ def identify(spark: SparkSession, model: PieceModel):
     """Column function text -> struct(lang_pred, score); null texts and texts without letters are ``und``, 0."""
     shared = spark.sparkContext.broadcast(model)  # a number per language and piece of the vocabulary
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forget_all_but()
         for texts in batches:
-            found = [row for at in range(0, len(texts), BLOCK) for row in shared.value.predict([*texts[at:at + BLOCK]])]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+            found = [row for at in range(0, len(texts), BLOCK) for row in shared.value.predict(texts[at:at + BLOCK].to_pylist())]
+            yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                              pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 
     return predict
 

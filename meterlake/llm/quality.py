@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
     """Learn from at most ``max_rows`` labelled documents, those whose keys have the smallest hashes.
 
     Their terms are counted in Spark; the driver decomposes one small matrix.  Rows of ``labels`` with a null key
-    or label teach nothing.  None if nothing is left to learn from.
+    or label teach nothing; null and empty texts teach by their length.  None if nothing is left to learn from.
     """
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
               .where("key is not null and label is not null").orderBy(F.xxhash64("key"), "key", "label").limit(max_rows))
@@ -115,13 +116,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 6000,
 
 
 def quality_score(spark: SparkSession, model: QualityModel | None):
-    """Column function text -> score from 0 to 1; without a model every text scores 0.5."""
+    """Column function text -> score from 0 to 1, also for null and empty texts; without a model all score 0.5."""
     shared = spark.sparkContext.broadcast(model)  # max_rows vectors of LATENT numbers
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forget_all_but(_terms)
         for texts in batches:
-            yield pd.Series(shared.value.score([*texts]) if shared.value else [0.5] * len(texts), dtype=float)
+            parts = [shared.value.score(texts[at:at + BLOCK].to_pylist()) if shared.value else np.full(len(texts[at:at + BLOCK]), 0.5)
+                     for at in range(0, len(texts), BLOCK)]
+            yield pa.array(np.concatenate([np.empty(0), *parts]))
 
     return score

@@ -81,8 +81,9 @@ def write_token_files(docs: DataFrame, model: str, folder: str, capacity: int =
     Each file is an ``.npz`` archive with ``ids`` (sequences x ``capacity``, 16-bit where ids allow it, filled up
     with ``end_id``), ``lengths`` (cumulative segment lengths over all rows) and ``resets`` (where positions start
     from 0 again: the first token of each segment, with a row's unused end as a last one).  Rows: ``key``,
-    ``piece``, ``start``, ``length``, ``file``, ``sequence``, ``offset``.  Only files that the rows name count; a
-    repeated task writes new ones.  A null or empty text holds only the end.  Other columns are ignored.
+    ``piece``, ``start``, ``length``, ``file``, ``sequence``, ``offset``.  A repeated task writes new files; those that
+    count are listed last, in the Parquet folder ``manifest`` (``file``, ``pieces``, ``tokens``).  A null or empty text
+    holds only the end.  Other columns are ignored.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary file: a fixed size
@@ -127,4 +128,7 @@ def write_token_files(docs: DataFrame, model: str, folder: str, capacity: int =
 
     schema = (f"key {source.schema['key'].dataType.simpleString()}, piece int, start long, length long, file string, "
               "sequence long, offset long")
-    return materialize(source.mapInArrow(write, schema)).withColumnRenamed("key", key)
+    written_pieces = materialize(source.mapInArrow(write, schema))
+    (written_pieces.groupBy("file").agg(F.count("*").alias("pieces"), F.sum("length").alias("tokens"))
+     .coalesce(1).write.parquet(posixpath.join(folder, "manifest")))
+    return written_pieces.withColumnRenamed("key", key)

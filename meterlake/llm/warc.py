@@ -172,7 +172,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Rows: ``key``, ``url``, ``record_type``, ``refers_to`` (key of the page that a revisit refers to),
     ``payload_bytes`` and ``payload_digest`` (hex SHA-1) of the full payload, and ``payload`` (null for revisits).
     """
-    names = spark.read.parquet(posixpath.join(folder, "manifest")).select("name").repartition("name")
+    names = spark.read.parquet(posixpath.join(folder, "manifest")).select("name")
+    names = names.repartition(max(1, names.count()), "name")  # by number: otherwise so few bytes would share one task
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = shared_store(folder)

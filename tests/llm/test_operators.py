@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterlake.llm import byte_bpe, jaccard_join, jobs, line_dedup, maxscore, order_minhash, packing, token_files, warc
-from meterlake.llm.common import run_folder
+from meterlake.llm.common import range_bounds, run_folder
 from meterlake.llm.components import components
 from meterlake.llm.word_tokens import WordTokens
 from meterlake.sources.tables import table_path
@@ -96,6 +97,8 @@ def test_token_files_give_back_every_document(spark, odd_docs):
     folder, tokens = run_folder(spark, "tokens-test"), WordTokens(model)
     rows = token_files.write_token_files(odd_docs, model, folder, 512).orderBy("doc_id", "piece").collect()
     files = {name: np.load(os.path.join(folder.removeprefix("file://"), name)) for name in {r.file for r in rows}}
+    listed = spark.read.parquet(os.path.join(folder, "manifest")).collect()
+    assert {r.file for r in listed} == set(files) and sum(r.pieces for r in listed) == len(rows)
     ids = collections.defaultdict(bytes)
     for r in rows:
         assert r.sequence * 512 + r.offset in files[r.file]["resets"]
@@ -197,3 +200,31 @@ def test_search_with_odd_vectors(spark):
     got = maxscore.search(vectors, vectors.where(F.col("id") == 0)).collect()
     assert [tuple(r) for r in got] == [(0, 1, 5, 2 * 256 ** 2), (0, 2, 4, 256 ** 2)]
     assert maxscore.search(vectors.where("false"), vectors).count() == 0
+
+
+def test_dropping_lines_takes_time_in_proportion(spark):
+    # Made up: five equal documents of many different lines, of which four lose all.
+    def seconds(lines):
+        text = "\n".join(f"line {i} that is long enough to be removed" for i in range(lines))
+        docs = spark.createDataFrame([(i, text if i else text + "\nmine") for i in range(5)], "doc_id long, text string")
+        start = time.perf_counter()
+        rows = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_shared_lines(docs).collect()}
+        assert rows == {0: (lines + 1, lines, "mine"), 4: (lines, 0, text)} | {i: (lines, lines, "") for i in (1, 2, 3)}
+        return time.perf_counter() - start
+
+    seconds(1000)  # warm-up
+    assert seconds(100_000) < 60
+
+
+def test_rows_that_share_a_key_lose_their_own_lines(spark):
+    shared = "this line is shared and long enough to be removed"
+    docs = spark.createDataFrame([(1, f"a\n{shared}"), (1, f"{shared}\nb"), *((i, shared) for i in range(2, 6))], "doc_id long, text string")
+    assert sorted(r.text for r in line_dedup.drop_shared_lines(docs).collect()) == ["", "", "", "a", "b", shared]
+
+
+def test_sampled_ranges_need_few_keys(spark):
+    keys = spark.range(100_000).select(F.col("id").alias("k"))
+    ends = range_bounds(keys.repartition(7), "k", 10)
+    assert ends == range_bounds(keys, "k", 10) and ends[-1] == 99_999 and len(ends) == 10
+    sizes = np.diff([-1, *ends])
+    assert sizes.max() < 2 * 10_000 and range_bounds(keys.where("false"), "k", 10) == []
