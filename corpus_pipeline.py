@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, root) and returns a DataFrame; ``root`` is the folder of tables, which also holds
-the quality labels.  ``run`` stores every stage's result as Parquet and hands it to the next.
+the quality labels.  ``run`` stores every stage's result as Parquet and hands it to the next.  Documents need unique ids;
+empty tables give empty results, repeated texts are near copies, and further columns come along up to the last stage.
 """
 
 from __future__ import annotations
@@ -17,27 +18,31 @@ from meterlake.sources.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, null and empty texts among them; without labels keep all."""
     labels = spark.read.parquet(table_path(root, "labels")).where(~held_out("doc_id"))
-    score = quality.quality_score(spark, quality.fit_quality(docs, labels))
-    return docs.where(score("text") >= jobs.GOOD_QUALITY)
+    model = quality.fit_quality(docs, labels)
+    return docs if model is None else docs.where(quality.quality_score(spark, model)("text") >= jobs.GOOD_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters; all others count as the likeliest of the learned languages and stay."""
-    predict = language.identify(spark, jobs.language_model(docs))
-    return docs.where(predict("text")["lang_pred"] != language.UNKNOWN)
+    """Drop documents without letters; all others count as the likeliest of the learned languages and stay.
+
+    Where no document names its language, there is nothing to learn and all stay.
+    """
+    model = jobs.language_model(docs)
+    return docs.where(language.identify(spark, model)("text")["lang_pred"] != language.UNKNOWN) if model.langs else docs
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove long lines that many documents share; the documents stay."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    kept = line_dedup.drop_shared_lines(docs, carry=others).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(docs.columns)
+    """Remove long lines that many documents share; the documents stay, null texts as empty ones."""
+    others = F.struct(*docs.columns).alias("others")
+    kept = line_dedup.drop_shared_lines(docs.select("doc_id", "text", others), carry=("others",))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that are nearly equal, keep the one with the smallest id."""
+    """Of documents that are nearly equal, keep the one with the smallest id; texts without words all stay."""
     copies = jaccard_join.near_copy_groups(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
