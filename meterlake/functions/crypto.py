@@ -25,16 +25,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 KEY_CONF = "spark.meterlake.sealKey"  # hex of a 32-byte key, when the session supplies one
+DRAWN_CONF = "spark.meterlake.drawnKey"  # the random key of a session that supplies none; lost with the session
 
 _BLOCK = 64  # SHA-256 block size in bytes
 
 
 def session_key(spark: SparkSession) -> bytes:
     """The 32-byte key named by the session (hex), or a fresh random key for this session."""
-    k = spark.conf.get(KEY_CONF, None)
+    k = spark.conf.get(KEY_CONF, None) or spark.conf.get(DRAWN_CONF, None)
     if not k:
         k = os.urandom(32).hex()
-        spark.conf.set(KEY_CONF, k)
+        spark.conf.set(DRAWN_CONF, k)
     key = bytes.fromhex(k)
     if len(key) != 32:
         raise ValueError("seal key must be 32 bytes")

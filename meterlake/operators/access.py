@@ -92,10 +92,3 @@ def validate_reports(reports: DataFrame) -> DataFrame:
         F.coalesce(strip("reason"), F.lit(DEFAULT_REASON)).alias("reason"),
         F.coalesce(strip("subject_user"), F.lit(DEFAULT_SUBJECT)).alias("user_id"),
         err.isNull().alias("accepted"), err.alias("error"), "submitted_by", "submitted_at")
-
-
-def sealed_audit_rows(rows: DataFrame, key: bytes) -> DataFrame:
-    """Audit records (actor, role, action, resource, payload JSON text) with the payload sealed."""
-    return rows.select("actor", "role", "action", "resource",
-                       C.fernet_seal(F.col("payload"), key).alias("encrypted_payload"),
-                       F.current_timestamp().alias("accessed_at"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import PLAIN_NUMBER
-from meterlake.functions.text import json_object
+from meterlake.functions.text import with_json_object
 from meterlake.operators.ranking import previous_in_series
 
 # Default alert thresholds.
@@ -47,7 +47,7 @@ def validate_payloads(events: DataFrame, default_user: str = "anonymous", defaul
 
 
 def parse_payloads(e: DataFrame, default_user: str = "anonymous", default_device: str = "unknown") -> DataFrame:
-    e = e.withColumn("_m", json_object(F.col("payload")))
+    e = with_json_object(e, "payload", "_m")
     is_obj = F.col("_m").isNotNull()
     raw = {f: F.element_at(F.col("_m"), F.lit(f)) for f in ("user_id", "device", "bpm", "spo2", "temp_c")}
     vals = {f: _number(raw[f]) for f in ("bpm", "spo2", "temp_c")}

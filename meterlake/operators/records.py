@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import json_object
+from meterlake.functions.text import with_json_object
 from meterlake.session import checkpoint_dir
 
 MISSING = "Missing fields"
@@ -49,11 +49,17 @@ def first_come_accounts(candidates: DataFrame) -> DataFrame:
     return out
 
 
-def register_accounts(signups: DataFrame) -> DataFrame:
-    """One row per reg_seq: accepted flag, error and user_id (= reg_seq when accepted)."""
+def register_accounts(signups: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """One row per reg_seq: accepted flag, error and user_id (= reg_seq when accepted).
+
+    ``accounts`` are those accepted before; their usernames and emails are taken.
+    """
     missing = _empty("username") | _empty("email") | _empty("password_hash")
     s = signups.withColumn("_missing", missing)
-    accepted = first_come_accounts(s.where(~F.col("_missing"))).withColumn("_acc", F.lit(True))
+    free = s.where(~F.col("_missing"))
+    for name in ("username", "email") if accounts is not None else ():
+        free = free.join(accounts.select(name), name, "left_anti")
+    accepted = first_come_accounts(free).withColumn("_acc", F.lit(True))
     out = s.join(accepted, "reg_seq", "left")
     acc = F.coalesce(F.col("_acc"), F.lit(False))
     return out.select("reg_seq", "username", "email", acc.alias("accepted"),
@@ -62,8 +68,21 @@ def register_accounts(signups: DataFrame) -> DataFrame:
                       "password_hash", "profile_json", "registered_at")
 
 
-def is_json_object(c: str):
-    return json_object(F.col(c)).isNotNull()
+def _object_flag(changes: DataFrame) -> DataFrame:
+    return with_json_object(changes, "body", "_fields").withColumn("_object", F.col("_fields").isNotNull()).drop("_fields")
+
+
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """Changes whose body is one whole JSON object."""
+    return _object_flag(changes).where("_object").drop("_object")
+
+
+def sync_record(body: str = "body"):
+    """A sync's body as a record; 'unknown' stands for a missing device."""
+    rec = F.from_json(body, SYNC_RECORD)
+    return F.struct(rec["timestamp"].alias("timestamp"), rec["heart_rate"].alias("heart_rate"),
+                    rec["steps"].alias("steps"), rec["calories"].alias("calories"),
+                    F.coalesce(rec["device"], F.lit("unknown")).alias("device"))
 
 
 def latest_profiles(accounts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +92,7 @@ def latest_profiles(accounts: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     before they meet the account table.
     """
     prof = changes.where(F.col("kind") == "profile")
-    valid = prof.where(is_json_object("body"))
+    valid = valid_changes(prof)
     newest = valid.groupBy("username").agg(F.max_by(F.struct("body", "change_seq"), "change_seq").alias("_c"))
     acc = accounts.select("user_id", "username", "profile_json", "email", "registered_at")
     merged = acc.join(newest, "username", "left").select(
@@ -83,18 +102,14 @@ def latest_profiles(accounts: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         F.col("_c.change_seq").alias("updated_seq"))
     known = acc.select("username")
     unknown = valid.join(known, "username", "left_anti").withColumn("problem", F.lit("unknown_username"))
-    invalid = prof.where(~is_json_object("body")).withColumn("problem", F.lit("invalid_json"))
+    invalid = _object_flag(prof).where("not _object").drop("_object").withColumn("problem", F.lit("invalid_json"))
     return merged, unknown.unionByName(invalid)
 
 
 def sync_records(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Each account's sync records as an array ordered by change_seq, and its length."""
-    syncs = changes.where((F.col("kind") == "sync") & is_json_object("body"))
-    rec = F.from_json("body", SYNC_RECORD)
-    rec = F.struct(rec["timestamp"].alias("timestamp"), rec["heart_rate"].alias("heart_rate"),
-                   rec["steps"].alias("steps"), rec["calories"].alias("calories"),
-                   F.coalesce(rec["device"], F.lit("unknown")).alias("device"))
-    lists = (syncs.select("username", F.struct(F.col("change_seq").alias("k"), rec.alias("r")).alias("e"))
+    syncs = valid_changes(changes.where(F.col("kind") == "sync"))
+    lists = (syncs.select("username", F.struct(F.col("change_seq").alias("k"), sync_record().alias("r")).alias("e"))
              .groupBy("username").agg(F.array_sort(F.collect_list("e")).alias("_l")))
     out = accounts.select("user_id", "username").join(lists, "username", "left")
     records = F.coalesce(F.transform("_l", lambda e: e["r"]), F.array().cast(f"array<struct<{SYNC_RECORD}>>"))

@@ -1,4 +1,7 @@
-"""Account jobs: registration, profile upserts, wearable syncs and the user directory."""
+"""Account jobs: registration, profile upserts, wearable syncs and the user directory, all through the stored user table.
+
+Jobs without a ``table`` fill a new one; a scheduler passes the same folder every run.
+"""
 
 from __future__ import annotations
 
@@ -6,54 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import records as R
+from meterlake.operators.user_table import refresh_users, stored_users
+from meterlake.sources.paths import new_folder
 from meterlake.sources.tables import read_table
 
 
-def registrations(spark: SparkSession, root: str) -> DataFrame:
-    return R.register_accounts(read_table(spark, root, "signups"))
-
-
-def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Bulk registration: empty fields and taken usernames or emails are rejected, first arrival wins."""
-    return registrations(spark, root).select("reg_seq", "username", "email", "accepted", "error", "user_id")
-
-
-def accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted accounts (the user table); the password hash stays out of every read view."""
-    return registrations(spark, root).where("accepted").drop("accepted", "error")
+def _refreshed(spark: SparkSession, root: str, table: str | None, kind: str | None = None) -> DataFrame:
+    """The user table after taking all new signups, and the new changes (of one ``kind``)."""
+    table, changes = table or new_folder(spark, "users"), read_table(spark, root, "account_changes")
+    refresh_users(spark, table, read_table(spark, root, "signups"), changes.where(F.col("kind") == kind) if kind else changes)
+    return stored_users(spark, table)
 
 
-def write_user_table(spark: SparkSession, root: str, path: str) -> None:
-    accounts(spark, root).write.mode("overwrite").parquet(path)
+def register_users(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bulk registration into the user table: empty fields and taken usernames or emails are rejected, first arrival wins."""
+    changes = read_table(spark, root, "account_changes").where("false")
+    return refresh_users(spark, table or new_folder(spark, "users"), read_table(spark, root, "signups"), changes)
 
 
 def update_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Newest profile replacement per account with a 16-hex-digit content hash."""
-    merged, _ = R.latest_profiles(accounts(spark, root), read_table(spark, root, "account_changes"))
-    return merged.select("user_id", "username", "profile_json", "profile_hash", "updated_seq")
+    """Newest profile replacement per account with a 16-hex-digit content hash, merged into the user table."""
+    return _refreshed(spark, root, None, "profile").select("user_id", "username", "profile_json", "profile_hash", "updated_seq")
 
 
 def profile_change_problems(spark: SparkSession, root: str) -> DataFrame:
     """Profile changes for unknown usernames or with invalid JSON."""
     changes = read_table(spark, root, "account_changes")
-    _, problems = R.latest_profiles(accounts(spark, root), changes)
+    accounts = R.register_accounts(read_table(spark, root, "signups")).where("accepted")
+    _, problems = R.latest_profiles(accounts, changes)
     return problems.select(*changes.columns, "problem")
 
 
 def sync_wearables(spark: SparkSession, root: str) -> DataFrame:
-    """Each account's wearable sync records in change order, with their count."""
-    return R.sync_records(accounts(spark, root), read_table(spark, root, "account_changes"))
+    """Each account's wearable sync records in change order, with their count, merged into the user table."""
+    return _refreshed(spark, root, None, "sync").select("user_id", "username", "records", F.size("records").alias("total_records"))
+
+
+def account_refresh(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Bring the user table up to date with new signups, profile changes and wearable syncs, and list it."""
+    return _refreshed(spark, root, table).select(
+        "user_id", "username", "email", "registered_at", "profile_json", "profile_hash",
+        F.size("records").alias("total_records"), "last_change_seq")
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
     """Accounts without password hashes, with current profile, display name and record count."""
-    changes = read_table(spark, root, "account_changes")
-    acc = accounts(spark, root)
-    merged, _ = R.latest_profiles(acc, changes)
-    syncs = R.sync_records(acc, changes).select("user_id", "total_records")
-    return merged.join(syncs, "user_id").select(
+    return _refreshed(spark, root, None).select(
         "user_id", "username", "email", "registered_at", "profile_json",
-        F.get_json_object("profile_json", "$.display_name").alias("display_name"), "total_records")
+        F.get_json_object("profile_json", "$.display_name").alias("display_name"), F.size("records").alias("total_records"))
 
 
 # DuckDB statement of first-come registration: a recursive walk in reg_seq order carrying the taken
@@ -119,3 +122,10 @@ SELECT user_id, username, records, total_records FROM sy"""
 USER_DIRECTORY_SQL = f"""WITH RECURSIVE {PROFILES_CTE}, {SYNC_CTE}
 SELECT up.user_id, up.username, up.email, up.registered_at, up.profile_json,
   up.profile_json->>'$.display_name' AS display_name, sy.total_records FROM up JOIN sy USING (user_id)"""
+
+
+ACCOUNT_REFRESH_SQL = f"""WITH RECURSIVE {PROFILES_CTE}, {SYNC_CTE},
+lc AS (SELECT username, max(change_seq) AS seq FROM (SELECT username, change_seq FROM pc UNION ALL
+       SELECT username, change_seq FROM sc) GROUP BY username)
+SELECT up.user_id, up.username, up.email, up.registered_at, up.profile_json, up.profile_hash, sy.total_records,
+  lc.seq AS last_change_seq FROM up JOIN sy USING (user_id) LEFT JOIN lc ON lc.username = up.username"""

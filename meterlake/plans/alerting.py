@@ -12,6 +12,9 @@ from meterlake.plans.wearables import VITAL_ALERT_STREAM_CTE, valid_readings, vi
 from meterlake.sources.tables import read_table
 
 ALERT_TYPE = "physiological-alert"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+PAYLOAD = ("reasons array<string>, reading struct<device: string, bpm: double, spo2: double, temp_c: double, "
+           "source: string, ts: timestamp>")
 
 
 def notifications_from(verdicts: DataFrame, key: bytes) -> DataFrame:
@@ -20,7 +23,7 @@ def notifications_from(verdicts: DataFrame, key: bytes) -> DataFrame:
     reading = F.struct("user_id", "device", "bpm", "spo2", "temp_c", "source", "ts")
     payload = F.to_json(F.struct(F.lit(ALERT_TYPE).alias("type"), "user_id", "severity", "reasons",
                                  reading.alias("reading"), F.current_timestamp().alias("created_at")),
-                        {"ignoreNullFields": "false"})
+                        {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT})
     return a.select(F.col("seq").alias("notification_id"), "user_id", "severity",
                     F.array_join("reasons", "; ").alias("reason_summary"),
                     C.fernet_seal(payload, key).alias("encrypted_payload"), F.lit(0).alias("delivered"))
@@ -31,6 +34,22 @@ def sealed_notifications(spark: SparkSession, root: str, key: bytes | None = Non
     return notifications_from(vital_alert_stream_batch(spark, root), key or C.session_key(spark))
 
 
+def open_notifications(notifications: DataFrame, acks: DataFrame, key: bytes) -> DataFrame:
+    """List stored notifications with their opened payloads and whether someone has acknowledged them.
+
+    A payload that does not verify gives ``opened`` false and nulls for what it held; it stops nothing.
+    """
+    acked = acks.select(F.col("reading_seq").alias("notification_id"), F.lit(1).alias("acked")).distinct()
+    # Opened once, behind a step that neither filters nor copies of the decryption pass.
+    opened = notifications.select("notification_id", "user_id", "severity",
+                                  F.explode(F.array(C.fernet_open("encrypted_payload", key))).alias("plain"))
+    payload = opened.withColumn("payload", F.from_json("plain", PAYLOAD, {"timestampFormat": TIME_FORMAT}))
+    return payload.join(acked, "notification_id", "left").select(
+        "notification_id", "user_id", "severity", F.coalesce("acked", F.lit(0)).alias("delivered"),
+        F.col("plain").isNotNull().alias("opened"), "payload.reasons",
+        *(f"payload.reading.{c}" for c in ("device", "bpm", "spo2", "temp_c", "source", "ts")))
+
+
 def _notifications_clear(spark: SparkSession, root: str) -> DataFrame:
     a = vital_alert_stream_batch(spark, root).where(F.col("is_anomaly") == 1)
     return a.select(F.col("seq").alias("notification_id"), "user_id", "severity", "ts")

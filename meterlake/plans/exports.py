@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.session import materialize
 from meterlake.sources.files import clean_extracted_rows, write_csv
+from meterlake.sources.paths import new_folder
 from meterlake.sources.tables import read_table
 
 
-def clean_export_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed load series (ts, hour, load_mw) from extracted report rows, headers and fragments dropped."""
-    return clean_extracted_rows(read_table(spark, root, "export_rows"))
+def clean_export_rows(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Typed load series (ts, hour, load_mw) from extracted report rows, headers and fragments dropped.
 
-
-def write_export_series(spark: SparkSession, root: str, out_path: str) -> None:
-    """Write the cleaned series as CSV files with a header row."""
-    write_csv(clean_export_rows(spark, root), out_path)
+    The series is also written as CSV files with a header row to ``out_path`` (default: a new folder).
+    """
+    series = materialize(clean_extracted_rows(read_table(spark, root, "export_rows")))
+    write_csv(series, out_path or new_folder(spark, "export_series"))
+    return series
 
 
 CLEAN_EXPORT_ROWS_SQL = r"""SELECT row_id, file_name,

@@ -12,11 +12,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.crypto import session_key
 from meterlake.operators import isolation as ISO
-from meterlake.operators.profiles import exact_quantiles
 from meterlake.operators import series as S
+from meterlake.operators.access import DEFAULT_REASON
+from meterlake.operators.profiles import exact_quantiles
+from meterlake.plans.compliance import file_reports
+from meterlake.session import materialize
+from meterlake.sources.paths import exists, new_folder
 from meterlake.sources.tables import read_table
-from meterlake.session import checkpoint_dir, materialize
 
 HEART_FEATURES = ["heart_rate", "resting_hr", "hr_variability"]
 HEART_DEFAULTS = {"heart_rate": 72.0, "resting_hr": 60.0, "hr_variability": 40.0}  # values used when one is missing
@@ -29,21 +33,14 @@ def heart_rows(spark: SparkSession, root: str) -> DataFrame:
                     *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in HEART_DEFAULTS.items()])
 
 
-def forest_dir(spark: SparkSession, root: str, path: str | None = None) -> str:
-    """Model folder: ``path``, or one per table folder under the shared checkpoint folder."""
-    import hashlib
-    tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return path or os.path.join(checkpoint_dir(spark), "models", "isolation_forest", tag)
-
-
 def train_forest(spark: SparkSession, root: str, path: str | None = None, seed: int = 42) -> str:
-    """Fit the forest on every sample, compute the 5% offset, and save both."""
+    """Fit the forest on every sample, compute the 5% offset, and save both to ``path`` (default: a new folder)."""
     rows = heart_rows(spark, root)
     nodes = ISO.fit_forest(rows, "sample_id", HEART_FEATURES, TREES, MAX_SAMPLES, seed)
     scored = ISO.score_rows(spark, rows, nodes, HEART_FEATURES, MAX_SAMPLES)
     # "About 5%": a sketch quantile with rank error near n / 100000 is enough and stays bounded in memory.
     offset = scored.agg(F.percentile_approx("raw_score", CONTAMINATION, 100_000)).first()[0]
-    path = forest_dir(spark, root, path)
+    path = path or new_folder(spark, "isolation_forest")
     spark.createDataFrame(nodes).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
     spark.createDataFrame(pd.DataFrame({"offset": [float(offset)], "max_samples": [MAX_SAMPLES]})) \
         .write.mode("overwrite").parquet(os.path.join(path, "meta"))
@@ -67,11 +64,9 @@ def isolation_scores(spark: SparkSession, root: str, path: str | None = None, se
 
 
 def check_readings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Score readings with the saved forest (trained first if none is saved); IRREGULAR or NORMAL."""
-    path = forest_dir(spark, root, path)
-    from meterlake.sources.paths import has_data
-    if not has_data(spark, os.path.join(path, "meta")):
-        train_forest(spark, root, path)
+    """Score readings with the forest saved in ``path`` (trained first if there is none); IRREGULAR or NORMAL."""
+    if not path or not exists(spark, os.path.join(path, "meta", "_SUCCESS")):
+        path = train_forest(spark, root, path)
     nodes, offset, ms = load_forest(spark, path)
     scored = ISO.score_rows(spark, heart_rows(spark, root), nodes, HEART_FEATURES, ms)
     score = F.col("raw_score") - F.lit(offset)
@@ -79,6 +74,22 @@ def check_readings(spark: SparkSession, root: str, path: str | None = None) -> D
                          F.when(score < 0, "IRREGULAR").otherwise("NORMAL").alias("status"))
 
 
+def sleep_anomaly_reports(spark: SparkSession, root: str, store: str | None = None, audit_path: str | None = None,
+                          key: bytes | None = None) -> DataFrame:
+    """File a sealed report for every sample that the sleep model flags, with an audit row each; lists the reports.
+
+    ``store`` is the report store (default: a new one).  Samples reported there before are not filed again.
+    """
+    flagged = sleep_anomaly_scores(spark, root).where("is_flagged = 1")
+    reports = materialize(flagged.select(
+        F.col("sample_id").alias("report_id"), "user_id", "ts", F.lit("sleep_lstm").alias("source"),
+        F.lit("medium").alias("severity"), F.lit("open").alias("status"), F.lit(DEFAULT_REASON).alias("reason"), "probability"))
+    filed = reports.withColumns({"actor": F.lit("sleep_lstm"), "submitted_at": F.current_timestamp()})
+    file_reports(filed, read_table(spark, root, "staff"), store or new_folder(spark, "sleep_reports"), key or session_key(spark),
+                 audit_path)
+    return reports
+
+
 WINDOW = 12
 SEQ_FEATURES = ["sleep_hours", "activity_minutes"]
 

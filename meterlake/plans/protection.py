@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import crypto as C
 from meterlake.functions.numeric import round_half_up
+from meterlake.sources.paths import current_version, version_path, write_version
 from meterlake.sources.tables import read_table
 
 PASSPHRASE_CONF = "spark.meterlake.passphrase"  # client-side passphrase of the layered store
@@ -65,6 +66,32 @@ def open_sealed(sealed: DataFrame, key: bytes, mode: str = "flag", token: str =
     return out.select("*", *[fields[n].alias(n) for n in names]).drop("_plain")
 
 
+def store_sealed(sealed: DataFrame, table: str) -> None:
+    """Write sealed reports as the next version of ``table``."""
+    write_version(sealed.sparkSession, table, {"reports": sealed})
+
+
+def stored_sealed(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table of sealed reports."""
+    return spark.read.parquet(os.path.join(version_path(table, current_version(spark, table)), "reports"))
+
+
+def rotate_keys(spark: SparkSession, table: str, old_key: bytes, new_key: bytes,
+                token: str = "encrypted_details") -> DataFrame:
+    """Re-encrypt the sealed reports stored in ``table`` under a new key; returns the stored result.
+
+    Every token is verified first.  One that opens under the old key is sealed anew, one that already opens under the
+    new key stays, and for both ``rotated`` is true.  One that opens under neither stays as it is, with ``rotated``
+    false.  The result becomes the table's next version as a whole: after a stop the old version still counts and the
+    rotation is repeated.
+    """
+    sealed = stored_sealed(spark, table).withColumns({"_old": C.fernet_open(token, old_key), "_new": C.fernet_open(token, new_key)})
+    fresh = F.when(F.col("_new").isNull() & F.col("_old").isNotNull(), C.fernet_seal("_old", new_key)).otherwise(F.col(token))
+    opened = F.col("_old").isNotNull() | F.col("_new").isNotNull()
+    store_sealed(sealed.withColumns({token: fresh, "rotated": opened}).drop("_old", "_new"), table)
+    return stored_sealed(spark, table)
+
+
 def encrypt_reasons(reports: DataFrame, key: bytes) -> DataFrame:
     tok = C.aes_seal("reason", key)
     t = reports.select("report_id", "reason", tok.alias("reason_token"))

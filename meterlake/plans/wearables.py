@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import utc_date
 from meterlake.operators import alerts as A
 from meterlake.operators.ranking import top_n_per_key
+from meterlake.session import materialize
+from meterlake.sources.paths import new_folder
 from meterlake.sources.tables import read_table
 
 VALIDATE_COLUMNS = ["seq", "ts", "received_at", "source", "user_id", "device", "bpm", "spo2", "temp_c",
@@ -18,18 +20,18 @@ def _validated(spark: SparkSession, root: str) -> DataFrame:
     return A.validate_payloads(read_table(spark, root, "vital_events"))
 
 
-def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings, one per seq, with valid flag and first error."""
-    return _validated(spark, root).select(*VALIDATE_COLUMNS)
+def validate_readings(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed readings, one per seq, with valid flag and first error.
 
-
-def rejected_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The reject output of validation: invalid events with their error."""
-    return validate_readings(spark, root).where(~F.col("valid"))
+    The rejects are also written, with their errors, to ``rejects_path`` (default: a new folder).
+    """
+    checked = materialize(_validated(spark, root).select(*VALIDATE_COLUMNS))
+    checked.where("not valid").write.parquet(rejects_path or new_folder(spark, "rejected_readings"))
+    return checked
 
 
 def valid_readings(spark: SparkSession, root: str) -> DataFrame:
-    return validate_readings(spark, root).where(F.col("valid"))
+    return _validated(spark, root).select(*VALIDATE_COLUMNS).where(F.col("valid"))
 
 
 # DuckDB statement of the validation rule, shared by the statements below.

@@ -11,7 +11,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 from meterlake.functions import crypto as C
 from meterlake.functions.calendar import is_lunch
-from meterlake.functions.text import json_object
+from meterlake.functions.text import with_json_object
 from meterlake.operators import models as MD
 from meterlake.plans import load_models as LM
 from meterlake.streaming.common import drain, run_dirs, stream_table, versions_before, write_batch
@@ -30,8 +30,7 @@ def seal_events(events: DataFrame, key: bytes, keep_all: bool = False) -> DataFr
     remembered as seen.
     """
     v = F.try_parse_json("payload")
-    is_obj = json_object(F.col("payload")).isNotNull()
-    e = events.withColumn("is_object", is_obj)
+    e = with_json_object(events, "payload", "_fields").withColumn("is_object", F.col("_fields").isNotNull())
     if not keep_all:
         e = e.where("is_object")
 

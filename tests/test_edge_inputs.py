@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import json_object
+from meterlake.functions.text import with_json_object
 from meterlake.operators.models import fit_ols
 from meterlake.operators.neighbors import knn
 from meterlake.plans import compliance, forecasts, load_models, meter_profiles, outlier_models
@@ -22,7 +22,7 @@ from meterlake.streaming.common import stream_table
     ("[]", False), ("7", False), ("", False), (None, False)])
 def test_only_whole_json_objects_count(spark, text, valid):
     df = spark.createDataFrame([(text,)], "text string")
-    assert df.select(json_object(F.col("text")).isNotNull()).first()[0] == valid
+    assert with_json_object(df, "text", "fields").select(F.col("fields").isNotNull()).first()[0] == valid
 
 
 def test_least_squares_with_features_of_very_different_scale(spark):
