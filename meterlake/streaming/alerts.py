@@ -35,7 +35,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType,
 from meterlake.functions import crypto as C
 from meterlake.operators import alerts as A
 from meterlake.plans.alerting import notifications_from
-from meterlake.streaming.common import (drain, latest_versions, run_dirs, stream_table, versions_before,
+from meterlake.streaming.common import (days_touched, drain, latest_versions, run_dirs, stream_table, versions_before,
                                         write_batch)
 
 VERDICT_FIELDS = [StructField("seq", LongType()), StructField("ts", TimestampType()),
@@ -48,6 +48,7 @@ VERDICT_COLUMNS = [f.name for f in VERDICT_FIELDS]
 READING_LOG = StructType(VERDICT_FIELDS + [StructField("prev_is_anomaly", IntegerType()),
                                            StructField("prev_critical", IntegerType()),
                                            StructField("is_new", IntegerType())])
+BATCH_LOG = StructType([*READING_LOG, StructField("batch_id", LongType())])
 REJECT_LOG = StructType([StructField("seq", LongType()), StructField("ts", TimestampType()),
                          StructField("received_at", TimestampType()), StructField("source", StringType()),
                          StructField("user_id", StringType()), StructField("device", StringType()),
@@ -67,11 +68,13 @@ def process_alert_batch(batch: DataFrame, batch_id: int, out: str, key: bytes,
                         window_s: float = A.JUMP_WINDOW_S) -> None:
     spark = batch.sparkSession
     readings_path, rejects_path, notes_path = (os.path.join(out, n) for n in ("readings", "rejects", "notifications"))
-    prior = versions_before(spark, readings_path, batch_id, READING_LOG)
-    prior_rejects = versions_before(spark, rejects_path, batch_id, REJECT_LOG)
     parsed = A.validate_payloads(batch).drop("_m").cache()
-    # The stored logs are only filtered by this batch's keys (semi joins the planner can run with the
-    # small batch side broadcast), never shuffled whole.
+    # A redelivery has the time of the first delivery, and the jump rule looks at most a window around a reading.
+    days = days_touched(parsed, int(max(window_s, BUCKET_S)) + 1)
+    prior = versions_before(spark, readings_path, batch_id, READING_LOG, days)
+    prior_rejects = versions_before(spark, rejects_path, batch_id, REJECT_LOG, days)
+    # Of the stored logs only this batch's dates are read, and these are only filtered by its keys (semi joins the
+    # planner can run with the small batch side broadcast), never shuffled whole.
     batch_seqs = parsed.select("seq")
     seen = (prior.select("seq").join(batch_seqs, "seq", "left_semi")
             .unionByName(prior_rejects.select("seq").join(batch_seqs, "seq", "left_semi")))
@@ -139,7 +142,7 @@ def stored_notifications(spark: SparkSession, out: str) -> DataFrame:
 
 def stored_rejects(spark: SparkSession, out: str) -> DataFrame:
     p = os.path.join(out, "rejects")
-    return spark.read.schema(REJECT_LOG).option("basePath", p).parquet(p).drop("batch_id")
+    return spark.read.schema(REJECT_LOG).option("basePath", p).parquet(p).drop("batch_id", "day")
 
 
 def vital_alert_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -161,7 +164,7 @@ def start_live_counters(spark: SparkSession, alert_out: str, out: str, checkpoin
     replaces.  The sums are kept in checkpointed aggregation state.
     """
     p = os.path.join(alert_out, "readings")
-    log = spark.readStream.schema(READING_LOG.add("batch_id", LongType())).option("basePath", p).parquet(p)
+    log = spark.readStream.schema(BATCH_LOG).option("basePath", p).parquet(p)
     crit = (F.col("severity") == "critical").cast("int")
     agg = log.groupBy("user_id").agg(
         F.sum("is_new").alias("readings"), F.sum(F.col("is_anomaly") - F.col("prev_is_anomaly")).alias("alerts"),
@@ -229,7 +232,7 @@ def start_live_tail(spark: SparkSession, alert_out: str, out: str, checkpoint: s
     delivery), so redeliveries never reach the tail.
     """
     p = os.path.join(alert_out, "readings")
-    log = spark.readStream.schema(READING_LOG.add("batch_id", LongType())).option("basePath", p).parquet(p)
+    log = spark.readStream.schema(BATCH_LOG).option("basePath", p).parquet(p)
     valid = log.where(F.col("is_new") == 1).select("user_id", "seq", "ts", "bpm")
     tails = valid.groupBy("user_id").applyInPandasWithState(
         _tail_fn(n), TAIL_OUT, TAIL_STATE, "append", GroupStateTimeout.NoTimeout)

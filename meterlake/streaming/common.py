@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from meterlake.session import checkpoint_dir
 from meterlake.sources.paths import has_data, is_folder
@@ -46,19 +48,35 @@ def drain(q: StreamingQuery) -> None:
         raise q.exception()
 
 
-def versions_before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` of a table laid out as ``batch_id=<n>`` folders.
+def days_touched(events: DataFrame, margin_s: int = 0) -> list[dt.date]:
+    """Dates of the events' ``ts`` and of the times up to ``margin_s`` seconds around it; one value per date reaches the driver."""
+    margin = F.make_dt_interval(secs=F.lit(margin_s))
+    days = F.explode(F.array(*(F.to_date(t) for t in (F.col("ts") - margin, F.col("ts"), F.col("ts") + margin))))
+    return [r.day for r in events.select(days.alias("day")).distinct().where("day is not null").collect()]
 
-    A retried batch ignores its own earlier, possibly partial, output.
+
+def versions_before(spark: SparkSession, path: str, batch_id: int, schema: StructType, days: list[dt.date]) -> DataFrame:
+    """Rows of ``days`` that batches before ``batch_id`` have written with ``write_batch``; other dates' files stay unread.
+
+    A retried batch ignores its own earlier, possibly partial, output.  Rows without a time belong to every date.
     """
+    schema = StructType([*schema, StructField("batch_id", LongType()), StructField("day", DateType())])
     if not has_data(spark, path):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("batch_id") < batch_id)
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", path).parquet(path)
+            .where((F.col("batch_id") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull())).drop("day"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows into ``path/batch_id=<n>``, replacing that folder if the batch is retried."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+    """Write one batch's rows into ``path/batch_id=<n>``, replacing that folder if the batch is retried.
+
+    Rows with a time ``ts`` lie in a folder per date.  A small date is written by one task, a large one by several.
+    """
+    folder = os.path.join(path, f"batch_id={batch_id}")
+    if "ts" in df.columns:
+        df.withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+    else:
+        df.write.mode("overwrite").parquet(folder)
 
 
 def latest_versions(df: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from meterlake.functions.calendar import is_lunch
 from meterlake.functions.text import with_json_object
 from meterlake.operators import models as MD
 from meterlake.plans import load_models as LM
-from meterlake.streaming.common import drain, run_dirs, stream_table, versions_before, write_batch
+from meterlake.streaming.common import days_touched, drain, run_dirs, stream_table, versions_before, write_batch
 
 # Defaults for a missing or null user / device by feed.
 FEED_DEFAULTS = {"rest": ("web", "REST"), "socket": ("ws_user", "WebSocket")}
@@ -59,7 +59,7 @@ def process_sealed_batch(batch: DataFrame, batch_id: int, out: str, key: bytes)
     spark = batch.sparkSession
     w = Window.partitionBy("seq").orderBy("received_at")
     first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    prior = versions_before(spark, out, batch_id, SEALED_SCHEMA)
+    prior = versions_before(spark, out, batch_id, SEALED_SCHEMA, days_touched(first))
     stored = prior.select(F.col("id").alias("seq")).join(first.select("seq"), "seq", "left_semi")
     fresh = first.join(stored, "seq", "left_anti")
     write_batch(seal_events(fresh, key, keep_all=True), out, batch_id)
@@ -90,7 +90,7 @@ def sealed_vitals_ingest(spark: SparkSession, root: str, out_dir: str | None = N
 def stored_sealed(spark: SparkSession, out: str) -> DataFrame:
     """The sealed table: one row per seq whose first delivery was a JSON object."""
     log = spark.read.schema(SEALED_SCHEMA).option("basePath", out).parquet(out)
-    return log.where("is_object").drop("batch_id", "is_object")
+    return log.where("is_object").drop("batch_id", "day", "is_object")
 
 
 def open_sealed_vitals(stored: DataFrame, key: bytes) -> DataFrame:
@@ -107,7 +107,7 @@ def process_scoring_batch(batch: DataFrame, batch_id: int, out: str, models: Dat
     spark = batch.sparkSession
     from meterlake.operators.readings import buildings, distinct_readings, exam_calendar
     from meterlake.functions.calendar import hour_of, is_weekend, weekday_of
-    prior = versions_before(spark, out, batch_id, _SCORE_SCHEMA)
+    prior = versions_before(spark, out, batch_id, _SCORE_SCHEMA, days_touched(batch))
     d = distinct_readings(batch)
     best = (prior.join(d.select("meter_id", "ts"), ["meter_id", "ts"], "left_semi")
             .groupBy("meter_id", "ts").agg(F.min("reading_id").alias("_best")))

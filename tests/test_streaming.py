@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.functions.crypto import session_key
 from meterlake.plans import wearables as W
 from meterlake.streaming import alerts as SA
+from meterlake.streaming import ingest as SI
 from tests.oracle import assert_same, duck
 
 
@@ -77,7 +80,6 @@ def test_live_tail_and_counters_over_batches(spark, sf001, scratch):
 
 
 def test_sealed_ingest_keeps_first_delivery_once(spark, scratch):
-    from meterlake.streaming import ingest as SI
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     root = os.path.join(scratch, "in")
     _split_events(odd, root, 3)
@@ -99,7 +101,6 @@ def test_stream_scoring_equals_batch_over_batches(spark, sf001, scratch):
 
     from meterlake.operators import models as MD
     from meterlake.plans import load_models as LM
-    from meterlake.streaming import ingest as SI
     root = os.path.join(scratch, "in")
     folder = os.path.join(root, "meter_readings.parquet")
     os.makedirs(folder)
@@ -123,3 +124,26 @@ def test_stream_scoring_equals_batch_over_batches(spark, sf001, scratch):
     j = got.join(want, ["meter_id", "ts"], "full")
     assert j.where(~F.col("predicted").eqNullSafe(F.col("p2"))).count() == 0
     assert got.count() == want.count()
+
+
+def test_a_batch_reads_only_the_dates_it_touches(spark, scratch):
+    # Made-up readings of three dates.  The stored files of a date that the second batch does not touch are unreadable.
+    events = lambda *rows: spark.createDataFrame(
+        [(seq, ts, ts, "rest", f'{{"user_id": "u", "bpm": {bpm}}}') for seq, ts, bpm in rows],
+        "seq long, ts string, received_at string, source string, payload string").withColumns(
+        {c: F.col(c).cast("timestamp") for c in ("ts", "received_at")})
+    key, out, sealed = bytes(32), os.path.join(scratch, "alerts"), os.path.join(scratch, "sealed")
+    first = events((1, "2025-01-05 12:00:00", 70), (2, "2025-01-06 23:59:50", 70), (3, "2025-01-08 12:00:00", 70))
+    second = events((2, "2025-01-06 23:59:50", 70), (4, "2025-01-07 00:00:05", 120))
+    SA.process_alert_batch(first, 0, out, key)
+    SI.process_sealed_batch(first, 0, sealed, key)
+    for folder in (os.path.join(out, "readings"), sealed):
+        for day in ("2025-01-05", "2025-01-08"):
+            for file in glob.glob(os.path.join(folder, "batch_id=0", f"day={day}", "*.parquet")):
+                with open(file, "wb") as f:
+                    f.write(b"unreadable")
+    SA.process_alert_batch(second, 1, out, key)
+    SI.process_sealed_batch(second, 1, sealed, key)
+    log = spark.read.schema(SA.READING_LOG).parquet(os.path.join(out, "readings", "batch_id=1")).collect()
+    assert [(r.seq, r.reasons[-1]) for r in log] == [(4, "Sudden BPM jump: 50.0 within 15s")]  # across midnight
+    assert [r.id for r in spark.read.schema(SI.SEALED_SCHEMA).parquet(os.path.join(sealed, "batch_id=1")).collect()] == [4]
