@@ -1,11 +1,12 @@
-"""Reviews of the metering fleet: data quality, sustainability over days, load by meal period and idle load."""
+"""Reviews of the metering fleet: data quality, sustainability over days, load by meal period, idle load and events."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import hour_of, weekday_of
+from meterlake.functions.calendar import hour_of, is_weekend, weekday_of
+from meterlake.functions.text import norm_label
 from meterlake.plans.common import BUILDINGS_CTE, DISTINCT_READINGS_CTE, meter_buildings, readings
 from meterlake.plans.meter_kpis import SUSTAINABILITY_SCORES_SQL, sustainability_scores
 from meterlake.sources.tables import read_table
@@ -110,3 +111,31 @@ SELECT meter_id, avg(energy_kwh) FILTER (occupancy > 0) AS active_mean, avg(ener
   coalesce(sum(energy_kwh) FILTER (occupancy = 0), 0) AS idle_kwh,
   coalesce(sum(energy_kwh) FILTER (occupancy = 0), 0) / nullif(sum(energy_kwh), 0) * 100 AS idle_share_pct
 FROM d WHERE energy_kwh IS NOT NULL AND occupancy >= 0 GROUP BY 1"""
+
+
+def event_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Load per calendar event and building against what the same meters use at such hours on event-free days.
+
+    Such hours: the same hour of day, on weekdays or on weekends.  Readings without a comparison are left out.
+    """
+    events = read_table(spark, root, "event_days").select("day", norm_label("kind").alias("kind")).distinct()
+    days = F.broadcast(events.select("day").distinct().withColumn("is_event", F.lit(True)))  # a calendar: a few rows a year
+    rows = (readings(spark, root).where("energy_kwh is not null").join(meter_buildings(spark, root), "meter_id")
+            .select("meter_id", "building", "energy_kwh", F.to_date("ts").alias("day"), hour_of("ts").alias("hour"),
+                    is_weekend("ts").alias("weekend")).join(days, "day", "left"))
+    usual = rows.where("is_event is null").groupBy("meter_id", "hour", "weekend").agg(F.avg("energy_kwh").alias("expected"))
+    impact = rows.where("is_event").join(usual, ["meter_id", "hour", "weekend"]).groupBy("day", "building").agg(
+        F.count("*").alias("readings"), F.sum("energy_kwh").alias("actual_kwh"), F.sum("expected").alias("expected_kwh"))
+    return impact.join(F.broadcast(events), "day").select(
+        "day", "kind", "building", "readings", "actual_kwh", "expected_kwh",
+        F.try_divide((F.col("actual_kwh") - F.col("expected_kwh")) * 100, F.col("expected_kwh")).alias("impact_pct"))
+
+
+EVENT_IMPACT_SQL = f"""WITH {DISTINCT_READINGS_CTE}, {BUILDINGS_CTE},
+e AS (SELECT DISTINCT day, lower(trim(kind, ' \t\n\r')) AS kind FROM event_days),
+r AS (SELECT meter_id, building, energy_kwh, ts::DATE AS day, hour(ts) AS hour, isodow(ts) >= 6 AS weekend,
+  ts::DATE IN (SELECT day FROM e) AS is_event FROM d JOIN b USING (meter_id) WHERE energy_kwh IS NOT NULL),
+u AS (SELECT meter_id, hour, weekend, avg(energy_kwh) AS expected FROM r WHERE NOT is_event GROUP BY ALL)
+SELECT e.day, e.kind, r.building, count(*) AS readings, sum(energy_kwh) AS actual_kwh, sum(expected) AS expected_kwh,
+  (sum(energy_kwh) - sum(expected)) / nullif(sum(expected), 0) * 100 AS impact_pct
+FROM r JOIN u USING (meter_id, hour, weekend) JOIN e USING (day) WHERE is_event GROUP BY ALL"""
