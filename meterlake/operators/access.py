@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import crypto as C
 from meterlake.functions.text import norm_label, strip
 
 ANY_ROLE = "*"
