@@ -1,4 +1,4 @@
-"""Per-series statistical models fitted on executors: augmented Dickey-Fuller and ARIMA(p,1,q).
+"""Augmented Dickey-Fuller test of one series, run on executors.
 
 Each series is one group of a ``groupBy(key).applyInPandas``; a group holds one
 meter's hourly series, which is bounded by its time span, not by how many
@@ -89,98 +89,3 @@ def adf_test(y: np.ndarray, min_n: int = 20):
     se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
     stat = float(beta[1] / se)
     return n, best, stat, mackinnon_p(stat)
-
-
-def _arma_resid(d: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(d))
-    for t in range(p, len(d)):
-        ar = sum(phi[i] * d[t - 1 - i] for i in range(p))
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= p)
-        e[t] = d[t] - ar - ma
-    return e[p:]
-
-
-def _hannan_rissanen(d: np.ndarray, p: int, q: int) -> np.ndarray:
-    m = min(max(p + q + 5, int(round(math.log(len(d)) ** 2))), len(d) // 3)
-    X = np.column_stack([d[m - i - 1:len(d) - i - 1] for i in range(m)])
-    a, _ = _ols(X, d[m:])
-    e = np.zeros(len(d))
-    e[m:] = d[m:] - X @ a
-    s = m + max(p, q)
-    cols = [d[s - i - 1:len(d) - i - 1] for i in range(p)] + [e[s - j - 1:len(d) - j - 1] for j in range(q)]
-    b, _ = _ols(np.column_stack(cols), d[s:])
-    return b
-
-
-def fit_arima(y: np.ndarray, p: int = 2, q: int = 2, iters: int = 30):
-    """ARIMA(p,1,q) without constant by conditional least squares (Gauss-Newton from Hannan-Rissanen)."""
-    d = np.diff(np.asarray(y, dtype=float))
-    params = _hannan_rissanen(d, p, q)
-
-    def sse(par):
-        e = _arma_resid(d, par[:p], par[p:])
-        v = float(e @ e)
-        return v if np.isfinite(v) else math.inf
-
-    cur = sse(params)
-    for _ in range(iters):
-        e0 = _arma_resid(d, params[:p], params[p:])
-        J = np.empty((len(e0), p + q))
-        for k in range(p + q):
-            h = 1e-6 * max(1.0, abs(params[k]))
-            pp = params.copy()
-            pp[k] += h
-            J[:, k] = (_arma_resid(d, pp[:p], pp[p:]) - e0) / h
-        step, *_ = np.linalg.lstsq(J, -e0, rcond=None)
-        lam, improved = 1.0, False
-        while lam > 1e-4:
-            cand = params + lam * step
-            v = sse(cand)
-            if v < cur:
-                params, improved = cand, cur - v > 1e-10 * max(cur, 1.0)
-                cur = v
-                break
-            lam /= 2
-        if not improved:
-            break
-    e = _arma_resid(d, params[:p], params[p:])
-    return params[:p], params[p:], e
-
-
-def psi_weights(phi, theta, h: int) -> np.ndarray:
-    """MA(infinity) weights of ARIMA(p,1,q): AR polynomial (1 - phi(B))(1 - B)."""
-    a = np.zeros(len(phi) + 2)
-    a[0] = 1.0
-    a[1:len(phi) + 1] = -np.asarray(phi)
-    ar = np.convolve(a, [1.0, -1.0])[1:]  # coefficients of B^1.. in the combined polynomial
-    psi = np.zeros(h)
-    psi[0] = 1.0
-    for j in range(1, h):
-        v = theta[j - 1] if j - 1 < len(theta) else 0.0
-        for i in range(1, min(j, len(ar)) + 1):
-            v -= ar[i - 1] * psi[j - i]
-        psi[j] = v
-    return psi
-
-
-def forecast_arima(y: np.ndarray, phi, theta, resid: np.ndarray, steps: int, alpha: float = 0.05):
-    """Point forecasts and (1 - alpha) bounds for the next ``steps`` values."""
-    y = np.asarray(y, dtype=float)
-    d = list(np.diff(y))
-    e = list(np.concatenate([np.zeros(len(d) - len(resid)), resid]))
-    p, q = len(phi), len(theta)
-    level = y[-1]
-    out = []
-    for _ in range(steps):
-        nxt = sum(phi[i] * d[-1 - i] for i in range(p)) + sum(theta[j] * e[-1 - j] for j in range(q))
-        d.append(nxt)
-        e.append(0.0)
-        level = level + nxt
-        out.append(level)
-    sigma2 = float(resid @ resid) / max(len(resid), 1)
-    psi = psi_weights(phi, theta, steps)
-    se = np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    z = _N.inv_cdf(1 - alpha / 2)
-    f = np.asarray(out)
-    return f, f - z * se, f + z * se, sigma2

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators import arima
 from meterlake.operators import timeseries as T
 from meterlake.plans.series_jobs import clean_series
 
@@ -40,38 +41,59 @@ def stationarity_screen(spark: SparkSession, root: str, min_n: int = 20) -> Data
 
 ARIMA_SCHEMA = ("meter_id long, step int, hour_ts timestamp_ntz, forecast double, lower double, upper double, "
                 "aic double, bic double, mae double, rmse double, mean_residual double, status string")
+#: Meters that are fitted side by side in one task.
+METERS_AT_ONCE = 64
 
 
 def arima_fleet_forecast(spark: SparkSession, root: str, steps: int = 24, alpha: float = 0.05,
                          order: tuple[int, int] = (2, 2), min_n: int = 50) -> DataFrame:
-    """ARIMA(2,1,2) per meter by conditional least squares: next ``steps`` hours with (1 - alpha) bounds,
-    AIC, BIC and in-sample residual errors.  Series too short or failing to fit give one status row."""
+    """Next ``steps`` hours of every meter's hourly series; see ``forecast_meters``."""
+    return forecast_meters(_series(spark, root), steps, alpha, order, min_n)
+
+
+def forecast_meters(series: DataFrame, steps: int = 24, alpha: float = 0.05, order: tuple[int, int] = (2, 2),
+                    min_n: int = 50) -> DataFrame:
+    """ARIMA(p,1,q) per meter by exact likelihood: the next hours with (1 - ``alpha``) bounds, AIC, BIC and the
+    in-sample one-step errors.
+
+    ``series`` has one row per ``meter_id`` and ``hour_ts`` with a filled ``energy_kwh``.  A series with fewer than
+    ``min_n`` values ("too_short") or whose hourly changes are all equal ("constant") gets one row with that status.
+    """
     p, q = order
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("hour_ts")
-        mid = int(pdf["meter_id"].iloc[0])
-        y = pdf["energy_kwh"].to_numpy(dtype=float)
-        empty = {"meter_id": mid, "step": None, "hour_ts": None, "forecast": None, "lower": None, "upper": None,
-                 "aic": None, "bic": None, "mae": None, "rmse": None, "mean_residual": None}
-        if len(y) < min_n:
-            return pd.DataFrame([{**empty, "status": "too_short"}])
-        try:
-            phi, theta, e = T.fit_arima(y, p, q)
-            f, lo, hi, s2 = T.forecast_arima(y, phi, theta, e, steps, alpha)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError) as exc:
-            return pd.DataFrame([{**empty, "status": f"failed: {type(exc).__name__}"}])
-        if not np.all(np.isfinite(f)) or s2 <= 0:
-            return pd.DataFrame([{**empty, "status": "failed: not finite"}])
-        m = len(e)
-        llf = -m / 2.0 * (math.log(2 * math.pi * s2) + 1)
-        k = p + q + 1
-        last = pdf["hour_ts"].iloc[-1]
-        rows = [{"meter_id": mid, "step": h + 1, "hour_ts": last + pd.Timedelta(hours=h + 1),
-                 "forecast": float(f[h]), "lower": float(lo[h]), "upper": float(hi[h]),
-                 "aic": -2 * llf + 2 * k, "bic": -2 * llf + k * math.log(m),
-                 "mae": float(np.mean(np.abs(e))), "rmse": float(np.sqrt(np.mean(e ** 2))),
-                 "mean_residual": float(np.mean(e)), "status": "ok"} for h in range(steps)]
-        return pd.DataFrame(rows)
-
-    return _series(spark, root).groupBy("meter_id").applyInPandas(fit, ARIMA_SCHEMA)
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), METERS_AT_ONCE):
+                yield _forecasts(batch[start:start + METERS_AT_ONCE], steps, alpha, p, q, min_n)
+
+    hours = F.sort_array(F.collect_list(F.struct("hour_ts", "energy_kwh")))
+    tasks = series.sparkSession.sparkContext.defaultParallelism
+    return (series.groupBy("meter_id").agg(hours.alias("hours"))
+            .select("meter_id", F.element_at("hours", -1)["hour_ts"].alias("last_ts"), F.col("hours.energy_kwh").alias("energy"))
+            .repartition(tasks, "meter_id").mapInPandas(fit, ARIMA_SCHEMA))
+
+
+def _forecasts(meters: pd.DataFrame, steps: int, alpha: float, p: int, q: int, min_n: int) -> pd.DataFrame:
+    changes = [np.diff(np.asarray(energy, float)) for energy in meters["energy"]]
+    status = np.array(["too_short" if len(c) + 1 < min_n else "constant" if np.ptp(c) == 0 else "ok" for c in changes])
+    rows = [meters.loc[status != "ok", ["meter_id"]].assign(status=status[status != "ok"])]
+    usable = meters[status == "ok"]
+    if len(usable):
+        changes = [c for c, s in zip(changes, status, strict=True) if s == "ok"]
+        values = np.full((max(map(len, changes)), len(changes)), np.nan)
+        for column, change in zip(values.T, changes, strict=True):
+            column[-len(change):] = change
+        model = arima.fit(values, p, q)
+        expected, width = arima.forecast(model, np.array([e[-1] for e in usable["energy"]]), steps, alpha)
+        n, free = np.sum(~np.isnan(values), 0), p + q + 1
+        per_meter = pd.DataFrame({
+            "meter_id": usable["meter_id"].to_numpy(), "last_ts": usable["last_ts"].to_numpy(),
+            "aic": 2 * free - 2 * model.log_likelihood, "bic": free * np.log(n) - 2 * model.log_likelihood,
+            "mae": np.nanmean(np.abs(model.errors), 0), "rmse": np.sqrt(np.nanmean(model.errors ** 2, 0)),
+            "mean_residual": np.nanmean(model.errors, 0), "status": "ok"})
+        for step in range(steps):
+            rows.append(per_meter.assign(step=step + 1, hour_ts=per_meter["last_ts"] + pd.Timedelta(hours=step + 1),
+                                         forecast=expected[step], lower=expected[step] - width[step],
+                                         upper=expected[step] + width[step]))
+    found = pd.concat(rows).reindex(columns=[name.split()[0] for name in ARIMA_SCHEMA.split(", ")])
+    return found.astype({"hour_ts": "datetime64[ns]"})

@@ -115,21 +115,6 @@ def test_mackinnon_p_is_monotone_and_bounded():
     assert T.mackinnon_p(-2.86) == pytest.approx(0.05, abs=0.01)
 
 
-def test_arima_recovers_ar_terms():
-    rng = np.random.default_rng(7)
-    n = 3000
-    e = rng.normal(size=n)
-    d = np.zeros(n)
-    for t in range(2, n):
-        d[t] = 0.5 * d[t - 1] - 0.3 * d[t - 2] + e[t] + 0.4 * e[t - 1]
-    y = np.cumsum(d)
-    phi, theta, resid = T.fit_arima(y, 2, 2)
-    assert phi[0] + theta[0] == pytest.approx(0.9, abs=0.1)
-    assert np.std(resid) == pytest.approx(1.0, abs=0.1)
-    f, lo, hi, _ = T.forecast_arima(y, phi, theta, resid, 5)
-    assert np.all(lo < f) and np.all(f < hi) and np.all(np.diff(hi - lo) > 0)
-
-
 def test_isolation_forest_flags_planted_outliers(spark):
     rng = np.random.default_rng(8)
     normal = np.c_[rng.normal(67, 3, 950), rng.normal(60, 2, 950), rng.normal(40, 4, 950)]
