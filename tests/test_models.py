@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -275,6 +276,26 @@ def test_tree_ensembles_learn_forty_groups_apart(spark, fit):
     assert ((found["y"] - found["predicted"]) ** 2).mean() < 0.02 * found["y"].var()
 
 
+def test_boosting_is_not_led_by_outliers(spark):
+    rng = np.random.default_rng(9)
+    rows = [("a", hour, float(hour % 6 + rng.normal(scale=0.1)) * (60 if rng.random() < 0.02 else 1), True)
+            for hour in range(24) for _ in range(200)]
+    df = spark.createDataFrame(rows + [("a", hour, None, False) for hour in range(24)], "g string, hour int, y double, train boolean")
+    fit = partial(trees.boosted, rounds=150, rate=0.1, depth=4, min_leaf=5)
+    found = trees.predict_per_group(df, "g", ["hour"], "y", "train", fit).where("not train").collect()
+    assert len(found) == 24 and all(abs(r["predicted"] - r["hour"] % 6) < 0.3 for r in found)
+
+
+def test_quantile_bins_per_group(spark):
+    rows = [(g, float(i * 10 ** g), i < 100) for g in (0, 1) for i in range(120)] + [(0, None, True), (2, 5.0, False)]
+    df = spark.createDataFrame(rows, "g int, x double, train boolean")
+    found = trees.quantile_bins(df, "g", {"x": [0.25, 0.5, 0.75]}, "train").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        expected = 0 if r["x"] is None or r["g"] == 2 else sum(r["x"] / 10 ** r["g"] > cut for cut in (24, 49, 74))
+        assert r["x_bin"] == expected
+
+
 def test_constant_series_has_no_r2(spark):
     df = spark.createDataFrame([(0.1, 0.1 + i / 10) for i in range(7)], "actual double, predicted double")
     assert MD.regression_metrics(df).first()["r2"] is None
