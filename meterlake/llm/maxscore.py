@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, pruned by score bounds as in MaxScore.
 
-A vector's dimensions are its terms.  In a block of candidates every term of a query has a score bound: the most
-it can add for any of them.  Terms are added up a few at a time, those with the largest bounds first, and only for
-candidates whose sum and remaining bounds can still reach the k-th best score found early on.  Blocks are searched
-independently, and their best candidates are merged per query.
+A vector's dimensions are its terms.  In a block of candidates every term of a query has score bounds: the least and
+the most it adds for any of them.  Given the k-th best score so far, the terms split in two.  The essential ones, those
+with the widest bounds, are added up for all candidates; without a gain on one of them no candidate gets into the
+result.  The others are probed a few at a time, only for candidates whose sum and remaining bounds can still compete.
+The k-th best score carries over to the next block, and the blocks' best candidates are merged per query.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from meterlake.session import materialize
 
 CANDIDATES, QUERIES, STEP = 8192, 256, 8
+LOWEST = np.iinfo(np.int64).min
 
 
 def scaled_vectors(vectors: DataFrame, scale: int = 256, key: str = "vec_id", vector: str = "embedding",
@@ -55,25 +57,33 @@ def blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
 
 
 def top_of_block(query: np.ndarray, own_id: int, ids: np.ndarray, terms: np.ndarray, k: int,
-                 bounds: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the query's k best candidates in a block; ``terms`` has a row per dimension."""
-    most = np.maximum(query * bounds[0], query * bounds[1])  # per term, over the block
-    order = np.argsort(-most, kind="stable")
-    rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)  # bound on what the terms from here on can add
+                 bounds: tuple[np.ndarray, np.ndarray], reached: int = LOWEST) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of the query's best candidates in a block, up to k, and its k-th best score so far.
+
+    ``terms`` has a row per dimension.  Candidates that score below ``reached`` are left out.
+    """
+    ends = query * bounds[0], query * bounds[1]
+    low, high = np.minimum(*ends), np.maximum(*ends)  # per term, over the block
+    order = np.argsort(low - high, kind="stable")
+    rest = np.append(np.cumsum(high[order][::-1])[::-1], 0)  # the most that the terms from here on can add
     alive = np.flatnonzero(ids != own_id)
-    sums = np.zeros(len(alive), np.int64)
-    least = None
-    for at in range(0, len(order), STEP):
-        for term in order[at:at + STEP]:
-            sums += query[term] * (terms[term] if len(alive) == len(ids) else terms[term, alive])
-        if at + STEP < len(order) and len(alive) > k:
-            if least is None:  # score the leaders fully: the k-th of them bounds the result from below
-                lead = alive[np.argpartition(-sums, k - 1)[:4 * k]]
-                least = np.partition(query @ terms[:, lead], -k)[-k]
-            keep = sums + rest[at + STEP] >= least
-            alive, sums = alive[keep], sums[keep]
+    sums = query[order[:STEP]] @ terms[order[:STEP]]
+    if len(alive) > k:  # score the leaders fully: the k-th of them bounds the result from below
+        lead = alive[np.argpartition(-sums[alive], k - 1)[:4 * k]]
+        reached = max(reached, int(np.partition(query @ terms[:, lead], -k)[-k]))
+    # Essential are the first terms after which a candidate with the least on all of them is out of the running.
+    hopeless = np.flatnonzero(np.append(0, np.cumsum(low[order])) + rest < reached)
+    essential = max(STEP, hopeless[0] if len(hopeless) else len(order))
+    sums = (sums + query[order[STEP:essential]] @ terms[order[STEP:essential]])[alive]
+    for at in range(essential, len(order), STEP):
+        competes = sums + rest[at] >= reached
+        alive, sums = alive[competes], sums[competes]
+        probed = order[at:at + STEP]
+        sums = sums + query[probed] @ terms[probed][:, alive]
     best = np.lexsort((ids[alive], -sums))[:k]
-    return ids[alive[best]], sums[best]
+    if len(best) == k:
+        reached = max(reached, int(sums[best[-1]]))
+    return ids[alive[best]], sums[best], reached
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -84,6 +94,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reached = {}  # k-th best score per query over the blocks that this task has seen
         for batch in batches:
             for row in batch.itertuples():
                 ids, query_ids = np.frombuffer(row.vector_ids, np.int64), np.frombuffer(row.query_ids, np.int64)
@@ -92,7 +103,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 width = min(terms.shape[1], wanted.shape[1])  # further components meet zeros
                 terms = np.ascontiguousarray(terms[:, :width].T)
                 bounds = terms.max(1), terms.min(1)
-                found = [top_of_block(q, i, ids, terms, k, bounds) for q, i in zip(wanted[:, :width], query_ids, strict=True)]
+                found = []
+                for query, own_id in zip(wanted[:, :width], query_ids, strict=True):
+                    found.append(top_of_block(query, own_id, ids, terms, k, bounds, reached.get((own_id, query.tobytes()), LOWEST)))
+                    reached[own_id, query.tobytes()] = found[-1][2]
                 yield pd.DataFrame({"query_id": np.repeat(query_ids, [len(f[0]) for f in found]),
                                     "vec_id": np.concatenate([f[0] for f in found]),
                                     "score": np.concatenate([f[1] for f in found])})

@@ -194,6 +194,22 @@ def test_nearest_vectors(spark, sf001):
     assert got == duckdb.sql(jobs.NEAREST_VECTORS_SQL).fetchall()
 
 
+@pytest.mark.parametrize("scale", [1, 40])
+def test_search_over_many_blocks_matches_all_products(spark, monkeypatch, scale):
+    monkeypatch.setattr(maxscore, "CANDIDATES", 50)
+    rng = np.random.default_rng(11)
+    terms = rng.integers(-3, 4, (400, 24)) * np.where(np.arange(24) < 5, scale, 1)  # small numbers: many ties
+    terms[100:130] = terms[7]
+    vectors = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(terms)], "id long, terms array<long>").coalesce(1)
+    got = maxscore.search(vectors, vectors.where("id % 10 = 7"), k=5).orderBy("query_id", "rank").collect()
+    want = []
+    for q in range(7, 400, 10):
+        scores = terms @ terms[q]
+        others = sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:5]
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate(others, 1)]
+    assert [tuple(r) for r in got] == want
+
+
 def test_search_with_odd_vectors(spark):
     rows = [(0, [1.0, -1.0]), (1, None), (2, [float("nan"), 1.0]), (3, [None, 1.0]), (4, [1.0]), (5, [1.0, -1.0]), (None, [1.0])]
     vectors = maxscore.scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
