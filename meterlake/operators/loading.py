@@ -33,10 +33,33 @@ def merge_readings(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, t
         dates = merged.select(F.to_date("ts").alias("reading_date")).distinct()
         stored = spark.read.parquet(table_path).join(dates, "reading_date", "left_semi")
         merged = merged.unionByName(stored.select(*READING_COLUMNS))
+    _overwrite_dates(classify(merged, meters), table_path)
+
+
+def _overwrite_dates(rows: DataFrame, table_path: str) -> None:
+    """Replace the dates that occur in ``rows``; a large date is written by several tasks."""
     # Stored before the partitions that it was read from are overwritten.
-    merged = materialize(classify(merged, meters))
-    (merged.repartition("reading_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_date").parquet(table_path))
+    (materialize(rows).hint("rebalance", "reading_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("reading_date").parquet(table_path))
+
+
+def release_readings(spark: SparkSession, meters: DataFrame, table_path: str) -> DataFrame:
+    """Judge the readings quarantined for an unknown meter again, now that ``meters`` may know it.
+
+    Afterwards the table is as if it had been loaded with these meters from the start; a run that was stopped is
+    simply repeated.  One row per meter that had such readings: ``registered`` and how many were ``released``, are
+    kept as ``negative`` or stay ``waiting``.
+    """
+    stored = spark.read.parquet(table_path)
+    quarantined = stored.where("reason = 'unknown_meter'").select(*READING_COLUMNS, "reading_date")
+    judged = materialize(quarantine_readings(quarantined, meters))
+    dates = judged.where("reason is distinct from 'unknown_meter'").select("reading_date").distinct()
+    touched = stored.join(dates, "reading_date", "left_semi").select(*READING_COLUMNS, "reading_date")
+    _overwrite_dates(quarantine_readings(touched, meters), table_path)
+    waiting = F.count_if(F.col("reason") == "unknown_meter")
+    return judged.groupBy("meter_id").agg(
+        (waiting == 0).alias("registered"), F.count_if(F.col("reason").isNull()).alias("released"),
+        F.count_if(F.col("reason") == "negative_energy").alias("negative"), waiting.alias("waiting"))
 
 
 def stored_readings(spark: SparkSession, table_path: str) -> DataFrame:

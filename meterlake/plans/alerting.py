@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import crypto as C
-from meterlake.operators.ranking import top_n_per_key
+from meterlake.operators.ranking import previous_in_series, top_n_per_key
 from meterlake.plans.compliance import clamp_limit
 from meterlake.plans.wearables import VITAL_ALERT_STREAM_CTE, valid_readings, vital_alert_stream_batch
 from meterlake.sources.tables import read_table
@@ -92,6 +92,40 @@ UNKNOWN_ACKS_SQL = f"""WITH {ACK_CTE}
 SELECT reading_seq FROM pa WHERE NOT EXISTS (SELECT 1 FROM nt WHERE nt.notification_id = pa.reading_seq)"""
 
 
+def alert_episodes(spark: SparkSession, root: str, minutes: int = 30) -> DataFrame:
+    """Each wearer's alerts grouped into episodes; an alert more than ``minutes`` after the one before starts a new one.
+
+    Alerts are first summed up within a day, so that only a few rows per wearer and day meet in one task.
+    """
+    acks = read_table(spark, root, "alert_acks").groupBy(F.col("reading_seq").alias("seq")).agg(
+        F.min("acked_at").alias("acked_at"), F.lit(1).alias("acked"))
+    alerts = (vital_alert_stream_batch(spark, root).where("is_anomaly = 1").select("user_id", "ts", "seq", "severity")
+              .join(acks, "seq", "left"))
+    late = F.col("previous_ts").isNull() | (F.col("ts") > F.col("previous_ts") + F.make_dt_interval(mins=F.lit(minutes)))
+    alerts = previous_in_series(alerts, ["user_id"], ["ts", "seq"], {"ts": "previous_ts"}).withColumn("starts", late.cast("int"))
+    day = F.to_date("ts")
+    within_day = Window.partitionBy("user_id", day).orderBy("ts", "seq")
+    parts = alerts.withColumn("part", F.sum("starts").over(within_day)).groupBy("user_id", day.alias("day"), "part").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("alerts"),
+        F.max(F.col("severity") == "critical").alias("critical"), F.count("acked").alias("acked_alerts"),
+        F.min("acked_at").alias("first_acked_at"), F.max("starts").alias("starts"))
+    episode = F.sum("starts").over(Window.partitionBy("user_id").orderBy("day", "part"))
+    return parts.withColumn("episode", episode).groupBy("user_id", "episode").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("alerts").alias("alerts"),
+        F.when(F.max("critical"), "critical").otherwise("warning").alias("severity"),
+        F.sum("acked_alerts").alias("acked_alerts"), F.min("first_acked_at").alias("first_acked_at")).drop("episode")
+
+
+ALERT_EPISODES_SQL = f"""WITH {VITAL_ALERT_STREAM_CTE},
+pa AS (SELECT reading_seq, min(acked_at) AS acked_at FROM alert_acks GROUP BY 1),
+gaps AS (SELECT user_id, ts, seq, severity, reading_seq, acked_at, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS starts
+  FROM vas LEFT JOIN pa ON reading_seq = seq WHERE is_anomaly = 1 WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+episodes AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts, seq) AS episode FROM gaps)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS alerts,
+  CASE WHEN bool_or(severity = 'critical') THEN 'critical' ELSE 'warning' END AS severity,
+  count(reading_seq) AS acked_alerts, min(acked_at) AS first_acked_at FROM episodes GROUP BY user_id, episode"""
+
+
 def alert_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings, alerts, undelivered alerts and critical alerts."""
     readings = valid_readings(spark, root).agg(F.count(F.lit(1)).alias("total_readings"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from meterlake.operators import series as S
 from meterlake.plans.common import DISTINCT_READINGS_CTE, readings
@@ -105,3 +106,34 @@ r AS (SELECT meter_id, hour_ts, energy_kwh, i, seed AS s FROM o WHERE i = 1
         CASE WHEN o.energy_kwh IS NULL THEN r.s ELSE 0.3 * o.energy_kwh + 0.7 * r.s END
       FROM r JOIN o ON o.meter_id = r.meter_id AND o.i = r.i + 1)
 SELECT meter_id, hour_ts, energy_kwh, s AS smoothed_kwh FROM r"""
+
+
+def meter_incidents(spark: SparkSession, root: str, factor: float = 3.0) -> DataFrame:
+    """Stretches of consecutive hours in which a meter's readings were missing (gap) or its load spiked or dropped.
+
+    An hour is judged by ``factor`` against the meter's median load at that hour of day.
+    """
+    hour_of_day = Window.partitionBy("meter_id", F.hour("hour_ts"))
+    hours = clean_series(spark, root).select("meter_id", "hour_ts", "raw_kwh", F.median("raw_kwh").over(hour_of_day).alias("typical"))
+    raw, typical = F.col("raw_kwh"), F.col("typical")
+    kind = (F.when(raw.isNull(), "gap").when(typical < 0, None).when(raw > factor * typical, "spike")
+            .when(raw < typical / factor, "drop"))
+    # Within a run of one kind, the time and the number of hours of that kind so far advance together.
+    so_far = F.row_number().over(Window.partitionBy("meter_id", "kind").orderBy("hour_ts"))
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), "hour_ts")
+    runs = hours.withColumn("kind", kind).where("kind is not null").withColumn("run", hour - so_far)
+    return runs.groupBy("meter_id", "kind", "run").agg(
+        F.min("hour_ts").alias("started_at"), F.max("hour_ts").alias("last_hour"), F.count("*").alias("hours"),
+        F.sum(F.coalesce("raw_kwh", F.lit(0.0)) - F.coalesce("typical", F.lit(0.0))).alias("deviation_kwh")).select(
+        "meter_id", "started_at", "kind", "last_hour", "hours", "deviation_kwh")
+
+
+METER_INCIDENTS_SQL = f"""WITH {CLEAN_SERIES_CTE},
+t AS (SELECT meter_id, hour_ts, raw_kwh, median(raw_kwh) OVER (PARTITION BY meter_id, hour(hour_ts)) AS typical FROM cs),
+k AS (SELECT *, CASE WHEN raw_kwh IS NULL THEN 'gap' WHEN typical < 0 THEN NULL WHEN raw_kwh > 3 * typical THEN 'spike'
+  WHEN raw_kwh < typical / 3 THEN 'drop' END AS kind FROM t),
+s AS (SELECT *, kind IS DISTINCT FROM lag(kind) OVER (PARTITION BY meter_id ORDER BY hour_ts) AS starts FROM k),
+i AS (SELECT *, sum(starts::INT) OVER (PARTITION BY meter_id ORDER BY hour_ts) AS run FROM s)
+SELECT meter_id, min(hour_ts) AS started_at, kind, max(hour_ts) AS last_hour, count(*) AS hours,
+  sum(coalesce(raw_kwh, 0) - coalesce(typical, 0)) AS deviation_kwh
+FROM i WHERE kind IS NOT NULL GROUP BY meter_id, kind, run"""

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from meterlake.operators.loading import merge_readings, stored_readings, stored_rejects
+from meterlake.operators.loading import merge_readings, release_readings, stored_readings, stored_rejects
 from meterlake.plans import refresh
 from meterlake.plans.meter_kpis import LOAD_METER_READINGS_SQL, QUARANTINED_READINGS_SQL
 from meterlake.sources.tables import read_table
@@ -49,3 +49,20 @@ def test_refresh_counts_and_rerun(spark, sf001, scratch):
     first = {r["table_name"]: r["rows_written"] for r in refresh.dashboard_refresh(spark, sf001, out, "r1").collect()}
     assert_same(refresh.dashboard_refresh(spark, sf001, out, "r1"), duck(sf001), refresh.DASHBOARD_REFRESH_SQL)
     assert refresh.read_latest(spark, out, "hourly_profile").count() == first["hourly_profile"]
+
+
+def test_released_readings_leave_the_table_of_a_single_load(spark, sf001, scratch):
+    raw, meters = read_table(spark, sf001, "meter_readings"), read_table(spark, sf001, "meters")
+    released, single = os.path.join(scratch, "released"), os.path.join(scratch, "single")
+    merge_readings(spark, raw, meters.where("meter_id % 10 <> 0"), released)
+    merge_readings(spark, raw, meters, single)
+    before = stored_rejects(spark, released).where("reason = 'unknown_meter'").count()
+    found = release_readings(spark, meters, released).collect()
+    assert sum(r["released"] + r["negative"] + r["waiting"] for r in found) == before
+    assert any(r["released"] for r in found) and any(r["waiting"] and not r["registered"] for r in found)
+    again = release_readings(spark, meters, released).collect()  # the run repeated
+    assert all(r["released"] == r["negative"] == 0 for r in again)
+    for stored in (stored_readings, stored_rejects):
+        rows = stored(spark, released)
+        assert rows.count() == stored(spark, single).count()
+        assert rows.exceptAll(stored(spark, single)).isEmpty()
