@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import hour_of, is_lunch, weekday_of, with_period_flags
 from meterlake.functions.numeric import round_half_up
-from meterlake.session import checkpoint_dir
+from meterlake.operators.quantiles import GATHER_LIMIT
+from meterlake.session import materialize, spread
 
 
 def _cols(keys) -> list[str]:
@@ -177,21 +178,24 @@ def box_stats(df: DataFrame, segments: dict[str, Column], keys="meter_id", value
     """Quartiles and 1.5 IQR whiskers per key and segment.
 
     ``segments`` maps a segment name to a boolean condition; a row may belong to
-    several segments.  Quartiles come from one grouped aggregate, whiskers from a
-    second pass over the rows joined to the (small) per-segment quartile table.
+    several segments.  Each row is stored once with the names of its segments.
+    Quartiles come from the quantile search, whiskers from a second pass over the
+    rows joined to the per-segment quartile table; the few segments with very many
+    rows are joined where their rows lie.
     """
     keys = _cols(keys)
     seg_arr = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in segments.items()]), lambda x: x.isNotNull())
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
-                                                     F.explode(seg_arr).alias("segment"))
-    # Quartiles and whiskers both read the rows: materialise them once.
-    checkpoint_dir(df.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    stored = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), seg_arr.alias("_s")))
+    rows = stored.select(*keys, "_v", F.explode("_s").alias("segment"))
     q = exact_quantiles(rows, keys + ["segment"], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
                         materialize=False)
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    wh = (rows.join(q.select(*keys, "segment", "_lo", "_hi"), keys + ["segment"])
+    q = materialize(q)
+    group = keys + ["segment"]
+    large, small = (q.where(c).select(*group, "_lo", "_hi") for c in (F.col("n") > GATHER_LIMIT, F.col("n") <= GATHER_LIMIT))
+    in_small = rows.join(F.broadcast(large.select(*group)), group, "left_anti")
+    wh = (rows.join(F.broadcast(large), group).unionByName(spread(in_small, *group).join(spread(small, *group), group))
           .groupBy(*keys, "segment")
           .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
                F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high")))

@@ -7,7 +7,9 @@ next range, and the rank is shifted by the rows below it.  Equal values always
 share a bin, so a bin's values are exactly those inside its [min, max].  Once
 a range holds at most ``gather_limit`` rows they are ranked directly.  The
 first level is shared by all wanted ranks of a group; later levels only touch
-rows inside the chosen ranges.
+rows inside the chosen ranges.  Groups above ``gather_limit`` are few for their
+size, so their ranges are broadcast and their rows stay where they are; all
+other groups are ranked directly, each row shuffled once.
 
 Quantiles interpolate linearly between the order statistics at floor and ceil
 of p * (n - 1), as ``percentile`` does.
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.session import checkpoint_dir
+from meterlake.session import checkpoint_dir, spread
 
 BINS = 4096
 GATHER_LIMIT = 50_000
@@ -46,22 +48,24 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
                                  F.max("_v").alias("_hi")).checkpoint(eager=True)
     # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every p.
-    ranks = F.array_distinct(F.flatten(F.array(*[
+    wanted = F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.lit(p) * (F.col("n") - 1)), F.ceil(F.lit(p) * (F.col("n") - 1))) for p in probs])))
-    targets = stats.select(*keys, "_lo", "_hi", "n", F.explode(ranks).alias("_k")) \
+    targets = stats.select(*keys, "_lo", "_hi", "n", F.explode(wanted).alias("_k")) \
         .withColumn("_k", F.col("_k").cast("long")).withColumn("_off", F.lit(0).cast("long"))
     # Groups small enough to rank directly skip the histogram.
-    small_groups = stats.where(F.col("n") <= gather_limit).select(*keys, ranks.alias("_ks"))
+    large = stats.where(F.col("n") > gather_limit)
+    small = spread(v.join(F.broadcast(large.select(*keys)), keys, "left_anti"), *keys)
     wg = Window.partitionBy(*keys).orderBy("_v")
-    direct = (v.join(small_groups, keys).withColumn("_r", (F.row_number().over(wg) - 1).cast("long"))
-              .where(F.array_contains("_ks", F.col("_r"))).select(*keys, F.col("_r").alias("_k"), F.col("_v").alias("_val")))
+    whole = wg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    direct = (small.select(*keys, "_v", (F.row_number().over(wg) - 1).cast("long").alias("_k"),
+                           F.count(F.lit(1)).over(whole).alias("n"))
+              .where(F.array_contains(wanted, F.col("_k"))).select(*keys, "_k", F.col("_v").alias("_val")))
     resolved = [direct.checkpoint(eager=True)]
     targets = targets.where(F.col("n") > gather_limit).drop("n")
-    large = stats.where(F.col("n") > gather_limit)
     if large.isEmpty():
         return _assemble(stats, resolved, keys, probs, names)
     # Level 0: one histogram per large group, shared by its ranks.
-    hist = (v.join(large.select(*keys, "_lo", "_hi"), keys)
+    hist = (v.join(F.broadcast(large.select(*keys, "_lo", "_hi")), keys)
             .groupBy(*keys, _bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh")))
     active = _choose(hist, targets, keys, keys).checkpoint(eager=True)
@@ -70,7 +74,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         const = done.where(F.col("_lo") == F.col("_hi")).select(*keys, "_k", F.col("_lo").alias("_val"))
         small = done.where(F.col("_lo") != F.col("_hi"))
         w = Window.partitionBy(*keys, "_k").orderBy("_v")
-        gathered = (v.join(small.select(*keys, "_k", "_lo", "_hi", "_off"), keys)
+        gathered = (v.join(F.broadcast(small.select(*keys, "_k", "_lo", "_hi", "_off")), keys)
                     .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
                     .withColumn("_r", F.row_number().over(w) - 1)
                     .where(F.col("_r") == F.col("_k") - F.col("_off"))
@@ -80,7 +84,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         if active.isEmpty():
             break
         tk = keys + ["_k"]
-        hist = (v.join(active.select(*tk, "_lo", "_hi"), keys)
+        hist = (v.join(F.broadcast(active.select(*tk, "_lo", "_hi")), keys)
                 .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
                 .groupBy(*tk, _bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("_b"))
                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh")))
