@@ -206,7 +206,9 @@ def box_stats(df: DataFrame, segments: dict[str, Column], keys="meter_id", value
 def daily_profile_pivot(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "energy_kwh") -> DataFrame:
     """One row per key and date, h00..h23 = mean of the hour, 0 where empty."""
     keys = _cols(keys)
-    sums = partial_sums(df, keys, {"day": F.to_date(ts), "hour": hour_of(ts)}, value)
+    # Dealt out by day once, so that both groupings find their rows together.
+    days = spread(df.select(*keys, F.to_date(ts).alias("day"), hour_of(ts).alias("hour"), value), *keys, "day")
+    sums = partial_sums(days, keys, {"day": F.col("day"), "hour": F.col("hour")}, value)
     cols = [F.coalesce(F.max(F.when(F.col("hour") == h, F.try_divide(F.col("_sum"), F.col("_cnt")))),
                        F.lit(0.0)).alias(f"h{h:02d}") for h in HOURS]
     return sums.groupBy(*keys, "day").agg(*cols)

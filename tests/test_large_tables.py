@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import profiles as P
+from meterlake.operators.readings import distinct_readings
 
 
 def _partitions(spark) -> int:
@@ -27,3 +28,9 @@ def test_each_reading_is_stored_once_for_all_its_segments(hours, monkeypatch):
     found = P.box_stats(hours, {"all": F.lit(True), "odd": F.col("energy_kwh") % 2 == 1, "even": F.col("energy_kwh") % 2 == 0})
     assert found.where("segment = 'all'").agg(F.sum("n")).first()[0] == 2000
     assert stored[0].count() == 2000
+
+
+def test_daily_profiles_are_spread_over_all_tasks(spark, hours):
+    found = P.daily_profile_pivot(distinct_readings(hours))
+    assert found.rdd.getNumPartitions() == _partitions(spark)
+    assert found.count() == hours.select("meter_id", F.to_date("ts")).distinct().count()
