@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.session import spread
+
 
 def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -38,7 +40,8 @@ def hourly_series(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "
     but no values, as an equi-join on it would.
     """
     keys = _cols(keys)
-    hourly = df.groupBy(*keys, hour_floor(ts).alias("hour_ts")).agg(F.sum(value).alias("raw_kwh"))
+    hours = spread(df.select(*keys, hour_floor(ts).alias("hour_ts"), value), *keys, "hour_ts")
+    hourly = spread(hours.groupBy(*keys, "hour_ts").agg(F.sum(value).alias("raw_kwh")), *keys)
     w = Window.partitionBy(*keys).orderBy("hour_ts")
     step = F.expr("INTERVAL 1 HOUR")
     spans = hourly.withColumn("_last", F.coalesce(F.lead("hour_ts").over(w) - step, F.col("hour_ts")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import profiles as P
+from meterlake.operators import series as S
 from meterlake.operators.readings import distinct_readings
 
 
@@ -34,3 +35,8 @@ def test_daily_profiles_are_spread_over_all_tasks(spark, hours):
     found = P.daily_profile_pivot(distinct_readings(hours))
     assert found.rdd.getNumPartitions() == _partitions(spark)
     assert found.count() == hours.select("meter_id", F.to_date("ts")).distinct().count()
+
+
+def test_smoothed_series_are_spread_over_all_tasks(spark, hours):
+    smoothed = S.exp_smoothing(S.hourly_series(hours))
+    assert smoothed.rdd.getNumPartitions() == _partitions(spark)
