@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import profiles as P
 from meterlake.operators import series as S
+from meterlake.operators.neighbors import knn
 from meterlake.operators.readings import distinct_readings
 
 
@@ -40,3 +41,11 @@ def test_daily_profiles_are_spread_over_all_tasks(spark, hours):
 def test_smoothed_series_are_spread_over_all_tasks(spark, hours):
     smoothed = S.exp_smoothing(S.hourly_series(hours))
     assert smoothed.rdd.getNumPartitions() == _partitions(spark)
+
+
+def test_equal_rows_are_compared_once(spark):
+    """Made-up rows: 30,000 equal ones on either side would be 900 million pairs."""
+    reference = spark.range(30_000).select(F.col("id").alias("r"), F.lit(0.5).alias("x"), F.lit(1.0).alias("y"))
+    queries = spark.range(30_000).select(F.col("id").alias("q"), F.lit(0.75).alias("x"))
+    found = knn(reference, queries, ["x"], ["r"], ["q"], k=3).groupBy("r", "rank", "distance").count()
+    assert sorted(map(tuple, found.collect())) == [(i, i + 1, 0.25, 30_000) for i in range(3)]
