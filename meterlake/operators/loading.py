@@ -28,7 +28,7 @@ def classify(raw: DataFrame, meters: DataFrame) -> DataFrame:
 
 def merge_readings(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, table_path: str) -> None:
     """Merge newly arrived raw readings into the reading table at ``table_path``."""
-    merged = distinct_readings(new_raw).select(*READING_COLUMNS)
+    merged = new_raw.select(*READING_COLUMNS)
     if exists(spark, table_path):
         dates = merged.select(F.to_date("ts").alias("reading_date")).distinct()
         stored = spark.read.parquet(table_path).join(dates, "reading_date", "left_semi")
@@ -36,10 +36,16 @@ def merge_readings(spark: SparkSession, new_raw: DataFrame, meters: DataFrame, t
     _overwrite_dates(classify(merged, meters), table_path)
 
 
+def first_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """All readings of the table, accepted or not: the distinct readings of everything loaded so far."""
+    return spark.read.parquet(table_path).select(*READING_COLUMNS)
+
+
 def _overwrite_dates(rows: DataFrame, table_path: str) -> None:
     """Replace the dates that occur in ``rows``; a large date is written by several tasks."""
-    # Stored before the partitions that it was read from are overwritten.
-    (materialize(rows).hint("rebalance", "reading_date").write.mode("overwrite")
+    if exists(rows.sparkSession, table_path):
+        rows = materialize(rows)  # stored before the partitions that it was read from are overwritten
+    (rows.hint("rebalance", "reading_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("reading_date").parquet(table_path))
 
 

@@ -6,7 +6,8 @@ a table switches from the previous run to the new one in one step.  A step
 whose output for this run already exists is skipped, so a run that failed part
 way is restarted with the same ``run_id`` and continues after the last
 completed step; a rerun of a finished run rewrites nothing and reports the same
-counts.
+counts.  The tables and models are built from the loaded readings, which are
+freed of resends and corrections once, while loading.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import hour_of, weekday_of
 from meterlake.operators import profiles as P
-from meterlake.operators.loading import merge_readings, stored_readings
-from meterlake.operators.readings import buildings, distinct_readings
+from meterlake.operators.loading import first_arrivals, merge_readings, stored_readings
+from meterlake.operators.readings import buildings
 from meterlake.plans import load_models as LM
 from meterlake.plans.meter_kpis import carbon_from, summary_from
 from meterlake.session import checkpoint_dir
@@ -81,16 +82,13 @@ def refresh(spark: SparkSession, root: str, out: str, run_id: str | None = None)
     clean_path = os.path.join(out, "load_meter_readings")
     merge_readings(spark, raw, meters, clean_path)
     counts.append(("load_meter_readings", stored_readings(spark, clean_path).count()))
-    distinct_path = os.path.join(out, "_distinct_readings", f"run={run_id}")
-    if not _complete(spark, distinct_path):
-        distinct_readings(raw).write.mode("overwrite").parquet(distinct_path)
-    distinct = spark.read.parquet(distinct_path)
+    distinct = first_arrivals(spark, clean_path)
     bld = buildings(meters)
     for name, df in dashboard_tables(distinct, bld).items():
         counts.append((name, publish(df, out, name, run_id)))
     model_path = os.path.join(out, "energy_regression", f"run={run_id}")
     if not _complete(spark, model_path):
-        LM.save_models(LM.energy_regression(spark, root), model_path)
+        LM.energy_regression(spark, root, path=model_path, distinct=distinct)
     counts.append(("energy_regression", spark.read.parquet(model_path).count()))
     return spark.createDataFrame(counts, "table_name string, rows_written long")
 

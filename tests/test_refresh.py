@@ -66,3 +66,17 @@ def test_released_readings_leave_the_table_of_a_single_load(spark, sf001, scratc
         rows = stored(spark, released)
         assert rows.count() == stored(spark, single).count()
         assert rows.exceptAll(stored(spark, single)).isEmpty()
+
+
+def test_tables_cover_readings_of_earlier_runs(spark, sf0001, scratch):
+    """The second run finds only new arrivals; its tables also cover what the first run loaded."""
+    raw, out = read_table(spark, sf0001, "meter_readings"), os.path.join(scratch, "dash")
+    cut = raw.approxQuantile("reading_id", [0.6], 0.0)[0]
+    for run, arrived in (("r1", F.col("reading_id") <= cut), ("r2", F.col("reading_id") > cut)):
+        root = os.path.join(scratch, run)
+        raw.where(arrived).write.parquet(os.path.join(root, "meter_readings.parquet"))
+        for name in ("meters", "event_days"):
+            read_table(spark, sf0001, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+        refresh.dashboard_refresh(spark, root, out, run)
+    covered = refresh.read_latest(spark, out, "daily_totals").agg(F.sum("readings")).first()[0]
+    assert covered == raw.select("meter_id", "ts").distinct().count()
