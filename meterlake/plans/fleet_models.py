@@ -42,7 +42,7 @@ def stationarity_screen(spark: SparkSession, root: str, min_n: int = 20) -> Data
 ARIMA_SCHEMA = ("meter_id long, step int, hour_ts timestamp_ntz, forecast double, lower double, upper double, "
                 "aic double, bic double, mae double, rmse double, mean_residual double, status string")
 #: Meters that are fitted side by side in one task.
-METERS_AT_ONCE = 64
+METERS_AT_ONCE = 256
 
 
 def arima_fleet_forecast(spark: SparkSession, root: str, steps: int = 24, alpha: float = 0.05,
