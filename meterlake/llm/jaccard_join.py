@@ -25,7 +25,6 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from meterlake.llm.common import Memo, forget_all_but, slices
 from meterlake.llm.components import components
@@ -84,11 +83,11 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     first = materialize(members.join(candidates, "class").groupBy("class").agg(
         F.min("doc").alias("doc"), F.first("place").alias("place"), F.first("own").alias("own")))
     few = first.count() <= BROADCAST_ROWS
-    sets = F.pandas_udf(lambda texts: pd.Series([shingle_set(t).tobytes() for t in texts]), "binary")
-    # Repeated keys may bring other texts along; only the class's own set counts.
     texts = materialize(source.join(F.broadcast(first) if few else first, "doc"))
-    chosen = materialize(texts.select("class", "place", "own", sets("text").alias("shingles"))
-                         .where(F.col("class") == _name_of("shingles")).dropDuplicates(["class"]))
+    # One Python step makes and checks the sets: two column functions would hash every text twice, in two processes a task.
+    chosen = materialize(texts.select("class", "place", "own", "text")
+                         .mapInArrow(_own_sets, "class binary, place binary, own double, shingles binary")
+                         .dropDuplicates(["class"]))
     roots = components(_verified(chosen))
     # A group may hold a large share of all texts: its rows meet its lowest key in several places.
     grouped = materialize(members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumns({
@@ -100,11 +99,6 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         F.when(F.col("doc").isNotNull(), F.coalesce("lowest", "doc")).alias("component_id"))
 
 
-@F.pandas_udf(BinaryType())
-def _name_of(shingles: pd.Series) -> pd.Series:
-    return shingles.map(xxhash.xxh3_128_digest)
-
-
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forget_all_but(_words)
     for batch in slices(batches):
@@ -113,6 +107,17 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(map(set_name, sets), pa.binary())], ["doc", "size", "class"])
 
 
+def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of every class.  Repeated keys may bring other texts along; only the class's own set counts."""
+    forget_all_but(_words)
+    for batch in slices(batches):
+        sets = [*map(shingle_set, batch["text"].to_pylist())]
+        own = [set_name(s) == name for s, name in zip(sets, batch["class"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["class"], batch["place"], batch["own"], pa.array([s.tobytes() for s in sets], pa.binary())],
+            ["class", "place", "own", "shingles"]).filter(pa.array(own, pa.bool_()))
+
+
 def _prefixes(texts: DataFrame, total: int) -> DataFrame:
     """``token``, ``class``, ``size``, ``own`` (shingles no other class has) and ``prefix`` (a digest of all tokens).
 

@@ -20,6 +20,8 @@ from meterlake.llm.common import Memo, forget_all_but
 #: How the vocabulary's file splits text; each match is merged alone and closed by a word end.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END, END = "</w>", "\0"
+#: Words in each of the two generations that a worker process remembers, at about 200 bytes each.
+WORDS = 250_000
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -42,7 +44,7 @@ class WordTokens:
                 ranks[bytes(letters[c] for c in body) + END.encode() * (body != token)] = rank
         self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = Memo(self.word_ids, 600_000)
+        self.words = Memo(self.word_ids, WORDS)
 
     def ids(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import time
 
 import duckdb
@@ -17,6 +18,7 @@ from meterlake.llm import byte_bpe, jaccard_join, jobs, line_dedup, maxscore, or
 from meterlake.llm.common import range_bounds, run_folder
 from meterlake.llm.components import components
 from meterlake.llm.word_tokens import WordTokens
+from meterlake.session import materialize
 from meterlake.sources.tables import table_path
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -188,6 +190,25 @@ def test_near_copies(spark, odd_docs, monkeypatch):
     assert jaccard_join.near_copy_groups(docs.where("false")).count() == 0
 
 
+def test_near_copies_run_one_python_step_at_a_time(spark, monkeypatch):
+    """A task that runs two holds two worker processes, and they stay for all later jobs."""
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(jaccard_join, "materialize", stored)
+    words = [f"w{i}" for i in range(60)]
+    # Key 1 repeats with another text, which must not stand in for the copy's own set.
+    rows = [(1, " ".join(words)), (1, "some other text"), (2, " ".join([*words, "more"])), (3, "all alone here")]
+    got = jaccard_join.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (1, 56, 1), (2, 57, 1), (3, 1, 3)]
+    # Branches of a union end at their scans and run in tasks of their own; grouped steps get their rows by a shuffle.
+    steps = [re.findall("ArrowEvalPython|MapInArrow|MapInPandas", branch) for plan in plans for branch in plan.split("Scan")]
+    assert any(steps) and all(len(found) <= 1 for found in steps), steps
+
+
 def test_nearest_vectors(spark, sf001):
     duckdb.sql(f"create or replace view embeddings as from '{table_path(sf001, 'embeddings')}'")
     got = sorted(map(tuple, jobs.nearest_vectors(spark, sf001).collect()))
