alert_episodes: find previous alerts in one pass over the readings

Symptom: alert_episodes shuffled each reading several times and parsed its payload three times over.
Evidence: the previous reading came from a join of the readings with their last row of each day, so both sides were computed anew; 79 MB shuffle written and 133 MB read over 514,535 rows, 3 stages that each read all readings.
Fix: only a reading within the jump window, or an alert within the episode gap, matters as the previous one. A row shortly before midnight now also goes to the next day as a copy, and one window per user and day finds every previous row without a join. Hot users are still split by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1567 -> 772 s, shuffle 0.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 240 -> 104 MB; at 6 GB of input CPU 8109 -> 2943 s, shuffle 5.19 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 106 -> 103 s, peak JVM execution memory of a task 620 -> 301 MB; with hot keys, at 1 GB of input CPU 1735 -> 797 s, shuffle 0.85 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 240 -> 104 MB.

@@ -106,9 +106,13 @@ def jump_reason(jump: Column, gap: Column) -> Column:
                     F.floor(gap).cast("long").cast("string"), F.lit("s"))
 
 
-def with_previous_reading(valid: DataFrame, key: str = "user_id") -> DataFrame:
-    """Attach the previous reading of the same user by (ts, seq): prev_seq, prev_ts, prev_bpm."""
-    return previous_in_series(valid, [key], ["ts", "seq"], {"seq": "prev_seq", "ts": "prev_ts", "bpm": "prev_bpm"})
+def with_previous_reading(valid: DataFrame, key: str = "user_id", within: float | None = None) -> DataFrame:
+    """Attach the previous reading of the same user by (ts, seq): prev_seq, prev_ts, prev_bpm.
+
+    With ``within``, a previous reading more than so many seconds earlier may be left out.
+    """
+    return previous_in_series(valid, [key], ["ts", "seq"], {"seq": "prev_seq", "ts": "prev_ts", "bpm": "prev_bpm"},
+                              within=within)
 
 
 def jump_columns(df: DataFrame, window_s: float = JUMP_WINDOW_S, min_jump: float = JUMP_BPM) -> DataFrame:
@@ -121,7 +125,7 @@ def jump_columns(df: DataFrame, window_s: float = JUMP_WINDOW_S, min_jump: float
 def alert_verdicts(valid: DataFrame, critical_bpm: float = CRITICAL_BPM, window_s: float = JUMP_WINDOW_S,
                    min_jump: float = JUMP_BPM, **thresholds) -> DataFrame:
     """All six rules: the stateless reasons followed by the jump reason when it fires."""
-    prev = jump_columns(with_previous_reading(valid), window_s, min_jump)
+    prev = jump_columns(with_previous_reading(valid, within=window_s), window_s, min_jump)
     rules = vital_reasons(critical_bpm=critical_bpm, **thresholds)
     reasons = F.when(F.col("_fires"), F.concat(rules, F.array(jump_reason(F.col("jump"), F.col("gap_seconds"))))) \
         .otherwise(rules)

@@ -44,14 +44,19 @@ def top_n_per_key(df: DataFrame, keys: list[str], order_desc: list[str], n: int,
 
 
 def previous_in_series(df: DataFrame, keys: list[str], order: list[str], carry: dict[str, str],
-                       bucket_of=None) -> DataFrame:
+                       bucket_of=None, within: float | None = None) -> DataFrame:
     """Attach columns of the previous row of the same key (by ``order``) without a whole-key window.
 
     Rows are bucketed by day of the first order column.  Within a (key, day) the
     previous row comes from ``lag``; the first row of a day takes the last row
     of the key's latest earlier day, found on the small per-(key, day) table.
     ``carry`` maps source columns to the names of the attached columns.
+
+    ``within``: a previous row more than so many seconds earlier may count as none.  Then each row also goes, as a
+    copy, to the day that begins within that time after it, and one pass over the rows finds every previous row.
     """
+    if within is not None:
+        return _previous_within(df, keys, order, carry, within)
     first = F.col(order[0])
     bucket = bucket_of(first) if bucket_of else F.to_date(first)
     rows = df.withColumn("_bucket", bucket)
@@ -66,3 +71,13 @@ def previous_in_series(df: DataFrame, keys: list[str], order: list[str], carry:
     cols = {new: F.when(is_first, F.col("_carry")[src]).otherwise(F.lag(src).over(w_in))
             for src, new in carry.items()}
     return out.withColumns(cols).drop("_bucket", "_carry")
+
+
+def _previous_within(df: DataFrame, keys: list[str], order: list[str], carry: dict[str, str], seconds: float) -> DataFrame:
+    first = F.col(order[0])
+    days = F.sequence(F.to_date(first), F.to_date(first + F.make_dt_interval(secs=F.lit(seconds))))
+    # Outer, so that rows without a time stay.
+    rows = df.select("*", F.explode_outer(days).alias("_bucket"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
+    out = rows.withColumns({new: F.lag(src).over(w) for src, new in carry.items()})
+    return out.where(F.col("_bucket").eqNullSafe(F.to_date(first))).drop("_bucket")

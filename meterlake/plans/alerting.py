@@ -102,7 +102,8 @@ def alert_episodes(spark: SparkSession, root: str, minutes: int = 30) -> DataFra
     alerts = (vital_alert_stream_batch(spark, root).where("is_anomaly = 1").select("user_id", "ts", "seq", "severity")
               .join(acks, "seq", "left"))
     late = F.col("previous_ts").isNull() | (F.col("ts") > F.col("previous_ts") + F.make_dt_interval(mins=F.lit(minutes)))
-    alerts = previous_in_series(alerts, ["user_id"], ["ts", "seq"], {"ts": "previous_ts"}).withColumn("starts", late.cast("int"))
+    alerts = previous_in_series(alerts, ["user_id"], ["ts", "seq"], {"ts": "previous_ts"},
+                                within=minutes * 60).withColumn("starts", late.cast("int"))
     day = F.to_date("ts")
     within_day = Window.partitionBy("user_id", day).orderBy("ts", "seq")
     parts = alerts.withColumn("part", F.sum("starts").over(within_day)).groupBy("user_id", day.alias("day"), "part").agg(
