@@ -6,6 +6,8 @@ stream and a batch over the same events give the same verdicts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,8 +125,8 @@ def jump_columns(df: DataFrame, window_s: float = JUMP_WINDOW_S, min_jump: float
 
 
 def alert_verdicts(valid: DataFrame, critical_bpm: float = CRITICAL_BPM, window_s: float = JUMP_WINDOW_S,
-                   min_jump: float = JUMP_BPM, **thresholds) -> DataFrame:
-    """All six rules: the stateless reasons followed by the jump reason when it fires."""
+                   min_jump: float = JUMP_BPM, keep: Sequence[str] = (), **thresholds) -> DataFrame:
+    """All six rules: the stateless reasons followed by the jump reason when it fires.  Other columns stay if in ``keep``."""
     prev = jump_columns(with_previous_reading(valid, within=window_s), window_s, min_jump)
     rules = vital_reasons(critical_bpm=critical_bpm, **thresholds)
     reasons = F.when(F.col("_fires"), F.concat(rules, F.array(jump_reason(F.col("jump"), F.col("gap_seconds"))))) \
@@ -132,4 +134,4 @@ def alert_verdicts(valid: DataFrame, critical_bpm: float = CRITICAL_BPM, window_
     out = prev.withColumn("reasons", reasons)
     return out.select("seq", "ts", "user_id", "device", "bpm", "spo2", "temp_c", "source",
                       (F.size("reasons") > 0).cast("int").alias("is_anomaly"), "reasons",
-                      severity(F.col("reasons"), F.col("bpm") >= critical_bpm).alias("severity"))
+                      severity(F.col("reasons"), F.col("bpm") >= critical_bpm).alias("severity"), *keep)

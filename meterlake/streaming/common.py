@@ -62,7 +62,8 @@ def versions_before(spark: SparkSession, path: str, batch_id: int, schema: Struc
     """
     schema = StructType([*schema, StructField("batch_id", LongType()), StructField("day", DateType())])
     if not has_data(spark, path):
-        return spark.createDataFrame([], schema)
+        # "Never" is a filter the optimizer knows, so it also leaves out all joins with these rows.
+        return spark.createDataFrame([], schema).where(F.lit(False))
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .where((F.col("batch_id") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull())).drop("day"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 import os
 
 import duckdb
@@ -13,6 +15,7 @@ from meterlake.functions.crypto import session_key
 from meterlake.plans import wearables as W
 from meterlake.streaming import alerts as SA
 from meterlake.streaming import ingest as SI
+from meterlake.streaming.common import versions_before
 from tests.oracle import assert_same, duck
 
 
@@ -147,3 +150,36 @@ def test_a_batch_reads_only_the_dates_it_touches(spark, scratch):
     log = spark.read.schema(SA.READING_LOG).parquet(os.path.join(out, "readings", "batch_id=1")).collect()
     assert [(r.seq, r.reasons[-1]) for r in log] == [(4, "Sudden BPM jump: 50.0 within 15s")]  # across midnight
     assert [r.id for r in spark.read.schema(SI.SEALED_SCHEMA).parquet(os.path.join(sealed, "batch_id=1")).collect()] == [4]
+
+
+def test_first_batch_is_not_joined_with_stored_readings(spark, sf001, scratch):
+    none = versions_before(spark, os.path.join(scratch, "readings"), 0, SA.READING_LOG, [])
+    events = spark.read.parquet(os.path.join(sf001, "vital_events.parquet"))
+    plan = events.join(none.select("seq"), "seq", "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_late_reading_changes_the_stored_verdict_after_it(spark, scratch):
+    """Made-up events: the second batch brings a reading between two stored ones, so only the later one gets a jump."""
+    def event(seq: int, second: int, bpm: int) -> tuple:
+        at = dt.datetime(2025, 3, 1, 23, 59, 30) + dt.timedelta(seconds=second)
+        return seq, at, at, "rest", json.dumps({"user_id": "ada", "bpm": bpm})
+
+    columns = "seq long, ts timestamp, received_at timestamp, source string, payload string"
+    key = session_key(spark)
+    for batch, events in enumerate([[event(1, 0, 70), event(2, 40, 75), event(3, 300, 120)], [event(4, 35, 115), event(1, 0, 70)]]):
+        SA.process_alert_batch(spark.createDataFrame(events, columns), batch, scratch, key)
+    log = spark.read.parquet(os.path.join(scratch, "readings")).where("batch_id = 1")
+    assert sorted(map(tuple, log.select("seq", "is_new", "is_anomaly", "prev_is_anomaly", "prev_critical").collect())) == [
+        (2, 0, 1, 0, 0), (4, 1, 1, 0, 0)]
+    assert sorted((r.seq, r.is_anomaly) for r in SA.stored_readings(spark, scratch).collect()) == [(1, 0), (2, 1), (3, 1), (4, 1)]
+
+
+def test_newest_tail_of_each_user_comes_from_one_scan(spark, scratch):
+    """Made-up tails: a user with two versions, one with a single one."""
+    rows = [("ada", 1, 1, 10), ("ada", 2, 1, 10), ("ada", 2, 2, 11), ("bob", 1, 1, 12)]
+    tails = spark.createDataFrame(rows, "user_id string, version long, pos int, seq long")
+    tails.select("*", F.lit(None).cast("timestamp").alias("ts"), F.lit(70.0).alias("bpm")).write.parquet(os.path.join(scratch, "tail"))
+    found = SA.current_tails(spark, os.path.join(scratch, "tail"))
+    assert sorted((r.user_id, r.pos, r.seq) for r in found.collect()) == [("ada", 1, 10), ("ada", 2, 11), ("bob", 1, 12)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
