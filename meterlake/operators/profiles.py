box_stats: shuffle each reading once for all its segments and whiskers

Symptom: box_stats shuffled 310 MB for 4,982,627 readings, far more than it read.
Evidence: every reading went through the shuffle once per segment to be ranked, and once more per segment to find the whiskers; these two stages moved 13 million rows each.
Fix: readings are dealt out by meter and split into segments after the shuffle. The quantile search finds the whiskers where it has ranked the values, so there is no second pass for them. Meters with a very large segment are still searched by histogram where their rows lie.
Effect: at 1 GB of input CPU 2178 -> 1876 s, shuffle 4.43 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 80 -> 101 MB; at 6 GB of input CPU 9003 -> 6835 s, shuffle 26.31 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1920 -> 1688 s, shuffle 3.97 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 80 -> 67 MB.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import hour_of, is_lunch, weekday_of, with_period_flags
 from meterlake.functions.numeric import round_half_up
-from meterlake.operators.quantiles import GATHER_LIMIT
 from meterlake.session import materialize, spread
 
 
@@ -150,7 +149,7 @@ def peak_hours(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "ene
 
 
 def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str],
-                    materialize: bool = True) -> DataFrame:
+                    materialize: bool = True, each: str | None = None, reach: float | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation at position p*(n-1), and n.
 
     Found by histogram narrowing (:mod:`meterlake.operators.quantiles`), so no
@@ -161,7 +160,7 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs: list[float], names:
     if not keys:
         out = narrowed(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, materialize=materialize)
         return out.drop("_all")
-    return narrowed(df, keys, value, probs, names, materialize=materialize)
+    return narrowed(df, keys, value, probs, names, materialize=materialize, each=each, reach=reach)
 
 
 def approx_quantiles(df: DataFrame, keys, value: str, probs: list[float], names: list[str],
@@ -178,29 +177,17 @@ def box_stats(df: DataFrame, segments: dict[str, Column], keys="meter_id", value
     """Quartiles and 1.5 IQR whiskers per key and segment.
 
     ``segments`` maps a segment name to a boolean condition; a row may belong to
-    several segments.  Each row is stored once with the names of its segments.
-    Quartiles come from the quantile search, whiskers from a second pass over the
-    rows joined to the per-segment quartile table; the few segments with very many
-    rows are joined where their rows lie.
+    several segments.  Each row is stored once with the names of its segments, and
+    the quantile search finds the whiskers where it ranks the rows.
     """
     keys = _cols(keys)
+    if not keys:
+        return box_stats(df.withColumn("_all", F.lit(0)), segments, "_all", value).drop("_all")
     seg_arr = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in segments.items()]), lambda x: x.isNotNull())
-    stored = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), seg_arr.alias("_s")))
-    rows = stored.select(*keys, "_v", F.explode("_s").alias("segment"))
-    q = exact_quantiles(rows, keys + ["segment"], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                        materialize=False)
-    q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                       "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    q = materialize(q)
-    group = keys + ["segment"]
-    large, small = (q.where(c).select(*group, "_lo", "_hi") for c in (F.col("n") > GATHER_LIMIT, F.col("n") <= GATHER_LIMIT))
-    in_small = rows.join(F.broadcast(large.select(*group)), group, "left_anti")
-    wh = (rows.join(F.broadcast(large), group).unionByName(spread(in_small, *group).join(spread(small, *group), group))
-          .groupBy(*keys, "segment")
-          .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
-               F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high")))
-    return (q.join(wh, keys + ["segment"])
-            .select(*keys, "segment", "n", "q1", "median", "q3", "whisker_low", "whisker_high"))
+    stored = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), seg_arr.alias("segment")))
+    q = exact_quantiles(stored, keys + ["segment"], "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+                        materialize=False, each="segment", reach=1.5)
+    return q.withColumnsRenamed({"low": "whisker_low", "high": "whisker_high"})
 
 
 def daily_profile_pivot(df: DataFrame, keys="meter_id", ts: str = "ts", value: str = "energy_kwh") -> DataFrame:

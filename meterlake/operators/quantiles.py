@@ -17,7 +17,9 @@ of p * (n - 1), as ``percentile`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.session import checkpoint_dir, spread
@@ -34,36 +36,59 @@ def _bin(v, lo, hi, bins: int):
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
                     bins: int = BINS, gather_limit: int = GATHER_LIMIT, max_levels: int = 64,
-                    materialize: bool = True) -> DataFrame:
+                    materialize: bool = True, each: str | None = None, reach: float | None = None) -> DataFrame:
     """keys..., n, and one column per name: the exact interpolated quantile of ``value`` (nulls ignored).
 
     The search reads the values several times; with ``materialize`` they are
     checkpointed once first so the input's own shuffles run only once.
+
+    ``each`` names a key whose column is an array: a row belongs to the group of every element.  It is shuffled by the
+    other keys, once for all its groups.
+    With ``reach``, ``low`` and ``high`` are the least and the greatest value that lie no further outside the first and
+    the last quantile than ``reach`` times the distance between these two.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
     if materialize:
         v = v.checkpoint(eager=True)
-    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
-                                 F.max("_v").alias("_hi")).checkpoint(eager=True)
+    shared = [k for k in keys if k != each]
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(each, F.explode(each)) if each else rows
+
+    stats = by_group(v).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"),
+                                           F.max("_v").alias("_hi")).checkpoint(eager=True)
     # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every p.
     wanted = F.array_distinct(F.flatten(F.array(*[
         F.array(F.floor(F.lit(p) * (F.col("n") - 1)), F.ceil(F.lit(p) * (F.col("n") - 1))) for p in probs])))
-    targets = stats.select(*keys, "_lo", "_hi", "n", F.explode(wanted).alias("_k")) \
-        .withColumn("_k", F.col("_k").cast("long")).withColumn("_off", F.lit(0).cast("long"))
-    # Groups small enough to rank directly skip the histogram.
     large = stats.where(F.col("n") > gather_limit)
-    small = spread(v.join(F.broadcast(large.select(*keys)), keys, "left_anti"), *keys)
+    busy = large.select(*shared)
+    if each:
+        # Groups that share their rows with a large one are searched like it.
+        busy = busy.distinct()
+        large = stats.join(F.broadcast(busy), shared, "left_semi")
+    # Groups small enough to rank directly skip the histogram.
+    small = by_group(spread(v.join(F.broadcast(busy), shared, "left_anti"), *shared))
     wg = Window.partitionBy(*keys).orderBy("_v")
     whole = wg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    direct = (small.select(*keys, "_v", (F.row_number().over(wg) - 1).cast("long").alias("_k"),
-                           F.count(F.lit(1)).over(whole).alias("n"))
-              .where(F.array_contains(wanted, F.col("_k"))).select(*keys, "_k", F.col("_v").alias("_val")))
+    ranked = small.select(*keys, "_v", (F.row_number().over(wg) - 1).cast("long").alias("_k"),
+                          F.count(F.lit(1)).over(whole).alias("n"))
+    ends = {}
+    if reach is not None:
+        first, last = (_interpolated(p, lambda k: F.max(F.when(F.col("_k") == k, F.col("_v"))).over(whole))
+                       for p in (probs[0], probs[-1]))
+        ranked = ranked.withColumns({"_first": first, "_last": last})
+        ends = _ends("_first", "_last", reach)
+        ranked = ranked.withColumns({name: e.over(whole) for name, e in ends.items()})
+    direct = ranked.where(F.array_contains(wanted, F.col("_k"))).select(*keys, "_k", F.col("_v").alias("_val"), *ends)
     resolved = [direct.checkpoint(eager=True)]
-    targets = targets.where(F.col("n") > gather_limit).drop("n")
     if large.isEmpty():
-        return _assemble(stats, resolved, keys, probs, names)
+        return _assemble(stats, resolved, keys, probs, names, ends)
+    if each:
+        v = by_group(v.join(F.broadcast(busy), shared, "left_semi"))
+    targets = large.select(*keys, "_lo", "_hi", F.explode(wanted).alias("_k")) \
+        .withColumn("_k", F.col("_k").cast("long")).withColumn("_off", F.lit(0).cast("long"))
     # Level 0: one histogram per large group, shared by its ranks.
     hist = (v.join(F.broadcast(large.select(*keys, "_lo", "_hi")), keys)
             .groupBy(*keys, _bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("_b"))
@@ -91,23 +116,40 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         active = _choose(hist, active.select(*tk, "_off"), keys, tk).checkpoint(eager=True)
     else:
         raise RuntimeError("quantile search did not converge")
-    return _assemble(stats, resolved, keys, probs, names)
+    found = _assemble(stats, resolved, keys, probs, names, ends)
+    if reach is None:
+        return found
+    found = found.checkpoint(eager=True)
+    far = found.join(F.broadcast(large.select(*keys)), keys, "left_semi").select(*keys, names[0], names[-1])
+    outer = v.join(F.broadcast(far), keys).groupBy(*keys).agg(
+        *[e.alias(f"_{name}") for name, e in _ends(names[0], names[-1], reach).items()])
+    return found.join(outer, keys, "left").select(
+        *keys, "n", *names, *[F.coalesce(f"_{name}", name).alias(name) for name in ends])
+
+
+def _interpolated(p: float, value_at: Callable[[Column], Column]) -> Column:
+    """The value at position p * (n - 1), between the two values beside it."""
+    pos = F.lit(p) * (F.col("n") - 1)
+    below, above = (value_at(k.cast("long")) for k in (F.floor(pos), F.ceil(pos)))
+    return below + (pos - F.floor(pos)) * (above - below)
+
+
+def _ends(first: str, last: str, reach: float) -> dict[str, Column]:
+    """Aggregates: the least and the greatest value within ``reach`` of the two quantiles."""
+    span = F.lit(reach) * (F.col(last) - F.col(first))
+    return {"low": F.min(F.when(F.col("_v") >= F.col(first) - span, F.col("_v"))),
+            "high": F.max(F.when(F.col("_v") <= F.col(last) + span, F.col("_v")))}
 
 
 def _assemble(stats: DataFrame, resolved: list[DataFrame], keys: list[str], probs: list[float],
-              names: list[str]) -> DataFrame:
+              names: list[str], ends: Iterable[str]) -> DataFrame:
     vals = resolved[0]
     for r in resolved[1:]:
-        vals = vals.unionByName(r)
-    m = vals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_val"))).alias("_m"))
-    out = stats.join(m, keys)
-    cols = []
-    for p, name in zip(probs, names):
-        pos = F.lit(p) * (F.col("n") - 1)
-        lo_v = F.element_at("_m", F.floor(pos).cast("long"))
-        hi_v = F.element_at("_m", F.ceil(pos).cast("long"))
-        cols.append((lo_v + (pos - F.floor(pos)) * (hi_v - lo_v)).alias(name))
-    return out.select(*keys, "n", *cols)
+        vals = vals.unionByName(r, allowMissingColumns=True)
+    m = vals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_val"))).alias("_m"),
+                                *[F.max(e).alias(e) for e in ends])
+    cols = [_interpolated(p, lambda k: F.element_at("_m", k)).alias(name) for p, name in zip(probs, names)]
+    return stats.join(m, keys).select(*keys, "n", *cols, *ends)
 
 
 def _choose(hist: DataFrame, targets: DataFrame, keys: list[str], hist_keys: list[str]) -> DataFrame:
